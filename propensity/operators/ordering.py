@@ -120,7 +120,7 @@ def choose_cuts(df: DataFrame, keys: Sequence[SortKey], n_rows: int, buckets: in
     the driver.
     """
     if buckets is None:
-        buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
+        buckets = buckets_for(n_rows, rows_per_bucket)
     if buckets <= 1 or n_rows <= 1:
         return []
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n_rows)
@@ -139,19 +139,34 @@ def choose_cuts(df: DataFrame, keys: Sequence[SortKey], n_rows: int, buckets: in
     return cuts
 
 
+def buckets_for(n_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Number of ordered buckets for a table of ``n_rows`` rows."""
+    return min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
+
+
+def assign_buckets(df: DataFrame, keys: Sequence[SortKey], buckets: int | None = None,
+                   n_rows: int | None = None) -> DataFrame:
+    """Add ``_bucket``: ordered bucket of each row from cut points of a bounded sample."""
+    if buckets is not None and buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    if n_rows is None:
+        n_rows = df.count()
+    cuts = choose_cuts(df, keys, n_rows, buckets)
+    return df.withColumn("_bucket", bucket_column(keys, cuts) if cuts else F.lit(0))
+
+
 def running_sums(df: DataFrame, keys: Sequence[SortKey], values: Sequence[str], by: Sequence[str] = (),
                  buckets: int | None = None, n_rows: int | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` in ``keys`` order within each ``by`` group.
 
     Adds ``cum_<value>`` for each value and ``total_<value>`` (the group total).
     The order must be total within a group (unique ``by`` + ``keys``) for the
-    sums to be deterministic.
+    sums to be deterministic.  A frame that already has ``_bucket`` (from
+    :func:`assign_buckets`) keeps it.
     """
     by = list(by)
-    if n_rows is None:
-        n_rows = df.count()
-    cuts = choose_cuts(df, keys, n_rows, buckets)
-    b = df.withColumn("_bucket", bucket_column(keys, cuts) if cuts else F.lit(0))
+    b = df if "_bucket" in df.columns else assign_buckets(df, keys, buckets, n_rows)
+    base_cols = [c for c in df.columns if c != "_bucket"]
     within = Window.partitionBy(*by, "_bucket").orderBy(*[k.column() for k in keys]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     summed = b.select("*", *[F.sum(v).over(within).alias(f"_cum_{v}") for v in values])
@@ -165,13 +180,39 @@ def running_sums(df: DataFrame, keys: Sequence[SortKey], values: Sequence[str],
           .alias(f"total_{v}") for v in values],
     )
     out = summed.join(offsets, on=[*by, "_bucket"], how="inner")
+    keep_bucket = ["_bucket"] if "_bucket" in df.columns else []
     return out.select(
-        *[c for c in df.columns],
+        *base_cols, *keep_bucket,
         *[(F.col(f"_cum_{v}") + F.col(f"_off_{v}")).alias(f"cum_{v}") for v in values],
         *[F.col(f"total_{v}") for v in values],
     )
 
 
+def with_next(df: DataFrame, keys: Sequence[SortKey], cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``next_<col>``: the value on the following row in ``keys`` order within ``by`` (null on the last).
+
+    ``df`` must carry ``_bucket``.  Inside a bucket this is ``lead``; the last
+    row of a bucket takes the first row of the next non-empty bucket from a
+    small table of bucket heads.
+    """
+    by = list(by)
+    order = [k.column() for k in keys]
+    inside = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    led = df.select("*", *[F.lead(c).over(inside).alias(f"_lead_{c}") for c in cols],
+                    F.lead(F.lit(1)).over(inside).isNull().alias("_last_in_bucket"))
+    first = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    heads = (df.select(*by, "_bucket", *cols, F.row_number().over(first).alias("_rn"))
+             .where(F.col("_rn") == 1).drop("_rn"))
+    following = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("_bucket")
+    nxt = heads.select(*by, "_bucket", *[F.lead(c).over(following).alias(f"_head_{c}") for c in cols])
+    out = led.join(nxt, on=[*by, "_bucket"], how="inner")
+    return out.select(
+        *df.columns,
+        *[F.when(F.col("_last_in_bucket"), F.col(f"_head_{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}")
+          for c in cols],
+    )
+
+
 def global_positions(df: DataFrame, keys: Sequence[SortKey], by: Sequence[str] = (), rank_col: str = "rank",
                      buckets: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Number the rows 1..n in ``keys`` order within each ``by`` group, exactly.
