@@ -408,3 +408,233 @@ def leaderboard_build_job(spark: SparkSession, root: str) -> DataFrame:
     s = prepare(subs)
     materialize(error_report(subs, s), "submission_errors")
     return materialize(leaderboard(subs.files, challenge_scores(s)), "leaderboard")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations over views named after the tables: the ROC area by
+# average ranks (Mann-Whitney), curves and top-k by plain windows.
+
+_PAIRS_SQL = r"""
+WITH landed AS (
+  SELECT team, regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 2) AS challenge, file_path,
+    CASE challenge WHEN 'product_recommendation' THEN customer_id WHEN 'fraud_detection' THEN transaction_id
+      WHEN 'cashflow_shortfall' THEN business_id WHEN 'loan_default' THEN loan_id END AS id,
+    CASE challenge WHEN 'product_recommendation' THEN adoption_probability
+      WHEN 'fraud_detection' THEN fraud_probability WHEN 'cashflow_shortfall' THEN predicted_shortfall_amount
+      WHEN 'loan_default' THEN predicted_days_to_default END AS pred_raw,
+    CASE challenge WHEN 'cashflow_shortfall' THEN predicted_shortfall_flag
+      WHEN 'loan_default' THEN predicted_default_flag END AS flag_raw,
+    CASE WHEN isnan(pred_raw) THEN NULL ELSE pred_raw END AS prediction,
+    CASE WHEN isnan(flag_raw) THEN NULL ELSE flag_raw END AS flag,
+    ingested_at
+  FROM submission_rows
+  WHERE NOT starts_with(team, '.')
+    AND regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 1) = team
+    AND regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 2)
+      IN ('product_recommendation', 'fraud_detection', 'cashflow_shortfall', 'loan_default')),
+answer_keys AS (
+  SELECT 'product_recommendation' AS challenge, customer_id AS id, adopted_new_product::DOUBLE AS truth,
+    NULL::INTEGER AS truth_flag FROM adoption_answers
+  UNION ALL SELECT 'fraud_detection', transaction_id, is_fraud::DOUBLE, NULL FROM fraud_answers
+  UNION ALL SELECT 'cashflow_shortfall', business_id, cashflow_shortfall_amount, shortfall_flag FROM cashflow_answers
+  UNION ALL SELECT 'loan_default', loan_id, days_to_early_default, default_flag FROM loan_answers),
+pairs AS (SELECT l.*, k.truth, k.truth_flag FROM landed l JOIN answer_keys k USING (challenge, id)),
+pr_pairs AS (SELECT team, id, prediction AS score, truth::INTEGER AS label FROM pairs
+  WHERE challenge = 'product_recommendation' AND prediction IS NOT NULL),
+fd_pairs AS (SELECT team, id, prediction AS score, truth::INTEGER AS label FROM pairs
+  WHERE challenge = 'fraud_detection' AND prediction IS NOT NULL),
+amount_pairs AS (SELECT team, challenge, prediction, truth FROM pairs
+  WHERE challenge IN ('cashflow_shortfall', 'loan_default') AND prediction IS NOT NULL),
+flag_pairs AS (SELECT team, challenge, trunc(flag) AS score, truth_flag AS label FROM pairs
+  WHERE challenge IN ('cashflow_shortfall', 'loan_default') AND flag IS NOT NULL)
+"""
+
+
+def _sql_mann_whitney(source: str, by: str, name: str) -> str:
+    """ROC area by average ranks over a (by, score, label) CTE."""
+    return f"""(SELECT {by}, CASE WHEN P > 0 AND N > 0 THEN (rank_sum - P * (P + 1) / 2.0) / (P * N) END AS {name}
+  FROM (SELECT {by}, sum(label) AS P, count(*) - sum(label) AS N,
+      sum(CASE WHEN label = 1 THEN avg_rank ELSE 0 END) AS rank_sum
+    FROM (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY score)
+        + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2.0 AS avg_rank FROM {source})
+    GROUP BY {by}))"""
+
+
+def _sql_curve(source: str) -> str:
+    return f"""(SELECT team, score, pos, neg,
+    sum(pos) OVER (PARTITION BY team ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+    sum(neg) OVER (PARTITION BY team ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+    sum(pos) OVER (PARTITION BY team) AS p_total, sum(neg) OVER (PARTITION BY team) AS n_total
+  FROM (SELECT team, score, CAST(sum(label) AS BIGINT) AS pos, CAST(count(*) - sum(label) AS BIGINT) AS neg
+    FROM {source} GROUP BY team, score))"""
+
+
+def _sql_points(source: str) -> str:
+    return f"""(SELECT team, 0 AS point, 'Infinity'::DOUBLE AS threshold, CASE WHEN max(n_total) > 0 THEN 0.0 END AS fpr,
+    CASE WHEN max(p_total) > 0 THEN 0.0 END AS tpr FROM {_sql_curve(source)} GROUP BY team
+  UNION ALL
+  SELECT team, CAST(row_number() OVER (PARTITION BY team ORDER BY score DESC) AS INTEGER) AS point, score,
+    CASE WHEN n_total > 0 THEN fp / n_total END, CASE WHEN p_total > 0 THEN tp / p_total END
+  FROM (SELECT *, lead(pos) OVER w AS next_pos, lead(neg) OVER w AS next_neg,
+      max(score) OVER (PARTITION BY team) AS hi, min(score) OVER (PARTITION BY team) AS lo
+    FROM {_sql_curve(source)} WINDOW w AS (PARTITION BY team ORDER BY score DESC))
+  WHERE NOT (score <> hi AND score <> lo AND pos = next_pos AND neg = next_neg))"""
+
+
+def _sql_topk(source: str, k: int) -> str:
+    return f"""(SELECT *, sum(label) OVER (PARTITION BY team ORDER BY rn) AS hits FROM (
+  SELECT *, row_number() OVER (PARTITION BY team ORDER BY score DESC, id ASC) AS rn FROM {source}) WHERE rn <= {k})"""
+
+
+SCORE_CURVE_SQL = _PAIRS_SQL + "SELECT * FROM " + _sql_curve("pr_pairs")
+AUC_ROC_SQL = _PAIRS_SQL + "SELECT * FROM " + _sql_mann_whitney("pr_pairs", "team", "auc_roc")
+AUC_PR_SQL = _PAIRS_SQL + f"""SELECT team, CASE WHEN max(p_total) > 0 THEN sum(pos / p_total * (tp / (tp + fp)
+  + coalesce((tp - pos) / nullif(tp + fp - pos - neg, 0), 1)) / 2) END AS auc_pr FROM {_sql_curve("fd_pairs")} GROUP BY team"""
+ROC_POINTS_SQL = _PAIRS_SQL + "SELECT * FROM " + _sql_points("pr_pairs")
+RECALL_AT_FPR_SQL = _PAIRS_SQL + f"""SELECT team, 0.05 AS target, max(CASE WHEN fpr <= 0.05 THEN tpr END) AS recall
+FROM {_sql_points("fd_pairs")} GROUP BY team"""
+THRESHOLD_TABLE_SQL = _PAIRS_SQL + f"""SELECT team, fpr, arg_max(tpr, (threshold, -point)) AS tpr,
+  max(threshold) AS threshold FROM (
+  SELECT team, point, round_even(fpr, 2) AS fpr, round_even(tpr, 2) AS tpr,
+    CASE WHEN isinf(threshold) THEN threshold ELSE round_even(threshold, 2) END AS threshold
+  FROM {_sql_points("pr_pairs")}) GROUP BY team, fpr HAVING fpr > 0 AND fpr <= 0.1"""
+PRECISION_AT_K_SQL = _PAIRS_SQL + f"""SELECT team, k, avg(CASE WHEN rn <= k THEN label END)::DOUBLE AS precision
+FROM {_sql_topk("pr_pairs", 1000)}, (VALUES (100), (500), (1000)) AS ks(k) GROUP BY team, k"""
+_AP = f"""(SELECT p.team, coalesce(s.s, 0) AS s, coalesce(s.h, 0) AS h, p.P FROM
+  (SELECT team, sum(label) AS P FROM pr_pairs GROUP BY team) p LEFT JOIN
+  (SELECT team, sum(CASE WHEN label = 1 THEN hits / rn END) AS s, sum(label) AS h FROM {_sql_topk("pr_pairs", 1000)}
+   GROUP BY team) s USING (team))"""
+MAP_AT_K_SQL = _PAIRS_SQL + f"SELECT team, CASE WHEN P > 0 THEN s / least(1000, P) ELSE 0 END AS map_at_k FROM {_AP}"
+AP_AT_K_SQL = _PAIRS_SQL + f"SELECT team, CASE WHEN h > 0 THEN s / h ELSE 0 END AS ap_at_k FROM {_AP}"
+F1_AT_THRESHOLD_SQL = _PAIRS_SQL + """SELECT team, tp, fp, fn,
+  CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM (
+  SELECT team, count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp,
+    count(*) FILTER (WHERE score >= 0.5 AND label = 0) AS fp,
+    count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn FROM fd_pairs GROUP BY team)"""
+REGRESSION_METRICS_SQL = _PAIRS_SQL + """SELECT team, challenge, sqrt(avg((truth - prediction) ^ 2)) AS rmse,
+  avg(abs(truth - prediction)) AS mae,
+  CASE WHEN var_pop(truth) = 0 THEN CASE WHEN sum((truth - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+    ELSE 1 - avg((truth - prediction) ^ 2) / var_pop(truth) END AS r2
+FROM amount_pairs GROUP BY team, challenge"""
+FLAG_AUC_SQL = _PAIRS_SQL + "SELECT team, challenge, coalesce(flag_auc, 0.0) AS flag_auc FROM " + _sql_mann_whitney(
+    "flag_pairs", "team, challenge", "flag_auc")
+ATTACH_TRUTH_SQL = _PAIRS_SQL + "SELECT team, challenge, id, prediction, flag, truth, truth_flag FROM pairs"
+SUBMISSION_LANDING_SQL = _PAIRS_SQL + "SELECT team, challenge, id, prediction, flag, ingested_at FROM landed"
+
+_VALIDATION_SQL = _PAIRS_SQL + r""",
+registered AS (
+  SELECT team, regexp_replace(file_name, '\.csv$', '') AS challenge, coalesce(header, []) AS header FROM submission_files
+  WHERE NOT starts_with(team, '.') AND file_name IN
+    ('product_recommendation.csv', 'fraud_detection.csv', 'cashflow_shortfall.csv', 'loan_default.csv')),
+required AS (
+  SELECT * FROM (VALUES ('product_recommendation', 1, 'customer_id'), ('product_recommendation', 2, 'adoption_probability'),
+    ('fraud_detection', 1, 'transaction_id'), ('fraud_detection', 2, 'fraud_probability'),
+    ('cashflow_shortfall', 1, 'business_id'), ('cashflow_shortfall', 2, 'predicted_shortfall_amount'),
+    ('cashflow_shortfall', 3, 'predicted_shortfall_flag'), ('loan_default', 1, 'loan_id'),
+    ('loan_default', 2, 'predicted_days_to_default'), ('loan_default', 3, 'predicted_default_flag'))
+    AS r(challenge, pos, col)),
+missing_cols AS (
+  SELECT g.team, g.challenge, 'missing column ''' || r.col || '''' AS message
+  FROM registered g JOIN required r USING (challenge) WHERE NOT list_contains(g.header, r.col)),
+checked AS (SELECT * FROM registered g WHERE NOT EXISTS (
+  SELECT 1 FROM missing_cols m WHERE m.team = g.team AND m.challenge = g.challenge)),
+counts AS (
+  SELECT c.team, c.challenge,
+    (SELECT count(DISTINCT id) FROM answer_keys k WHERE k.challenge = c.challenge)
+      - (SELECT count(DISTINCT id) FROM pairs p WHERE p.team = c.team AND p.challenge = c.challenge) AS d,
+    (SELECT count(*) FROM landed l WHERE l.team = c.team AND l.challenge = c.challenge AND l.prediction IS NULL) AS m1,
+    (SELECT count(*) FROM landed l WHERE l.team = c.team AND l.challenge = c.challenge AND l.flag IS NULL) AS m2
+  FROM checked c),
+validation AS (
+  SELECT team, challenge, message FROM missing_cols
+  UNION ALL SELECT team, challenge, d || ' IDs in answer key not found in submission' FROM counts WHERE d > 0
+  UNION ALL SELECT c.team, c.challenge, c.m1 || ' NaN values in ''' || r.col || '''' FROM counts c
+    JOIN required r ON r.challenge = c.challenge AND r.pos = 2 WHERE c.m1 > 0
+  UNION ALL SELECT c.team, c.challenge, c.m2 || ' NaN values in ''' || r.col || '''' FROM counts c
+    JOIN required r ON r.challenge = c.challenge AND r.pos = 3 WHERE c.m2 > 0),
+valid AS (SELECT team, challenge FROM registered EXCEPT SELECT team, challenge FROM validation),
+failures AS (
+  SELECT team, challenge, CASE WHEN challenge = 'product_recommendation'
+      THEN 'Only one class present in y_true. ROC AUC score is not defined in that case.'
+    ELSE 'Target is multiclass but average=''binary''. Please choose another average setting, one of [None, ''micro'', ''macro'', ''weighted''].' END AS message
+  FROM pairs JOIN valid USING (team, challenge) GROUP BY team, challenge
+  HAVING (challenge = 'product_recommendation' AND count(DISTINCT truth) < 2)
+    OR (challenge IN ('cashflow_shortfall', 'loan_default') AND count(*) FILTER (WHERE trunc(flag) NOT IN (0, 1)) > 0)),
+scorable AS (SELECT * FROM valid EXCEPT SELECT team, challenge FROM failures),
+ok_pairs AS (SELECT p.* FROM pairs p JOIN scorable s USING (team, challenge)),
+okpr AS (SELECT team, id, prediction AS score, truth::INTEGER AS label FROM ok_pairs
+  WHERE challenge = 'product_recommendation'),
+okfd AS (SELECT team, id, prediction AS score, truth::INTEGER AS label FROM ok_pairs WHERE challenge = 'fraud_detection'),
+okfl AS (SELECT team, challenge, trunc(flag) AS score, truth_flag AS label FROM ok_pairs
+  WHERE challenge IN ('cashflow_shortfall', 'loan_default'))
+"""
+VALIDATE_SUBMISSIONS_SQL = _VALIDATION_SQL + "SELECT * FROM validation"
+MISSING_IDS_SQL = _VALIDATION_SQL + """SELECT DISTINCT g.team, g.challenge, k.id FROM registered g
+  JOIN required r ON r.challenge = g.challenge AND r.pos = 1 JOIN answer_keys k ON k.challenge = g.challenge
+  WHERE list_contains(g.header, r.col) AND NOT EXISTS (
+    SELECT 1 FROM pairs p WHERE p.team = g.team AND p.challenge = g.challenge AND p.id = k.id)"""
+_SCORES_SQL = _VALIDATION_SQL + f""",
+sr AS (SELECT a.team, round_even(a.auc_roc, 4) AS auc_roc, round_even(p100, 4) AS prec_at_100,
+    round_even(p500, 4) AS prec_at_500, round_even(p1000, 4) AS prec_at_1000, round_even(m.map, 4) AS map_at_1000
+  FROM {_sql_mann_whitney("okpr", "team", "auc_roc")} a
+  JOIN (SELECT team, avg(CASE WHEN rn <= 100 THEN label END) AS p100, avg(CASE WHEN rn <= 500 THEN label END) AS p500,
+      avg(label) AS p1000 FROM {_sql_topk("okpr", 1000)} GROUP BY team) t USING (team)
+  JOIN (SELECT p.team, CASE WHEN p.P > 0 THEN coalesce(s.s, 0) / least(1000, p.P) ELSE 0 END AS map FROM
+      (SELECT team, sum(label) AS P FROM okpr GROUP BY team) p LEFT JOIN
+      (SELECT team, sum(CASE WHEN label = 1 THEN hits / rn END) AS s FROM {_sql_topk("okpr", 1000)} GROUP BY team) s
+      USING (team)) m USING (team)),
+fdc AS {_sql_curve("okfd")},
+fdp AS {_sql_points("okfd")},
+sf AS (SELECT c.team, round_even(c.auc_pr, 4) AS auc_pr, round_even(f.f1, 4) AS f1,
+    round_even(r.recall, 4) AS recall_at_5_fpr
+  FROM (SELECT team, sum(pos / p_total * (tp / (tp + fp) + coalesce((tp - pos) / nullif(tp + fp - pos - neg, 0), 1))
+      / 2) AS auc_pr FROM fdc GROUP BY team) c
+  JOIN (SELECT team, CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM (
+      SELECT team, count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp,
+        count(*) FILTER (WHERE score >= 0.5 AND label = 0) AS fp,
+        count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn FROM okfd GROUP BY team)) f USING (team)
+  JOIN (SELECT team, max(CASE WHEN fpr <= 0.05 THEN tpr END) AS recall FROM fdp GROUP BY team) r USING (team)),
+sa AS (SELECT e.team, e.challenge, round_even(e.rmse, 2) AS rmse, round_even(e.mae, 2) AS mae, round_even(e.r2, 4) AS r2,
+    round_even(coalesce(a.flag_auc, 0), 4) AS flag_auc, round_even(f.f1, 4) AS flag_f1
+  FROM (SELECT team, challenge, sqrt(avg((truth - prediction) ^ 2)) AS rmse, avg(abs(truth - prediction)) AS mae,
+      CASE WHEN var_pop(truth) = 0 THEN CASE WHEN sum((truth - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+        ELSE 1 - avg((truth - prediction) ^ 2) / var_pop(truth) END AS r2
+    FROM ok_pairs WHERE challenge IN ('cashflow_shortfall', 'loan_default') GROUP BY team, challenge) e
+  LEFT JOIN {_sql_mann_whitney("okfl", "team, challenge", "flag_auc")} a USING (team, challenge)
+  LEFT JOIN (SELECT team, challenge, CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1
+    FROM (SELECT team, challenge, count(*) FILTER (WHERE score = 1 AND label = 1) AS tp,
+      count(*) FILTER (WHERE score = 1 AND label <> 1) AS fp, count(*) FILTER (WHERE score <> 1 AND label = 1) AS fn
+      FROM okfl GROUP BY team, challenge)) f USING (team, challenge)),
+long AS (
+  SELECT team, 'product_recommendation' AS challenge, m.metric, m.value FROM sr,
+    LATERAL (VALUES ('AUC-ROC', auc_roc), ('Prec@100', prec_at_100), ('Prec@500', prec_at_500),
+      ('Prec@1000', prec_at_1000), ('MAP@1000', map_at_1000)) AS m(metric, value)
+  UNION ALL SELECT team, 'fraud_detection', m.metric, m.value FROM sf,
+    LATERAL (VALUES ('AUC-PR', auc_pr), ('F1', f1), ('Recall@5%FPR', recall_at_5_fpr)) AS m(metric, value)
+  UNION ALL SELECT team, challenge, m.metric, m.value FROM sa,
+    LATERAL (VALUES ('RMSE', rmse), ('MAE', mae), ('R²', r2), ('AUC-ROC', flag_auc), ('F1', flag_f1)) AS m(metric, value)),
+teams AS (SELECT DISTINCT team FROM submission_files WHERE NOT starts_with(team, '.')),
+comp AS (SELECT t.team, CAST(coalesce(c.n, 0) AS INTEGER) AS n_valid, round_even(c.mean, 4) AS composite
+  FROM teams t LEFT JOIN (SELECT team, count(*) AS n, avg(value) AS mean FROM long
+    WHERE (challenge = 'product_recommendation' AND metric = 'AUC-ROC') OR (challenge = 'fraud_detection' AND metric = 'AUC-PR')
+      OR (challenge IN ('cashflow_shortfall', 'loan_default') AND metric = 'R²') GROUP BY team) c USING (team))
+"""
+SCORE_RANKING_SQL = _SCORES_SQL + "SELECT * FROM sr"
+SCORE_FRAUD_SQL = _SCORES_SQL + "SELECT * FROM sf"
+SCORE_CASHFLOW_SQL = _SCORES_SQL + "SELECT * EXCLUDE (challenge) FROM sa WHERE challenge = 'cashflow_shortfall'"
+SCORE_LOAN_SQL = _SCORES_SQL + "SELECT * EXCLUDE (challenge) FROM sa WHERE challenge = 'loan_default'"
+TEAM_METRICS_LONG_SQL = _SCORES_SQL + "SELECT team, challenge, metric, value::DOUBLE AS value FROM long"
+COMPOSITE_SCORE_SQL = _SCORES_SQL + "SELECT * FROM comp"
+SUBMISSION_ERROR_REPORT_SQL = _SCORES_SQL + """SELECT t.team, c.challenge, 'no submission file found' AS message
+FROM teams t, (VALUES ('product_recommendation'), ('fraud_detection'), ('cashflow_shortfall'), ('loan_default')) c(challenge)
+WHERE NOT EXISTS (SELECT 1 FROM registered g WHERE g.team = t.team AND g.challenge = c.challenge)
+UNION ALL SELECT * FROM validation UNION ALL SELECT * FROM failures"""
+LEADERBOARD_BUILD_SQL = _SCORES_SQL + """SELECT CAST(row_number() OVER (ORDER BY c.composite DESC NULLS LAST, c.team) AS INTEGER)
+  AS rank, c.team, c.composite, r.auc_roc AS pr_auc_roc, r.prec_at_100 AS pr_prec_at_100, r.prec_at_500 AS pr_prec_at_500,
+  r.prec_at_1000 AS pr_prec_at_1000, r.map_at_1000 AS pr_map_at_1000, f.auc_pr AS fd_auc_pr, f.f1 AS fd_f1,
+  f.recall_at_5_fpr AS fd_recall_at_5_fpr, cf.rmse AS cf_rmse, cf.mae AS cf_mae, cf.r2 AS cf_r2, cf.flag_auc AS cf_flag_auc,
+  cf.flag_f1 AS cf_flag_f1, ld.rmse AS ld_rmse, ld.mae AS ld_mae, ld.r2 AS ld_r2, ld.flag_auc AS ld_flag_auc,
+  ld.flag_f1 AS ld_flag_f1
+FROM comp c LEFT JOIN sr r USING (team) LEFT JOIN sf f USING (team)
+  LEFT JOIN (SELECT * FROM sa WHERE challenge = 'cashflow_shortfall') cf USING (team)
+  LEFT JOIN (SELECT * FROM sa WHERE challenge = 'loan_default') ld USING (team)"""
