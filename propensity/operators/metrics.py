@@ -155,3 +155,47 @@ def flag_auc(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     curve = score_curve(pairs, by, buckets=1)
     auc = auc_from_curve(curve, by, "flag_auc")
     return auc.select(*by, F.coalesce(F.col("flag_auc"), F.lit(0.0)).alias("flag_auc"))
+
+
+def relative_bin(c: Column, bits: int = 10) -> Column:
+    """The score truncated toward zero to ``bits + 1`` significant bits: monotone and scale-free."""
+    a = F.abs(c)
+    e = F.floor(F.log2(a))
+    e = F.when(F.pow(F.lit(2.0), e) > a, e - 1).when(F.pow(F.lit(2.0), e + 1) <= a, e + 1).otherwise(e)
+    step = F.pow(F.lit(2.0), e - bits)
+    return F.when(c == 0, F.lit(0.0)).otherwise(F.signum(c) * F.floor(a / step) * step)
+
+
+def approx_auc(pairs: DataFrame, by: Sequence[str], tolerance: float = 0.002, bits: int = 10,
+               buckets: int | None = None) -> DataFrame:
+    """ROC area from scores binned to ``bits + 1`` significant bits, within ``tolerance`` of the exact area.
+
+    Binning only misjudges (positive, negative) pairs that share a bin but not
+    a score, at most half a pair each, so per group the error is at most
+    0.5 * sum(pos_b * neg_b over bins holding several scores) / (P * N).  Groups
+    whose bound exceeds ``tolerance`` (only their names reach the driver) are
+    scored exactly instead.
+    """
+    by = list(by)
+    bins = pairs.groupBy(*by, relative_bin(F.col("score"), bits).alias("_bin")).agg(
+        F.sum("label").cast("long").alias("pos"), F.sum(F.lit(1) - F.col("label")).cast("long").alias("neg"),
+        (F.min("score") < F.max("score")).alias("_mixed")).withColumnRenamed("_bin", "score")
+    summed = running_sums(bins, [desc("score")], ["pos", "neg"], by=by, buckets=buckets)
+    area = F.sum(F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0))
+    slack = F.sum(F.when(F.col("_mixed"), F.col("pos").cast("double") * F.col("neg")).otherwise(0.0))
+    p, n = F.first("total_pos"), F.first("total_neg")
+    both = (p > 0) & (n > 0)
+    est = summed.groupBy(*by).agg(F.when(both, area / (p.cast("double") * n)).alias("auc_roc"),
+                                  F.when(both, 0.5 * slack / (p.cast("double") * n)).otherwise(0.0).alias("_bound"))
+    loose = [tuple(r) for r in est.where(F.col("_bound") > tolerance).select(*by).collect()]
+    if not loose:
+        return est.select(*by, "auc_roc")
+    cond = None
+    for key in loose:
+        match = None
+        for c, v in zip(by, key):
+            m = F.col(c) == F.lit(v)
+            match = m if match is None else match & m
+        cond = match if cond is None else cond | match
+    exact = auc_from_curve(score_curve(pairs.where(cond), by, buckets), by)
+    return est.where(~cond).select(*by, "auc_roc").unionByName(exact)

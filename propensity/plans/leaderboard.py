@@ -638,3 +638,9 @@ LEADERBOARD_BUILD_SQL = _SCORES_SQL + """SELECT CAST(row_number() OVER (ORDER BY
 FROM comp c LEFT JOIN sr r USING (team) LEFT JOIN sf f USING (team)
   LEFT JOIN (SELECT * FROM sa WHERE challenge = 'cashflow_shortfall') cf USING (team)
   LEFT JOIN (SELECT * FROM sa WHERE challenge = 'loan_default') ld USING (team)"""
+
+
+def approx_auc_roc_job(spark: SparkSession, root: str) -> DataFrame:
+    """ROC area per team within 0.002 of the exact value, from binned scores."""
+    pairs, buckets = _pairs_and_buckets(spark, root)
+    return metrics.approx_auc(probability_pairs(pairs, "product_recommendation"), ["team"], buckets=buckets)

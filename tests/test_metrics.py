@@ -95,3 +95,29 @@ def test_curve_matches_brute_force_pairs(spark):
     for r in curve:
         tp += r["pos"]
         assert r["tp"] == tp
+
+
+def test_relative_bins_are_monotone(spark):
+    values = [-3.5, -1.0, -0.26, 0.0, 1e-9, 0.1, 0.25, 0.2500001, 0.5, 0.99, 1.0, 1.5, 2.0, 1024.0, 1e6]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    got = [r[0] for r in df.select(metrics.relative_bin(F.col("s"), 4)).collect()]
+    assert got == sorted(got)
+    assert all(abs(b) <= abs(v) for b, v in zip(got, values))
+
+
+def test_approx_auc_within_tolerance(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for team, spread in (("wide", 1.0), ("narrow", 1e-6), ("tied", None)):
+        for i in range(400):
+            y = rng.randint(0, 1)
+            s = round(rng.random(), 2) if spread is None else 0.5 + spread * (rng.random() + 0.3 * y)
+            rows.append((team, f"{team}{i}", s, y))
+    df = spark.createDataFrame(rows, "team string, id string, score double, label int")
+    exact = {r["team"]: r["auc_roc"] for r in metrics.auc_from_curve(metrics.score_curve(df, ["team"], 1),
+                                                                     ["team"]).collect()}
+    approx = {r["team"]: r["auc_roc"] for r in metrics.approx_auc(df, ["team"]).collect()}
+    assert approx.keys() == exact.keys()
+    for team in exact:
+        assert abs(approx[team] - exact[team]) <= 0.002
