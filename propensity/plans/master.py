@@ -62,16 +62,17 @@ def clean_tables(spark: SparkSession, root: str) -> CleanTables:
 
 
 def build_master(customers: DataFrame, products: DataFrame, digital: DataFrame, train_labels: DataFrame,
-                 as_of: str = AS_OF) -> DataFrame:
+                 as_of: str = AS_OF, rates: DataFrame | None = None) -> DataFrame:
     """The 42-column master from cleaned tables.
 
     Customers without clean holdings get null in every holdings and product-mix
-    column; without activity, null in every activity column.
+    column; without activity, null in every activity column.  ``rates`` (state,
+    state_adopt_rate) may be given when ``customers`` is only a subset.
     """
     demo = features.demographics(customers, as_of)
     summary = holdings.holdings_summary(products, as_of)
     activity = features.digital_features(digital)
-    rates = features.state_rates(customers, train_labels)
+    rates = rates if rates is not None else features.state_rates(customers, train_labels)
     base = customers.select("customer_id", "annual_income", "credit_score", "customer_satisfaction_score", "state")
     joined = (base.join(demo, "customer_id", "left")
               .join(summary, "customer_id", "left")
