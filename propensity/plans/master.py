@@ -413,3 +413,9 @@ CHANNEL_LABEL_ENCODE_SQL = _CLEAN_SQL + """, chan AS (
 codes AS (SELECT channel, CAST(row_number() OVER (ORDER BY channel) - 1 AS INTEGER) AS channel_code
   FROM (SELECT DISTINCT channel FROM chan))
 SELECT customer_id, channel, channel_code FROM chan JOIN codes USING (channel)"""
+STANDARDIZE_FEATURES_SQL = f"""WITH mf AS ({MODEL_FEATURES_SQL}),
+st AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in MODEL_FEATURES)}
+  FROM mf WHERE customer_id IN (SELECT customer_id FROM train_labels))
+SELECT customer_id, {", ".join(f"({c} - m_{c}) / CASE WHEN s_{c} = 0 THEN 1 ELSE s_{c} END AS {c}"
+                               for c in MODEL_FEATURES)}
+FROM mf, st"""

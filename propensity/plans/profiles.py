@@ -356,3 +356,39 @@ def _sql_health(t: str) -> str:
 
 
 EXTRACT_HEALTH_SUMMARY_SQL = " UNION ALL ".join(_sql_health(t) for t in RAW_EXTRACTS)
+SUBMISSION_PROFILE_SQL = r"""
+WITH reg AS (
+  SELECT file_path, team, regexp_replace(file_name, '\.csv$', '') AS challenge, modified_at FROM submission_files
+  WHERE file_name IN ('product_recommendation.csv', 'fraud_detection.csv', 'cashflow_shortfall.csv', 'loan_default.csv')),
+landed AS (
+  SELECT r.file_path, r.challenge, r.ingested_at, g.modified_at,
+    CASE g.challenge WHEN 'product_recommendation' THEN customer_id WHEN 'fraud_detection' THEN transaction_id
+      WHEN 'cashflow_shortfall' THEN business_id ELSE loan_id END AS id,
+    CASE g.challenge WHEN 'product_recommendation' THEN adoption_probability WHEN 'fraud_detection' THEN fraud_probability
+      WHEN 'cashflow_shortfall' THEN predicted_shortfall_amount ELSE predicted_days_to_default END AS p
+  FROM (SELECT *, regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 2) AS challenge FROM submission_rows
+    WHERE regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 1) = team) r
+  JOIN reg g ON g.file_path = r.file_path),
+keys AS (
+  SELECT 'product_recommendation' AS challenge, customer_id AS id FROM adoption_answers
+  UNION ALL SELECT 'fraud_detection', transaction_id FROM fraud_answers
+  UNION ALL SELECT 'cashflow_shortfall', business_id FROM cashflow_answers
+  UNION ALL SELECT 'loan_default', loan_id FROM loan_answers),
+per AS (
+  SELECT file_path, count(*) AS rows, count(DISTINCT id) AS distinct_ids, count(id) AS id_rows,
+    count(*) FILTER (WHERE p IS NULL OR isnan(p)) AS null_predictions,
+    count(*) FILTER (WHERE challenge IN ('product_recommendation', 'fraud_detection') AND NOT isnan(p)
+      AND (p < 0 OR p > 1))
+      AS out_of_range,
+    count(*) FILTER (WHERE ingested_at > modified_at + INTERVAL 24 HOUR) AS late_rows
+  FROM landed GROUP BY file_path),
+matched AS (
+  SELECT l.file_path, count(DISTINCT l.id) AS m FROM landed l JOIN keys k ON k.challenge = l.challenge AND k.id = l.id
+  GROUP BY l.file_path)
+SELECT g.file_path, g.team, g.challenge, starts_with(g.team, '.') AS hidden, coalesce(p.rows, 0) AS rows,
+  coalesce(p.distinct_ids, 0) AS distinct_ids, coalesce(p.id_rows, 0) - coalesce(p.distinct_ids, 0) AS repeated_id_rows,
+  coalesce(p.distinct_ids, 0) - coalesce(m.m, 0) AS unknown_ids,
+  (SELECT count(DISTINCT id) FROM keys k WHERE k.challenge = g.challenge) - coalesce(m.m, 0) AS missing_answer_ids,
+  coalesce(p.null_predictions, 0) AS null_predictions, coalesce(p.out_of_range, 0) AS out_of_range,
+  coalesce(p.late_rows, 0) AS late_rows
+FROM reg g LEFT JOIN per p USING (file_path) LEFT JOIN matched m USING (file_path)"""

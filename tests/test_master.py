@@ -35,3 +35,7 @@ def test_master_one_row_per_customer(spark, sf001):
     df = master.master_from_root(spark, sf001)
     assert df.count() == df.select("customer_id").distinct().count()
     assert df.columns == master.MASTER_COLUMNS
+
+
+def test_standardized_features_match_reference_sql(spark, odd):
+    assert_same_rows(master.standardize_features_job(spark, odd), odd, master.STANDARDIZE_FEATURES_SQL, ["customer_id"])

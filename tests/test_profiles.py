@@ -41,3 +41,7 @@ def test_submission_profile_counts(spark, odd):
     for r in rows.values():
         assert r["repeated_id_rows"] >= 0 and r["unknown_ids"] >= 0 and r["missing_answer_ids"] >= 0
         assert r["rows"] >= r["null_predictions"] and r["rows"] >= r["late_rows"]
+
+
+def test_submission_profile_matches_reference_sql(spark, odd):
+    assert_same_rows(profiles.submission_profile_job(spark, odd), odd, profiles.SUBMISSION_PROFILE_SQL, ["file_path"])
