@@ -224,11 +224,14 @@ def global_positions(df: DataFrame, keys: Sequence[SortKey], by: Sequence[str] =
     by = list(by)
     cols = df.columns
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    if checkpoint:
-        checkpoint_root(df.sparkSession)
-        collapsed = collapsed.checkpoint(eager=True)
     stats = collapsed.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("m")).first()
     n_rows, max_copies = int(stats["n"]), int(stats["m"] or 0)
+    if buckets is None:
+        buckets = buckets_for(n_rows)
+    if checkpoint and buckets > 1:
+        # several passes follow (sample, numbering, bucket totals): cut the lineage once
+        checkpoint_root(df.sparkSession)
+        collapsed = collapsed.checkpoint(eager=True)
     tie_keys = list(keys) + [asc(c) for c in cols if c not in {k.name for k in keys} and c not in by]
     summed = running_sums(collapsed, tie_keys, ["_copies"], by=by, buckets=buckets, n_rows=n_rows)
     start = F.col("cum__copies") - F.col("_copies") + F.lit(1)

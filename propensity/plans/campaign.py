@@ -52,8 +52,8 @@ def campaign_ranking(spark: SparkSession, root: str, team: str = TEAM, as_of: st
                      buckets: int | None = None) -> DataFrame:
     """Build and write the ranked campaign table of ``team``; returns the written table."""
     scores = team_scores(read_table(spark, root, "submission_rows"), team)
-    ranked = rank_campaign(scores, read_table(spark, root, "eval_customers"), master_from_root(spark, root, as_of),
-                           buckets)
+    eval_ids = read_table(spark, root, "eval_customers")
+    ranked = rank_campaign(scores, eval_ids, master_from_root(spark, root, as_of, only=eval_ids), buckets)
     return materialize(ranked, "campaign_ranking")
 
 

@@ -86,9 +86,26 @@ def build_master(customers: DataFrame, products: DataFrame, digital: DataFrame,
     return out.select(*MASTER_COLUMNS)
 
 
-def master_from_root(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def master_from_root(spark: SparkSession, root: str, as_of: str = AS_OF, only: DataFrame | None = None) -> DataFrame:
+    """The master table; with ``only`` (a frame of customer ids), just those customers' rows.
+
+    A customer's row depends only on its own extract rows, except the state
+    rate, which is always taken over all training customers.  Restricting the
+    extracts by a semi-join before the aggregates saves the holdings work for
+    every other customer, a rewrite Catalyst cannot make through the
+    aggregates and outer joins by itself.
+    """
     t = clean_tables(spark, root)
-    return build_master(t.customers, t.products, t.digital, read_table(spark, root, "train_labels"), as_of)
+    labels = read_table(spark, root, "train_labels")
+    if only is None:
+        return build_master(t.customers, t.products, t.digital, labels, as_of)
+    ids = only.select("customer_id").distinct()
+
+    def keep(df: DataFrame) -> DataFrame:
+        return df.join(ids, "customer_id", "left_semi")
+
+    rates = features.state_rates(t.customers, labels)
+    return build_master(keep(t.customers), keep(t.products), keep(t.digital), labels, as_of, rates)
 
 
 def channel_labels(customers: DataFrame, digital: DataFrame) -> DataFrame:
