@@ -255,3 +255,32 @@ WHERE state_rank <= 10"""
 DISTINCT_STATES_SQL = _RANKED_SQL + """SELECT state, CAST(row_number() OVER (ORDER BY state) AS INTEGER) AS ordinal
 FROM (SELECT DISTINCT state FROM ranked WHERE state IS NOT NULL)"""
 SUBMISSION_EXPORT_SQL = _RANKED_SQL + "SELECT customer_id, adoption_probability FROM ranked"
+
+
+def campaign_lift(ranked: DataFrame, answers: DataFrame, bands: int = 10) -> DataFrame:
+    """Adoption rate of the answered campaign rows per rank band (decile by default), and its lift over the overall rate.
+
+    Bands are cut on the global campaign rank, so band b holds ranks
+    (b - 1) * n / bands + 1 .. b * n / bands of the n ranked rows.
+    """
+    n = ranked.count()
+    band = F.ceil(F.col("campaign_rank") * bands / F.lit(max(n, 1))).cast("int")
+    scored = ranked.select("campaign_rank", "customer_id").join(answers, "customer_id", "inner")
+    overall = scored.agg(F.avg("adopted_new_product")).first()[0]
+    per = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("adopted_new_product").alias("adoption_rate"))
+    lift = F.col("adoption_rate") / F.lit(overall) if overall else F.lit(None).cast("double")
+    return per.withColumn("lift", lift)
+
+
+def campaign_lift_job(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_lift(campaign_ranking(spark, root), read_table(spark, root, "adoption_answers"))
+
+
+CAMPAIGN_LIFT_SQL = _RANKED_SQL + """, scored AS (
+  SELECT r.campaign_rank, a.adopted_new_product FROM ranked r JOIN adoption_answers a USING (customer_id)),
+n AS (SELECT count(*) AS n FROM ranked)
+SELECT CAST(ceil(campaign_rank * 10 / n) AS INTEGER) AS band, count(*) AS customers,
+  avg(adopted_new_product) AS adoption_rate,
+  avg(adopted_new_product) / (SELECT avg(adopted_new_product) FROM scored) AS lift
+FROM scored, n GROUP BY band"""

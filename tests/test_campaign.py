@@ -64,3 +64,8 @@ def test_export_keeps_rank_order(ranked, spark):
     got = [(r[0], r[1]) for r in out.collect()]
     want = [(r[0], r[1]) for r in ranked.orderBy("campaign_rank").select("customer_id", "adoption_probability").collect()]
     assert got == want
+
+
+def test_lift_matches_reference_sql(ranked, spark, odd):
+    answers = spark.read.parquet(f"{odd}/adoption_answers.parquet")
+    assert_same_rows(campaign.campaign_lift(ranked, answers), odd, campaign.CAMPAIGN_LIFT_SQL, ["band"])
