@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.operators.ordering import assign_buckets, desc, running_sums, with_next
+from propensity.operators.ordering import assign_buckets, buckets_for, desc, running_sums, with_next
 
 INF = float("inf")
 
@@ -54,8 +54,10 @@ def roc_points(curve: DataFrame, by: Sequence[str], buckets: int | None = None)
     equal those of the next lower score.
     """
     by = list(by)
+    if buckets is None:
+        buckets = buckets_for(curve.count())
     b = assign_buckets(curve, [desc("score")], buckets)
-    nxt = with_next(b, [desc("score")], ["pos", "neg"], by)
+    nxt = with_next(b, [desc("score")], ["pos", "neg"], by, single=buckets <= 1)
     ends = curve.groupBy(*by).agg(F.max("score").alias("_hi"), F.min("score").alias("_lo"))
     marked = nxt.join(ends, by, "inner")
     interior = (F.col("score") != F.col("_hi")) & (F.col("score") != F.col("_lo"))
@@ -152,7 +154,7 @@ def regression_errors(pairs: DataFrame, by: Sequence[str], pred: str = "predicti
 
 def flag_auc(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC area of hard flags (``score`` holds the flag); 0 when the truth has one class."""
-    curve = score_curve(pairs, by, buckets=1)
+    curve = score_curve(pairs, by)
     auc = auc_from_curve(curve, by, "flag_auc")
     return auc.select(*by, F.coalesce(F.col("flag_auc"), F.lit(0.0)).alias("flag_auc"))
 

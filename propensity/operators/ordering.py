@@ -165,8 +165,22 @@ def running_sums(df: DataFrame, keys: Sequence[SortKey], values: Sequence[str],
     :func:`assign_buckets`) keeps it.
     """
     by = list(by)
-    b = df if "_bucket" in df.columns else assign_buckets(df, keys, buckets, n_rows)
     base_cols = [c for c in df.columns if c != "_bucket"]
+    keep_bucket = ["_bucket"] if "_bucket" in df.columns else []
+    if "_bucket" in df.columns:
+        b, single = df, buckets is not None and buckets <= 1
+    else:
+        cuts = []
+        if buckets is None or buckets > 1:
+            cuts = choose_cuts(df, keys, df.count() if n_rows is None else n_rows, buckets)
+        b, single = df.withColumn("_bucket", bucket_column(keys, cuts) if cuts else F.lit(0)), not cuts
+    if single:
+        # one bucket holds at most a bucket's worth of rows: a plain window per group suffices
+        group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+        upto = group.orderBy(*[k.column() for k in keys]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return b.select(*base_cols, *keep_bucket,
+                        *[F.sum(v).over(upto).alias(f"cum_{v}") for v in values],
+                        *[F.sum(v).over(group).alias(f"total_{v}") for v in values])
     within = Window.partitionBy(*by, "_bucket").orderBy(*[k.column() for k in keys]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     summed = b.select("*", *[F.sum(v).over(within).alias(f"_cum_{v}") for v in values])
@@ -180,7 +194,6 @@ def running_sums(df: DataFrame, keys: Sequence[SortKey], values: Sequence[str],
           .alias(f"total_{v}") for v in values],
     )
     out = summed.join(offsets, on=[*by, "_bucket"], how="inner")
-    keep_bucket = ["_bucket"] if "_bucket" in df.columns else []
     return out.select(
         *base_cols, *keep_bucket,
         *[(F.col(f"_cum_{v}") + F.col(f"_off_{v}")).alias(f"cum_{v}") for v in values],
@@ -188,7 +201,8 @@ def running_sums(df: DataFrame, keys: Sequence[SortKey], values: Sequence[str],
     )
 
 
-def with_next(df: DataFrame, keys: Sequence[SortKey], cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_next(df: DataFrame, keys: Sequence[SortKey], cols: Sequence[str], by: Sequence[str] = (),
+              single: bool = False) -> DataFrame:
     """Add ``next_<col>``: the value on the following row in ``keys`` order within ``by`` (null on the last).
 
     ``df`` must carry ``_bucket``.  Inside a bucket this is ``lead``; the last
@@ -197,6 +211,9 @@ def with_next(df: DataFrame, keys: Sequence[SortKey], cols: Sequence[str], by: S
     """
     by = list(by)
     order = [k.column() for k in keys]
+    if single:
+        group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+        return df.select("*", *[F.lead(c).over(group.orderBy(*order)).alias(f"next_{c}") for c in cols])
     inside = Window.partitionBy(*by, "_bucket").orderBy(*order)
     led = df.select("*", *[F.lead(c).over(inside).alias(f"_lead_{c}") for c in cols],
                     F.lead(F.lit(1)).over(inside).isNull().alias("_last_in_bucket"))

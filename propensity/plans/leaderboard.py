@@ -47,12 +47,15 @@ class Submissions:
     files: DataFrame
     rows: DataFrame
     keys: DataFrame
+    challenges: list[str] | None = None
 
 
-def load(spark: SparkSession, root: str) -> Submissions:
-    tables = {c.answers: read_table(spark, root, c.answers) for c in CHALLENGES}
+def load(spark: SparkSession, root: str, challenges: list[str] | None = None) -> Submissions:
+    """Listing, rows and answer keys (of ``challenges`` only, when given)."""
+    wanted = [c for c in CHALLENGES if challenges is None or c.name in challenges]
+    tables = {c.answers: read_table(spark, root, c.answers) for c in wanted}
     return Submissions(read_table(spark, root, "submission_files"), read_table(spark, root, "submission_rows"),
-                       answer_keys(tables))
+                       answer_keys(tables, challenges), challenges)
 
 
 def pairs_of(landed: DataFrame, keys: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ def landed_pairs(subs: Submissions) -> tuple[DataFrame, DataFrame, int]:
     once; the pair table is the largest intermediate and its row count bounds
     every per-score table derived from it.
     """
-    landed = materialize(land(subs.rows), "landed_submissions")
+    landed = materialize(land(subs.rows, challenges=subs.challenges), "landed_submissions")
     pairs = materialize(pairs_of(landed, subs.keys), "submission_pairs")
     return landed, pairs, buckets_for(pairs.count())
 
@@ -277,17 +280,17 @@ def error_report(subs: Submissions, s: Scored) -> DataFrame:
 
 # ---------------------------------------------------------------- standalone metric jobs
 
-def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    return _pairs_and_buckets(spark, root)[0]
+def _pairs(spark: SparkSession, root: str, challenges: list[str] | None = None) -> DataFrame:
+    return _pairs_and_buckets(spark, root, challenges)[0]
 
 
-def _pairs_and_buckets(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    _, pairs, buckets = landed_pairs(load(spark, root))
+def _pairs_and_buckets(spark: SparkSession, root: str, challenges: list[str] | None = None) -> tuple[DataFrame, int]:
+    _, pairs, buckets = landed_pairs(load(spark, root, challenges))
     return pairs, buckets
 
 
 def _curve(spark: SparkSession, root: str, challenge: str) -> tuple[DataFrame, int]:
-    pairs, buckets = _pairs_and_buckets(spark, root)
+    pairs, buckets = _pairs_and_buckets(spark, root, [challenge])
     return metrics.score_curve(probability_pairs(pairs, challenge), ["team"], buckets), buckets
 
 
@@ -314,21 +317,23 @@ def auc_pr_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def precision_at_k_job(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.precision_at_k(probability_pairs(_pairs(spark, root), "product_recommendation"), ["team"])
+    return metrics.precision_at_k(probability_pairs(_pairs(spark, root, ["product_recommendation"]),
+                                                    "product_recommendation"), ["team"])
 
 
 def map_at_k_job(spark: SparkSession, root: str) -> DataFrame:
-    p = probability_pairs(_pairs(spark, root), "product_recommendation")
+    p = probability_pairs(_pairs(spark, root, ["product_recommendation"]), "product_recommendation")
     return metrics.average_precision(p, ["team"], 1000).select("team", "map_at_k")
 
 
 def ap_at_k_job(spark: SparkSession, root: str) -> DataFrame:
-    p = probability_pairs(_pairs(spark, root), "product_recommendation")
+    p = probability_pairs(_pairs(spark, root, ["product_recommendation"]), "product_recommendation")
     return metrics.average_precision(p, ["team"], 1000).select("team", "ap_at_k")
 
 
 def f1_at_threshold_job(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.f1_counts(probability_pairs(_pairs(spark, root), "fraud_detection"), ["team"], 0.5)
+    return metrics.f1_counts(probability_pairs(_pairs(spark, root, ["fraud_detection"]), "fraud_detection"),
+                             ["team"], 0.5)
 
 
 def recall_at_fpr_job(spark: SparkSession, root: str) -> DataFrame:
@@ -336,12 +341,15 @@ def recall_at_fpr_job(spark: SparkSession, root: str) -> DataFrame:
     return metrics.recall_at_fpr(metrics.roc_points(curve, ["team"], buckets), ["team"], 0.05)
 
 
+AMOUNT = ["cashflow_shortfall", "loan_default"]
+
+
 def regression_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.regression_errors(amount_pairs(_pairs(spark, root)), ["team", "challenge"])
+    return metrics.regression_errors(amount_pairs(_pairs(spark, root, AMOUNT)), ["team", "challenge"])
 
 
 def flag_auc_job(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.flag_auc(flag_pairs(_pairs(spark, root)), ["team", "challenge"])
+    return metrics.flag_auc(flag_pairs(_pairs(spark, root, AMOUNT)), ["team", "challenge"])
 
 
 def attach_truth_job(spark: SparkSession, root: str) -> DataFrame:
@@ -642,5 +650,5 @@ FROM comp c LEFT JOIN sr r USING (team) LEFT JOIN sf f USING (team)
 
 def approx_auc_roc_job(spark: SparkSession, root: str) -> DataFrame:
     """ROC area per team within 0.002 of the exact value, from binned scores."""
-    pairs, buckets = _pairs_and_buckets(spark, root)
+    pairs, buckets = _pairs_and_buckets(spark, root, ["product_recommendation"])
     return metrics.approx_auc(probability_pairs(pairs, "product_recommendation"), ["team"], buckets=buckets)

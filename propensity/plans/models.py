@@ -94,7 +94,7 @@ def ranking_report(scored: DataFrame, answers: DataFrame, by: Sequence[str]) ->
     pairs = scored.join(answers, "customer_id", "inner").select(
         *by, F.col("customer_id").alias("id"), F.col("probability").alias("score"),
         F.col("adopted_new_product").alias("label"))
-    auc = metrics.auc_from_curve(metrics.score_curve(pairs, by, 1), by).select(
+    auc = metrics.auc_from_curve(metrics.score_curve(pairs, by), by).select(
         *by, F.lit("auc_roc").alias("metric"), F.col("auc_roc").alias("value"))
     prec = metrics.precision_at_k(pairs, by).select(
         *by, F.concat(F.lit("prec_at_"), F.col("k").cast("string")).alias("metric"), F.col("precision").alias("value"))
@@ -192,7 +192,7 @@ def flag_models(spark: SparkSession, root: str, challenge: str) -> DataFrame:
     scored = _fit_score(train, test, logistic(train, "label"), "logistic", "score", True).unionByName(
         _fit_score(train, test, forest_classifier("label"), "forest", "score", True))
     pairs = scored.select("model", "id", "score", F.col("truth_flag").alias("label"))
-    auc = metrics.auc_from_curve(metrics.score_curve(pairs, ["model"], 1), ["model"]).select(
+    auc = metrics.auc_from_curve(metrics.score_curve(pairs, ["model"]), ["model"]).select(
         "model", F.lit("auc_roc").alias("metric"), F.col("auc_roc").alias("value"))
     f1 = metrics.f1_counts(pairs, ["model"], 0.5).select("model", F.lit("f1").alias("metric"), F.col("f1").alias("value"))
     return auc.unionByName(f1).select(F.lit(challenge).alias("challenge"), "model", "metric", "value")
@@ -206,11 +206,11 @@ def baseline_fraud(spark: SparkSession, root: str) -> DataFrame:
     scored = _fit_score(train, test, logistic(train, "label"), "logistic", "score", True).unionByName(
         _fit_score(train, test, forest_classifier("label"), "forest", "score", True))
     pairs = scored.select("model", "id", "score", F.col("truth").cast("int").alias("label"))
-    curve = metrics.score_curve(pairs, ["model"], 1)
+    curve = metrics.score_curve(pairs, ["model"])
     pr = metrics.auc_pr_from_curve(curve, ["model"]).select("model", F.lit("auc_pr").alias("metric"),
                                                             F.col("auc_pr").alias("value"))
     f1 = metrics.f1_counts(pairs, ["model"], 0.5).select("model", F.lit("f1").alias("metric"), F.col("f1").alias("value"))
-    rec = metrics.recall_at_fpr(metrics.roc_points(curve, ["model"], 1), ["model"], 0.05).select(
+    rec = metrics.recall_at_fpr(metrics.roc_points(curve, ["model"]), ["model"], 0.05).select(
         "model", F.lit("recall_at_5_fpr").alias("metric"), F.col("recall").alias("value"))
     return pr.unionByName(f1).unionByName(rec)
 
@@ -250,7 +250,7 @@ def boosted_model_report(spark: SparkSession, root: str) -> DataFrame:
     model, assembled = boosted_model(data, cols)
     scored = _probability(model.transform(assembled)).select(
         "part", F.col("customer_id").alias("id"), F.col("probability").alias("score"), F.col("label").cast("int"))
-    return metrics.auc_from_curve(metrics.score_curve(scored, ["part"], 1), ["part"])
+    return metrics.auc_from_curve(metrics.score_curve(scored, ["part"]), ["part"])
 
 
 def sampled_shapley(model, rows: DataFrame, background: DataFrame, cols: Sequence[str], key: str,

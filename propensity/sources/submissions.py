@@ -10,6 +10,7 @@ with the file listing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,14 +60,16 @@ def visible(team: Column) -> Column:
     return ~team.startswith(".")
 
 
-def _by_challenge(challenge: Column, pick) -> Column:
+def _by_challenge(challenge: Column, pick, names: Sequence[str] | None = None) -> Column:
     expr = None
     for c in CHALLENGES:
+        if names is not None and c.name not in names:
+            continue
         value = pick(c)
         if value is None:
             continue
         expr = F.when(challenge == c.name, value) if expr is None else expr.when(challenge == c.name, value)
-    return expr
+    return expr if expr is not None else F.lit(None)
 
 
 def roster(files: DataFrame) -> DataFrame:
@@ -83,33 +86,42 @@ def registered_files(files: DataFrame, include_hidden: bool = False) -> DataFram
     return listed.select("team", names.alias("challenge"), "file_path", "header", "modified_at")
 
 
-def land(rows: DataFrame, include_hidden: bool = False) -> DataFrame:
+def land(rows: DataFrame, include_hidden: bool = False, challenges: Sequence[str] | None = None) -> DataFrame:
     """One long typed table: team, challenge, file_path, id, prediction, flag, ingested_at.
 
     ``prediction`` is the first prediction column of the challenge and ``flag``
     the second (null for probability challenges).  NaN becomes null; repeats stay.
+    ``challenges`` limits the landing to some challenges, so that only their
+    columns are read and a file-name filter reaches the Parquet scan.
     """
+    names = list(challenges) if challenges is not None else [c.name for c in CHALLENGES]
     folder = F.regexp_extract("file_path", _PATH, 1)
     challenge = F.regexp_extract("file_path", _PATH, 2)
-    cond = (folder == F.col("team")) & challenge.isin([c.name for c in CHALLENGES])
+    suffix = None
+    for n in names:
+        cond = F.col("file_path").endswith(f"/{n}.csv")
+        suffix = cond if suffix is None else suffix | cond
+    cond = suffix & (folder == F.col("team")) & challenge.isin(names)
     if not include_hidden:
         cond = cond & visible(F.col("team"))
     tagged = rows.where(cond).withColumn("challenge", challenge)
     ch = F.col("challenge")
     return tagged.select(
         "team", "challenge", "file_path",
-        _by_challenge(ch, lambda c: F.col(c.id_col)).alias("id"),
-        nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[0]))).alias("prediction"),
-        nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[1]) if len(c.predictions) > 1 else None))
-        .cast("double").alias("flag"),
+        _by_challenge(ch, lambda c: F.col(c.id_col), names).cast("string").alias("id"),
+        nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[0]), names).cast("double")).alias("prediction"),
+        nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[1]) if len(c.predictions) > 1 else None, names)
+                    .cast("double")).alias("flag"),
         "ingested_at",
     )
 
 
-def answer_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """All four answer keys as one table: challenge, id, truth, truth_flag."""
+def answer_keys(tables: dict[str, DataFrame], challenges: Sequence[str] | None = None) -> DataFrame:
+    """The answer keys as one table: challenge, id, truth, truth_flag."""
     parts = []
     for c in CHALLENGES:
+        if challenges is not None and c.name not in challenges:
+            continue
         df = tables[c.answers]
         parts.append(df.select(
             F.lit(c.name).alias("challenge"), F.col(c.id_col).alias("id"),
