@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from propensity.operators import metrics
 from propensity.operators.ordering import buckets_for
-from propensity.sources.files import materialize
+from propensity.sources.files import checkpointed, materialize
 from propensity.sources.submissions import BY_NAME, CHALLENGES, answer_keys, land, registered_files, roster
 from propensity.sources.tables import read_table
 
@@ -157,23 +157,24 @@ class Scored:
 
 
 def landed_pairs(subs: Submissions) -> tuple[DataFrame, DataFrame, int]:
-    """Written landing and pair tables, and the bucket count their size calls for.
+    """The (lazy) landing, the written pair table, and the bucket count its size calls for.
 
-    Both are read many times (validation, every metric), so they are written
-    once; the pair table is the largest intermediate and its row count bounds
-    every per-score table derived from it.
+    The pair table is read by validation and by every metric, so it is written
+    once; its row count bounds every per-score table derived from it.  The
+    landing is a filter and projection of the rows and stays lazy: only the
+    per-file null counts read it again.
     """
-    landed = materialize(land(subs.rows, challenges=subs.challenges), "landed_submissions")
+    landed = land(subs.rows, challenges=subs.challenges)
     pairs = materialize(pairs_of(landed, subs.keys), "submission_pairs")
     return landed, pairs, buckets_for(pairs.count())
 
 
 def prepare(subs: Submissions) -> Scored:
     landed, pairs, buckets = landed_pairs(subs)
-    validation = materialize(validation_messages(subs, landed, pairs), "validation_messages")
+    validation = checkpointed(validation_messages(subs, landed, pairs))
     reg = registered_files(subs.files).select("team", "challenge")
     valid = reg.join(validation.select("team", "challenge"), ["team", "challenge"], "left_anti")
-    failures = materialize(scoring_failures(pairs, valid), "scoring_failures")
+    failures = checkpointed(scoring_failures(pairs, valid))
     scorable = valid.join(failures.select("team", "challenge"), ["team", "challenge"], "left_anti")
     return Scored(landed, pairs, validation, failures, scorable, buckets)
 
@@ -223,11 +224,11 @@ def amount_scores(s: Scored, challenge: str) -> DataFrame:
 
 
 def challenge_scores(s: Scored) -> dict[str, DataFrame]:
-    """The four score tables (one small row per scorable team), written once since the leaderboard reads them twice."""
-    return {"product_recommendation": materialize(ranking_scores(s), "scores_product_recommendation"),
-            "fraud_detection": materialize(fraud_scores(s), "scores_fraud_detection"),
-            "cashflow_shortfall": materialize(amount_scores(s, "cashflow_shortfall"), "scores_cashflow_shortfall"),
-            "loan_default": materialize(amount_scores(s, "loan_default"), "scores_loan_default")}
+    """The four score tables (one small row per scorable team), checkpointed since the leaderboard reads them twice."""
+    return {"product_recommendation": checkpointed(ranking_scores(s)),
+            "fraud_detection": checkpointed(fraud_scores(s)),
+            "cashflow_shortfall": checkpointed(amount_scores(s, "cashflow_shortfall")),
+            "loan_default": checkpointed(amount_scores(s, "loan_default"))}
 
 
 def metrics_long(scores: dict[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from propensity.session import table_dir
+from propensity.session import checkpoint_root, table_dir
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -25,6 +25,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved once to the reliable checkpoint folder, with its lineage cut.
+
+    For small intermediates read several times: cheaper than a written table,
+    and a lost executor re-reads the checkpoint instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Headered CSV without an index column; blanks inside values are kept, nulls are empty fields.
 
