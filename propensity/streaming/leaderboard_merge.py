@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.plans import leaderboard as lb
+from propensity.sources.files import checkpointed
 from propensity.sources.submissions import CHALLENGES, land, registered_files, roster
 from propensity.sources.tables import SCHEMAS
 from propensity.streaming.state import commit, committed_batches, latest_version, store_batch, stored_rows
@@ -110,9 +111,13 @@ def stream_leaderboard(spark: SparkSession, rows_dir: str, files: DataFrame, key
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, root):
             return
-        store_batch(batch, root, "submission_rows", batch_id)
+        store_batch(batch, root, "submission_rows", batch_id, partition_by="team")
+        changed = checkpointed(land(batch).select(*PAIR).distinct())
         rows_all = stored_rows(spark, root, "submission_rows", schema, batch_id)
-        changed = land(batch).select(*PAIR).distinct()
+        if latest_version(spark, root) is not None:
+            # only the touched teams' stored rows are read: the team directories prune the rest
+            teams = [r["team"] for r in changed.select("team").distinct().collect()]
+            rows_all = rows_all.where(F.col("team").isin(teams))
         merge(spark, root, batch_id, files, rows_all, keys, changed)
 
     query = (stream.writeStream.foreachBatch(process)

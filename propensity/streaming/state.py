@@ -38,9 +38,15 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return row["version"] if row else None
 
 
-def store_batch(df: DataFrame, root: str, table: str, batch: int) -> None:
-    """Store one batch of a table's rows (replacing any earlier copy of the same batch)."""
-    df.write.mode("overwrite").parquet(f"{root}/raw/{table}/batch={batch}")
+def store_batch(df: DataFrame, root: str, table: str, batch: int, partition_by: str | None = None) -> None:
+    """Store one batch of a table's rows (replacing any earlier copy of the same batch).
+
+    ``partition_by`` adds a directory level so later reads of some keys prune the rest.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root}/raw/{table}/batch={batch}")
 
 
 def stored_rows(spark: SparkSession, root: str, table: str, schema, upto: int) -> DataFrame:
