@@ -55,3 +55,46 @@ def test_sampled_shapley_is_exact_for_a_linear_model(spark):
         # for a linear model every order credits coef * (x - background): the implied background is one training row
         implied = x[rid] - np.array([contrib[j] / coef[j] for j in range(3)])
         assert np.min(np.max(np.abs(bgs - implied), axis=1)) < 1e-6
+
+
+def _auc(spark, scored, sf001, col):
+    from propensity.operators import metrics
+    answers = spark.read.parquet(f"{sf001}/adoption_answers.parquet")
+    pairs = scored.join(answers, "customer_id").select(
+        F.lit("m").alias("model"), F.col("customer_id").alias("id"), F.col(col).alias("score"),
+        F.col("adopted_new_product").alias("label"))
+    return metrics.auc_from_curve(metrics.score_curve(pairs, ["model"]), ["model"]).first()["auc_roc"]
+
+
+def test_propensity_models_meet_quality_laws(spark, sf001):
+    lr = models.logistic_propensity_job(spark, sf001)
+    rf = models.forest_propensity_job(spark, sf001)
+    n_eval = spark.read.parquet(f"{sf001}/eval_customers.parquet").count()
+    for df in (lr, rf):
+        rows = df.collect()
+        assert len(rows) == n_eval == len({r["customer_id"] for r in rows})
+        assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
+    assert all(r["predicted_class"] == int(r["probability"] >= 0.5) for r in lr.collect())
+    assert _auc(spark, lr, sf001, "probability") >= 0.70
+    assert _auc(spark, rf, sf001, "probability") >= 0.70
+    again = {r["customer_id"]: r["probability"] for r in models.forest_propensity_job(spark, sf001).collect()}
+    assert again == {r["customer_id"]: r["probability"] for r in rf.collect()}
+
+
+def test_baseline_report_laws(spark, sf001):
+    rows = models.baseline_recommendation_job(spark, sf001).collect()
+    got = {(r["model"], r["metric"]): r["value"] for r in rows}
+    assert set(got) == {(m, k) for m in ("logistic", "random_forest")
+                        for k in ("auc_roc", "prec_at_100", "prec_at_500", "prec_at_1000", "ap_at_1000")}
+    assert all(0.0 <= v <= 1.0 for v in got.values())
+    assert got[("logistic", "auc_roc")] >= 0.70 and got[("random_forest", "auc_roc")] >= 0.70
+    n = spark.read.parquet(f"{sf001}/eval_customers.parquet").count()
+    for m in ("logistic", "random_forest"):
+        for k in (100, 500, 1000):
+            v = got[(m, f"prec_at_{k}")] * min(k, n)
+            assert abs(v - round(v)) < 0.01 * min(k, n)
+
+
+def test_starter_submission_quality(spark, sf001):
+    sub = models.starter_submission_job(spark, sf001)
+    assert _auc(spark, sub, sf001, "adoption_probability") >= 0.70
