@@ -69,3 +69,19 @@ def fill_missing(df: DataFrame, numeric: Sequence[str], text: Sequence[str] = ()
     fills = {c: F.coalesce(F.col(c), F.lit(number)) for c in numeric}
     fills.update({c: F.coalesce(F.col(c), F.lit(token)) for c in text})
     return df.withColumns(fills)
+
+
+def project_columns(df: DataFrame, wanted: Sequence[str], rename: dict[str, str] | None = None,
+                    prefix: str = "") -> DataFrame:
+    """The wanted columns that exist, in the order asked, renamed and then prefixed."""
+    rename = rename or {}
+    present = [c for c in wanted if c in df.columns]
+    return df.select(*[F.col(c).alias(prefix + rename.get(c, c)) for c in present])
+
+
+def append_tables(*dfs: DataFrame) -> DataFrame:
+    """UNION ALL by column name; a column missing from a table is null there."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

@@ -93,3 +93,52 @@ def dirty_customers(customers: DataFrame, seed: int = 42) -> DataFrame:
     out = inject_padding(out, key, ["first_name", "last_name", "email", "city"], 0.05, seed)
     out = inject_outliers(out, key, ["annual_income", "credit_score"], 0.005, seed=seed)
     return inject_duplicates(out, key, 0.01, seed)
+
+
+# First and second parts of generated ids: {prefix}{100..99998}-{10000..999998}.
+ID_FIRST = (100, 99998)
+ID_SECOND = (10000, 999998)
+ID_MULTIPLIER = 7919
+
+
+def unique_ids(df: DataFrame, key: str, prefix: str, out: str = "new_id", seed: int = 42) -> DataFrame:
+    """A unique id ``{prefix}{first}-{second}`` for every distinct key, from an affine bijection.
+
+    Keys are numbered 1..n exactly (bucketed ranking in a keyed order), and
+    ``(a * number + b) mod space`` with ``a`` coprime to the id space maps
+    distinct numbers to distinct ids without any lookup table.
+    """
+    first_n = ID_FIRST[1] - ID_FIRST[0] + 1
+    second_n = ID_SECOND[1] - ID_SECOND[0] + 1
+    space = first_n * second_n
+    if math.gcd(ID_MULTIPLIER, space) != 1:
+        raise ValueError("multiplier must be coprime to the id space")
+    offset = (seed * 104729) % space
+    keys = df.select(key).distinct().withColumn("_u", keyed_uniform(key, "id", seed))
+    numbered = global_positions(keys, [asc("_u"), asc(key)], rank_col="_n").drop("_u")
+    idx = F.pmod(F.col("_n") * F.lit(ID_MULTIPLIER) + F.lit(offset), F.lit(space))
+    new = F.format_string(f"{prefix}%d-%d", (idx / second_n).cast("long") + ID_FIRST[0],
+                          F.pmod(idx, F.lit(second_n)) + ID_SECOND[0])
+    return df.join(numbered.select(key, new.alias(out)), key, "left")
+
+
+def inject_row_nulls(df: DataFrame, key: str, pct: float, exclude: Sequence[str] = (), seed: int = 42) -> DataFrame:
+    """A share ``pct`` of rows each lose exactly one column, picked by a keyed draw."""
+    cols = [c for c in df.columns if c != key and c not in exclude]
+    hit = keyed_uniform(key, "row-null", seed) < pct
+    pick = F.floor(keyed_uniform(key, "row-null-column", seed) * len(cols)).cast("int")
+    return df.withColumns({c: F.when(hit & (pick == i), F.lit(None)).otherwise(F.col(c)).cast(df.schema[c].dataType)
+                           for i, c in enumerate(cols)})
+
+
+def expand_holdings(df: DataFrame, key: str, count: str, types: Sequence[str], signal: str,
+                    seed: int = 42) -> DataFrame:
+    """One row per held type: the first ``count`` of ``types``, balance = max(0, signal * Normal(1, 0.3)), 2 places."""
+    from propensity.functions.draws import keyed_normal
+
+    held = df.select(key, signal, F.posexplode(F.slice(F.array(*[F.lit(t) for t in types]), 1,
+                                                     F.greatest(F.col(count).cast("int"), F.lit(0))))
+                     .alias("position", "product_type"))
+    draw_key = F.concat_ws(":", F.col(key).cast("string"), F.col("position").cast("string"))
+    balance = F.greatest(F.lit(0.0), F.col(signal) * (F.lit(1.0) + F.lit(0.3) * keyed_normal(draw_key, "balance", seed)))
+    return held.select(key, "position", "product_type", F.round(balance, 2).alias("balance"))

@@ -71,3 +71,39 @@ def above_percentile(df: DataFrame, col: str, pct: float = 50.0, out: str = "fla
     (cut,) = exact_quantiles(df, col, [pct / 100.0])
     flag = F.lit(0) if cut is None else F.when(F.col(col) > F.lit(cut), 1).otherwise(0)
     return df.withColumn(out, flag.cast("int"))
+
+
+def _equal_width_bin(x, lo: float, hi: float, n_bins: int):
+    """0-based right-closed equal-width bin over [lo, hi]; the middle bin for a constant column."""
+    if hi == lo:
+        return F.lit((n_bins + 1) // 2 - 1)
+    raw = F.ceil((x - F.lit(lo)) / F.lit(hi - lo) * n_bins) - 1
+    return F.least(F.greatest(raw, F.lit(0)), F.lit(n_bins - 1))
+
+
+def bin_to_category(df: DataFrame, col: str, labels: list[str], out: str | None = None) -> DataFrame:
+    """Equal-width bins over the observed range of ``col`` mapped to ``labels`` in order; null stays null."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return df.withColumn(out or col, F.lit(None).cast("string"))
+    b = _equal_width_bin(F.col(col), lo, hi, len(labels))
+    label = F.element_at(F.array(*[F.lit(v) for v in labels]), b.cast("int") + 1)
+    return df.withColumn(out or col, F.when(F.col(col).isNotNull(), label))
+
+
+def bin_to_range(df: DataFrame, col: str, key: str, low: float, high: float, n_bins: int = 1000,
+                 decimals: int = 2, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Re-scale ``col`` into [low, high]: equal-width bin, evenly spaced bin value, keyed jitter of at most a
+    third of a step, rounding to ``decimals`` and clipping.  Bins are capped at the representable values."""
+    from propensity.functions.draws import keyed_uniform
+
+    n = max(1, min(n_bins, int(round((high - low) * 10 ** decimals)) + 1))
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return df.withColumn(out or col, F.lit(None).cast("double"))
+    step = (high - low) / (n - 1) if n > 1 else 0.0
+    b = _equal_width_bin(F.col(col), lo, hi, n)
+    jitter = (keyed_uniform(key, f"range:{col}", seed) * 2 - 1) * F.lit(step / 3.0)
+    value = F.round(F.lit(low) + b * F.lit(step) + jitter, decimals)
+    clipped = F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+    return df.withColumn(out or col, F.when(F.col(col).isNotNull(), clipped))
