@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.draws import keyed_uniform
@@ -98,28 +98,52 @@ def dirty_customers(customers: DataFrame, seed: int = 42) -> DataFrame:
 # First and second parts of generated ids: {prefix}{100..99998}-{10000..999998}.
 ID_FIRST = (100, 99998)
 ID_SECOND = (10000, 999998)
-ID_MULTIPLIER = 7919
+ID_SPACE = (ID_FIRST[1] - ID_FIRST[0] + 1) * (ID_SECOND[1] - ID_SECOND[0] + 1)
 
 
-def unique_ids(df: DataFrame, key: str, prefix: str, out: str = "new_id", seed: int = 42) -> DataFrame:
-    """A unique id ``{prefix}{first}-{second}`` for every distinct key, from an affine bijection.
+def _spreading_multiplier(space: int) -> int:
+    """The largest integer up to ``space / golden ratio`` coprime to ``space``: consecutive numbers land far apart."""
+    m = int(space * 0.6180339887498949)
+    while math.gcd(m, space) != 1:
+        m -= 1
+    return m
+
+
+ID_MULTIPLIER = _spreading_multiplier(ID_SPACE)
+
+
+def id_index(number: Column, offset: int = 0) -> Column:
+    """``(multiplier * number + offset) mod space``, a bijection of the id space.
+
+    The product reaches about 1e21, past a long, so it is computed in decimal.
+    """
+    wide = "decimal(38,0)"
+    return F.pmod(number.cast(wide) * F.lit(ID_MULTIPLIER).cast(wide) + F.lit(offset).cast(wide),
+                  F.lit(ID_SPACE).cast(wide)).cast("long")
+
+
+def id_map(keys: DataFrame, key: str, prefix: str, out: str = "new_id", seed: int = 42) -> DataFrame:
+    """``(key, out)`` with a unique id ``{prefix}{first}-{second}`` for every distinct non-null key.
 
     Keys are numbered 1..n exactly (bucketed ranking in a keyed order), and
     ``(a * number + b) mod space`` with ``a`` coprime to the id space maps
-    distinct numbers to distinct ids without any lookup table.
+    distinct numbers to distinct ids without any lookup table; ``a`` near
+    ``space / golden ratio`` spreads the ids over the whole space.
     """
-    first_n = ID_FIRST[1] - ID_FIRST[0] + 1
     second_n = ID_SECOND[1] - ID_SECOND[0] + 1
-    space = first_n * second_n
-    if math.gcd(ID_MULTIPLIER, space) != 1:
-        raise ValueError("multiplier must be coprime to the id space")
-    offset = (seed * 104729) % space
-    keys = df.select(key).distinct().withColumn("_u", keyed_uniform(key, "id", seed))
-    numbered = global_positions(keys, [asc("_u"), asc(key)], rank_col="_n").drop("_u")
-    idx = F.pmod(F.col("_n") * F.lit(ID_MULTIPLIER) + F.lit(offset), F.lit(space))
+    offset = (seed * 104729) % ID_SPACE
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    numbered = global_positions(distinct.withColumn("_u", keyed_uniform(key, "id", seed)),
+                                [asc("_u"), asc(key)], rank_col="_n")
+    idx = id_index(F.col("_n"), offset)
     new = F.format_string(f"{prefix}%d-%d", (idx / second_n).cast("long") + ID_FIRST[0],
                           F.pmod(idx, F.lit(second_n)) + ID_SECOND[0])
-    return df.join(numbered.select(key, new.alias(out)), key, "left")
+    return numbered.select(key, new.alias(out))
+
+
+def unique_ids(df: DataFrame, key: str, prefix: str, out: str = "new_id", seed: int = 42) -> DataFrame:
+    """``df`` with ``out``, the unique id of its key (null for a null key); see :func:`id_map`."""
+    return df.join(id_map(df, key, prefix, out, seed), key, "left")
 
 
 def inject_row_nulls(df: DataFrame, key: str, pct: float, exclude: Sequence[str] = (), seed: int = 42) -> DataFrame:

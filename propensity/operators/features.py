@@ -81,9 +81,15 @@ def _equal_width_bin(x, lo: float, hi: float, n_bins: int):
     return F.least(F.greatest(raw, F.lit(0)), F.lit(n_bins - 1))
 
 
-def bin_to_category(df: DataFrame, col: str, labels: list[str], out: str | None = None) -> DataFrame:
+def _bounds(df: DataFrame, col: str, bounds: tuple | None):
+    """The observed ``(min, max)`` of ``col``, unless already known."""
+    return bounds if bounds is not None else tuple(df.agg(F.min(col), F.max(col)).first())
+
+
+def bin_to_category(df: DataFrame, col: str, labels: list[str], out: str | None = None,
+                    bounds: tuple | None = None) -> DataFrame:
     """Equal-width bins over the observed range of ``col`` mapped to ``labels`` in order; null stays null."""
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    lo, hi = _bounds(df, col, bounds)
     if lo is None:
         return df.withColumn(out or col, F.lit(None).cast("string"))
     b = _equal_width_bin(F.col(col), lo, hi, len(labels))
@@ -91,14 +97,25 @@ def bin_to_category(df: DataFrame, col: str, labels: list[str], out: str | None
     return df.withColumn(out or col, F.when(F.col(col).isNotNull(), label))
 
 
+def bin_to_int(df: DataFrame, col: str, low: int, high: int, out: str | None = None,
+               bounds: tuple | None = None) -> DataFrame:
+    """Equal-width bins over the observed range of ``col`` mapped to the integers ``low..high`` inclusive."""
+    lo, hi = _bounds(df, col, bounds)
+    if lo is None:
+        return df.withColumn(out or col, F.lit(None).cast("long"))
+    b = _equal_width_bin(F.col(col), lo, hi, high - low + 1)
+    return df.withColumn(out or col, F.when(F.col(col).isNotNull(), (F.lit(low) + b).cast("long")))
+
+
 def bin_to_range(df: DataFrame, col: str, key: str, low: float, high: float, n_bins: int = 1000,
-                 decimals: int = 2, seed: int = 42, out: str | None = None) -> DataFrame:
+                 decimals: int = 2, seed: int = 42, out: str | None = None,
+                 bounds: tuple | None = None) -> DataFrame:
     """Re-scale ``col`` into [low, high]: equal-width bin, evenly spaced bin value, keyed jitter of at most a
     third of a step, rounding to ``decimals`` and clipping.  Bins are capped at the representable values."""
     from propensity.functions.draws import keyed_uniform
 
     n = max(1, min(n_bins, int(round((high - low) * 10 ** decimals)) + 1))
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    lo, hi = _bounds(df, col, bounds)
     if lo is None:
         return df.withColumn(out or col, F.lit(None).cast("double"))
     step = (high - low) / (n - 1) if n > 1 else 0.0

@@ -55,3 +55,12 @@ def test_projection_and_append(spark):
     assert p.columns == ["c_label", "c_id"]
     rows = sorted(cleaning.append_tables(a, b).collect(), key=lambda r: r["id"])
     assert [(r["id"], r["name"]) for r in rows] == [(1, "x"), (2, None)]
+
+
+def test_unique_ids_stay_distinct_past_long_range(spark):
+    # Numbers near the top of the id space make number * multiplier exceed a long.
+    numbers = [1, 2, 3, defects.ID_SPACE // 2, defects.ID_SPACE - 2, defects.ID_SPACE - 1]
+    df = spark.createDataFrame([(n,) for n in numbers], "n long")
+    got = [r["i"] for r in df.select(defects.id_index(F.col("n"), 17).alias("i")).collect()]
+    assert got == [(n * defects.ID_MULTIPLIER + 17) % defects.ID_SPACE for n in numbers]
+    assert len(set(got)) == len(numbers)
