@@ -47,7 +47,11 @@ def holdings_summary(products: DataFrame, as_of: str, types: Sequence[str] = PRO
     ]
     aggs += [F.when(any_type, F.count_if(F.coalesce(ptype == t, F.lit(False)))).alias(f"cnt_{t}") for t in types]
     aggs += [F.max(F.when(ptype == t, 1).otherwise(0)).cast("int").alias(f"has_{t}") for t in types]
-    aggs.append(F.size(F.collect_set(ptype)).cast("int").alias("product_diversity"))
+    # Distinct types held: the six known ones from their counts, plus any other spelling; only those other
+    # values are gathered, so the per-customer set stays empty on clean data.
+    known = sum((F.count_if(F.coalesce(ptype == t, F.lit(False))) > 0).cast("int") for t in types)
+    others = F.size(F.collect_set(F.when(~ptype.isin(*types), ptype)))
+    aggs.append((known + others).cast("int").alias("product_diversity"))
     summary = products.groupBy("customer_id").agg(*aggs)
     closed = F.lit(1.0) - F.coalesce(F.col("num_active"), F.lit(0)) / F.greatest(F.col("num_products"), F.lit(1))
     return summary.withColumn("closed_ratio", closed)

@@ -39,3 +39,16 @@ def test_master_one_row_per_customer(spark, sf001):
 
 def test_standardized_features_match_reference_sql(spark, odd):
     assert_same_rows(master.standardize_features_job(spark, odd), odd, master.STANDARDIZE_FEATURES_SQL, ["customer_id"])
+
+
+def test_product_diversity_counts_unknown_types_against_brute_force(spark):
+    from propensity.operators.holdings import holdings_summary
+
+    rows = [("a", "checking"), ("a", "checking"), ("a", "brokerage"), ("a", "brokerage"), ("a", "savings"),
+            ("b", None), ("b", None), ("c", "crypto"), ("c", "gold"), ("c", None), ("d", "mortgage")]
+    df = spark.createDataFrame([(f"x{i}", c, t, 1.0, None, "active") for i, (c, t) in enumerate(rows)],
+                               "account_id string, customer_id string, product_type string, balance double, "
+                               "open_date date, status string")
+    got = {r["customer_id"]: r["product_diversity"] for r in holdings_summary(df, "2026-01-01").collect()}
+    want = {c: len({t for cc, t in rows if cc == c and t is not None}) for c, _ in rows}
+    assert got == want
