@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from propensity.functions.columns import nan_to_null
 
-_PATH = r"^submissions/([^/]+)/([^/]+)\.csv$"
-
 
 @dataclass(frozen=True)
 class Challenge:
@@ -95,13 +93,16 @@ def land(rows: DataFrame, include_hidden: bool = False, challenges: Sequence[str
     columns are read and a file-name filter reaches the Parquet scan.
     """
     names = list(challenges) if challenges is not None else [c.name for c in CHALLENGES]
-    folder = F.regexp_extract("file_path", _PATH, 1)
-    challenge = F.regexp_extract("file_path", _PATH, 2)
-    suffix = None
+    path, team = F.col("file_path"), F.col("team")
+    suffix, challenge = None, None
     for n in names:
-        cond = F.col("file_path").endswith(f"/{n}.csv")
-        suffix = cond if suffix is None else suffix | cond
-    cond = suffix & (folder == F.col("team")) & challenge.isin(names)
+        ends = path.endswith(f"/{n}.csv")
+        suffix = ends if suffix is None else suffix | ends
+        challenge = F.when(ends, F.lit(n)) if challenge is None else challenge.when(ends, F.lit(n))
+    # The path must be exactly submissions/<team>/<challenge>.csv for a one-level, non-empty team folder.
+    # String tests (the suffix one reaches the Parquet scan) instead of a regular expression on every row.
+    own_folder = (path == F.concat(F.lit("submissions/"), team, F.lit("/"), challenge, F.lit(".csv")))
+    cond = suffix & own_folder & ~team.contains("/") & (F.length(team) > 0)
     if not include_hidden:
         cond = cond & visible(F.col("team"))
     tagged = rows.where(cond).withColumn("challenge", challenge)

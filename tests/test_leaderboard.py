@@ -35,3 +35,27 @@ CASES = [
 def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql, key):
     df = getattr(lb, job)(spark, odd)
     assert_same_rows(df, odd, getattr(lb, sql), key)
+
+
+def test_landing_keeps_only_own_folder_challenge_files(spark):
+    import re
+
+    from propensity.sources.submissions import land
+    from propensity.sources.tables import SCHEMAS
+
+    paths = [("t1", "submissions/t1/fraud_detection.csv"), ("t1", "submissions/t2/fraud_detection.csv"),
+             ("t1/x", "submissions/t1/x/fraud_detection.csv"), ("", "submissions//fraud_detection.csv"),
+             (".hidden", "submissions/.hidden/fraud_detection.csv"), ("t1", "submissions/t1/fraud.csv"),
+             ("t1", "other/t1/fraud_detection.csv"), ("t1", "submissions/t1/loan_default.csv"),
+             ("t1", "submissions/t1/loan_default.csv.bak"), ("t3", "xsubmissions/t3/loan_default.csv")]
+    names = {"fraud_detection", "loan_default", "product_recommendation", "cashflow_shortfall"}
+    width = len(SCHEMAS["submission_rows"].fields)
+    rows = [(team, path, None, None, None, "x1", 0.5, None, None, None, "l1", 3.0, 1.0)[:width] for team, path in paths]
+    df = spark.createDataFrame(rows, SCHEMAS["submission_rows"])
+    got = sorted((r["team"], r["file_path"], r["challenge"]) for r in land(df).collect())
+    want = []
+    for team, path in paths:
+        m = re.fullmatch(r"submissions/([^/]+)/([^/]+)\.csv", path)
+        if m and m.group(1) == team and m.group(2) in names and not team.startswith("."):
+            want.append((team, path, m.group(2)))
+    assert got == sorted(want)
