@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import personal, secrets, spans
+from propensity.llm import language, packing, personal, secrets, sharding, spans, topk
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -39,3 +41,38 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     found = personal.find_personal_data(_documents(spark, root))
     base = F.filter("personal_spans", lambda s: s["valid"])
     return _digest(found, "personal_spans", list(personal.KINDS), base)
+
+
+def sequence_packing_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens.
+
+    The tokenizer's folder comes from the environment variable TOKENIZER_DIR.
+    """
+    return packing.pack_documents(_documents(spark, root), os.environ["TOKENIZER_DIR"])
+
+
+def language_id_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of every document, learned from the documents that aren't held out."""
+    docs = _documents(spark, root)
+    held_out = language.is_held_out(F.col("doc_id"))
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_shards_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents on eight shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, root).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    placed = sharding.assign_shards(rows)
+    return placed.select("*", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors, by inner product of whole numbers, of every fiftieth vector."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return topk.exact_top_k(vectors, F.col("vec_id") % 50 == 0)
