@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import language, packing, personal, secrets, sharding, spans, topk
+from propensity.llm import jaccard, language, packing, personal, secrets, sharding, spans, topk
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +76,8 @@ def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors, by inner product of whole numbers, of every fiftieth vector."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return topk.exact_top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles, through links."""
+    return jaccard.near_duplicates(_documents(spark, root), words=3, similarity=90)
