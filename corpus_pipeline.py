@@ -1,5 +1,72 @@
-"""Prepare a text corpus for training: stages that each read what the one before wrote."""
+"""Prepare a text corpus for training.
+
+Each stage takes the session, the documents that the stage before wrote and the
+folder of the tables.  All but the last return the columns of ``documents``:
+doc_id, text, lang, source and n_chars.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from propensity.llm import jaccard, language, leaks, packing, secrets
+from propensity.llm.tables import stored
+
+
+def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``docs`` but for the ids in ``dropped``, which is written first so that the join knows its size."""
+    return docs.join(stored(dropped.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents without letters and those in which no language covers half of the letters."""
+    found = language.identify(docs, language.train(docs))
+    return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)), "no-language")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near duplicates."""
+    groups = jaccard.near_duplicates(docs)
+    return _without(docs, groups.where("doc_id != component_id"), "near-duplicates")
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    return _without(docs, leaks.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")), "leaking")
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Replace every secret by a mark; the documents stay."""
+    found = stored(secrets.find_secrets(docs).where(F.size("secret_spans") > 0), "secrets")
+    text = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(
+        secrets.mask_spans(F.col("text"), F.col("secret_spans"), "<secret>")
+    )
+    masked = docs.join(found, "doc_id", "left").withColumn("text", text)
+    changed = F.when(F.col("secret_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+    return masked.withColumn("n_chars", changed).select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Place the tokens of all documents in training sequences."""
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+
+
+STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language", keep_known_languages),
+    ("near_duplicates", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_leaks),
+    ("secrets", mask_secrets),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """All stages over the documents of a folder, each written before the next one reads it."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, root), f"corpus-{name}")
+    return docs

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import jaccard, language, packing, personal, secrets, sharding, spans, topk
+from propensity.llm import chats, jaccard, language, leaks, packing, personal, repeats, secrets, sharding, spans, topk
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +81,33 @@ def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, through links."""
     return jaccard.near_duplicates(_documents(spark, root), words=3, similarity=90)
+
+
+def repeated_passage_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    docs = _documents(spark, root)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    cut = repeats.remove_repeats(docs).select(
+        "doc_id",
+        F.octet_length("kept").alias("left"),
+        F.size("removed").cast("long").alias("spans"),
+        F.sha2("kept", 256).alias("rest"),
+    )
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
+        F.coalesce("spans", F.lit(0).cast("long")).alias("n_spans"),
+        F.coalesce("rest", "whole").alias("kept_sha256"),
+    )
+
+
+def benchmark_leak_job(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents hold, exactly or with a few edits."""
+    return leaks.find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def chat_format_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with repaired roles, as one training text."""
+    return chats.format_chats(spark.read.parquet(f"{root}/conversations.parquet"))
