@@ -48,6 +48,7 @@ class LengthClass:
     places: np.ndarray
     keys: np.ndarray
     owners: np.ndarray
+    grams: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ class Benchmark:
     ids: list[int]
     texts: list[bytes]
     edits: list[int]
+    cells: list[np.ndarray]
     grams: np.ndarray
     unit: int
     unit_grams: int
@@ -92,8 +94,8 @@ def indexed(items: list[tuple[int, str]], edit_percent: int) -> Benchmark | None
     edits = [len(t) * edit_percent // 100 for _, t in rows]
     intact = [len(t) - GRAM + 1 - k * GRAM for (_, t), k in zip(rows, edits, strict=True)]
     grams = np.zeros(TABLE, bool)
-    for _, t in rows:
-        grams[_grams(np.frombuffer(t, np.uint8))] = True
+    cells = [np.unique(_grams(np.frombuffer(t, np.uint8))) for _, t in rows]
+    grams[np.concatenate(cells)] = True
     unit = len(rows[0][1])
     unit_grams = min(-(-g // -(-len(t) // unit)) for g, (_, t) in zip(intact, rows, strict=True))
     classes, start = [], 0
@@ -107,9 +109,10 @@ def indexed(items: list[tuple[int, str]], edit_percent: int) -> Benchmark | None
         order = np.argsort(keys, kind="stable")
         owners = np.repeat(np.arange(start, end), WALKS * SAMPLES)[order]
         window = len(rows[end - 1][1]) + edits[end - 1]
-        classes.append(LengthClass(window, min(intact[start:end]), steps, places, keys[order], owners))
+        own = np.unique(np.concatenate(cells[start:end]))
+        classes.append(LengthClass(window, min(intact[start:end]), steps, places, keys[order], owners, own))
         start = end
-    return Benchmark([i for i, _ in rows], [t for _, t in rows], edits, grams, unit, max(1, unit_grams), classes)
+    return Benchmark([i for i, _ in rows], [t for _, t in rows], edits, cells, grams, unit, max(1, unit_grams), classes)
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -153,26 +156,35 @@ def _found(data: np.ndarray, offsets: np.ndarray, bench: Benchmark) -> list[tupl
     picked = [data[offsets[t] : offsets[t + 1]] for t in texts]  # only these texts go on
     begins = np.cumsum([0, *map(len, picked)])
     some = np.concatenate(picked)
-    hits = np.concatenate([hits[offsets[t] : offsets[t + 1]] for t in texts])
-    matches: set[tuple[int, int, int]] = set()
+    cells = _grams(some)
+    matches = []
     for c in bench.classes:
-        starts = np.flatnonzero(_windowed(hits, c.window) >= c.least_grams)
+        table = np.zeros(TABLE, bool)
+        table[c.grams] = True
+        starts = np.flatnonzero(_windowed(table[cells], c.window) >= c.least_grams)
         starts = starts[starts % STRIDE == 0]
         for i in range(0, len(starts), 4096):
             part = starts[i : i + 4096]
-            keys = _keys(some, part, c.steps, c.places)
+            keys = _keys(some, part, c.steps, c.places).ravel()
             low, high = (np.searchsorted(c.keys, keys, side=s) for s in ("left", "right"))
-            for w, k in zip(*np.nonzero(high > low), strict=True):
-                text = int(np.searchsorted(begins, part[w], side="right")) - 1
-                matches.update((text, int(o), int(part[w] - begins[text])) for o in set(c.owners[low[w, k] : high[w, k]].tolist()))
+            hit = np.flatnonzero(high > low)
+            count = (high - low)[hit]
+            owner = c.owners[np.repeat(low[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            matches.append(np.stack((owner, np.repeat(part[hit // (WALKS * SAMPLES)], count)), 1))
     out, done = [], {}
-    for text, item, start in sorted(matches):
+    pairs = np.unique(np.concatenate(matches), axis=0)
+    owners = np.searchsorted(begins, pairs[:, 1], side="right") - 1
+    for (item, start), text in zip(pairs.tolist(), owners.tolist(), strict=True):
         n, limit = len(bench.texts[item]), bench.edits[item]
         if start < done.get((text, item), -1):
             continue  # this part of the text was compared already
         done[text, item] = start + n // 2
-        region = picked[text][max(0, start - n // 2) : start + n + n // 2 + limit].tobytes()
-        edits = edit_distance_within(bench.texts[item], region)
+        first, last = max(int(begins[text]), start - n // 2), min(int(begins[text + 1]), start + n + n // 2 + limit)
+        own, region = bench.cells[item], cells[first:last]
+        same = own[np.minimum(np.searchsorted(own, region), len(own) - 1)] == region
+        if np.count_nonzero(same) < n - GRAM + 1 - limit * GRAM:
+            continue  # too few grams of the item for so few edits
+        edits = edit_distance_within(bench.texts[item], some[first:last].tobytes())
         if edits <= limit:
             out.append((int(texts[text]), item, edits))
     return out
