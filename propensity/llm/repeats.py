@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from propensity.llm.shingles import _BACK, _BYTE, _STEP, _powers, chunks, mixed, utf8
 from propensity.llm.tables import stored
 
-GRAM = 16
+#: Long enough that unrelated texts rarely share one.
+GRAM = 32
 #: Windows that one task merges at a time, about.
 MERGED = 400_000
 
@@ -39,11 +40,16 @@ def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the GRAM bytes from every position on."""
-    values, factor, size = _BYTE[data], int(_STEP), 1
-    while size < GRAM:
-        values = values[: len(values) - size] * np.uint64(factor) + values[size:]
+    whole, covered = np.zeros(len(data), np.uint64), 0
+    part, size, factor = _BYTE[data], 1, int(_STEP)
+    while True:
+        if GRAM & size:  # the parts of a gram are powers of two, shortest first
+            whole = whole[: len(part) - covered] * np.uint64(factor) + part[covered:]
+            covered += size
+        if covered == GRAM:
+            return mixed(whole)
+        part = part[: len(part) - size] * np.uint64(factor) + part[size:]
         factor, size = factor * factor % 2**64, 2 * size
-    return mixed(values)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
