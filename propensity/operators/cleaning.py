@@ -52,15 +52,23 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     return dedupe_first(normalize_columns(customers, ["state"]), ["customer_id"])
 
 
+def normalize_products(products: DataFrame) -> DataFrame:
+    """Normalised holdings, orphans included."""
+    return normalize_columns(products, ["product_type", "status"])
+
+
 def clean_products(products: DataFrame, customers: DataFrame) -> DataFrame:
     """Normalised holdings of known customers; repeated rows and accounts are kept."""
-    return drop_orphans(normalize_columns(products, ["product_type", "status"]), customers).select(*products.columns)
+    return drop_orphans(normalize_products(products), customers).select(*products.columns)
 
 
 def clean_digital(digital: DataFrame, customers: DataFrame) -> DataFrame:
-    """One normalised activity row per known customer."""
-    known = drop_orphans(normalize_columns(digital, ["preferred_channel"]), customers).select(*digital.columns)
-    return dedupe_first(known, ["customer_id"])
+    """One normalised activity row per known customer.
+
+    Rows are combined per customer before they are shuffled for the orphan check.
+    """
+    first = dedupe_first(normalize_columns(digital, ["preferred_channel"]), ["customer_id"])
+    return drop_orphans(first, customers).select(*digital.columns)
 
 
 def fill_missing(df: DataFrame, numeric: Sequence[str], text: Sequence[str] = (), number: float = 0.0,

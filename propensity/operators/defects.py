@@ -29,6 +29,11 @@ def inject_cell_nulls(df: DataFrame, key: str, pct: float, exclude: Sequence[str
     return df.withColumns({c: F.when(keyed_uniform(key, f"null:{c}", seed) >= p, F.col(c)) for c in cols})
 
 
+def title_case(text: Column) -> Column:
+    """First letter of every word in upper case; underscores part words too, as in ``Credit_Card``."""
+    return F.array_join(F.transform(F.split(text, "_"), F.initcap), "_")
+
+
 def inject_case_noise(df: DataFrame, key: str, cols: Sequence[str], pct: float = 0.10, seed: int = 42) -> DataFrame:
     """With chance ``pct`` per cell: upper, lower or title case, or one leading or trailing blank; nulls kept."""
     out = {}
@@ -36,7 +41,7 @@ def inject_case_noise(df: DataFrame, key: str, cols: Sequence[str], pct: float =
         hit = keyed_uniform(key, f"case:{c}", seed) < pct
         kind = F.floor(keyed_uniform(key, f"case-kind:{c}", seed) * len(CASE_VARIANTS)).cast("int")
         v = F.col(c)
-        changed = (F.when(kind == 0, F.upper(v)).when(kind == 1, F.lower(v)).when(kind == 2, F.initcap(v))
+        changed = (F.when(kind == 0, F.upper(v)).when(kind == 1, F.lower(v)).when(kind == 2, title_case(v))
                    .when(kind == 3, F.concat(F.lit(" "), v)).otherwise(F.concat(v, F.lit(" "))))
         out[c] = F.when(hit & v.isNotNull(), changed).otherwise(v)
     return df.withColumns(out)

@@ -43,7 +43,7 @@ def auc_pr_from_curve(curve: DataFrame, by: Sequence[str], name: str = "auc_pr")
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     prev = F.coalesce(F.try_divide(F.col("tp") - F.col("pos"),
                                    F.col("tp") + F.col("fp") - F.col("pos") - F.col("neg")), F.lit(1.0))
-    step = F.col("pos") / F.col("p_total") * (prec + prev) / 2.0
+    step = F.try_divide("pos", "p_total") * (prec + prev) / 2.0
     return curve.groupBy(*by).agg(F.when(F.first("p_total") > 0, F.sum(step)).alias(name))
 
 

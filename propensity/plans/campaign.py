@@ -13,13 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propensity.functions.columns import nan_to_null
 from propensity.operators.ordering import asc, desc, exact_quantiles, global_positions
 from propensity.plans.master import _CLEAN_SQL, AS_OF, MASTER_COLUMNS, master_from_root
-from propensity.sources.files import materialize, read_csv, write_csv
-from propensity.sources.tables import SCHEMAS, read_table
+from propensity.sources.files import materialize, write_csv
+from propensity.sources.tables import read_table
 from propensity.session import table_dir
 
 TEAM = "team_lighthouse"
@@ -149,14 +148,14 @@ def distinct_states(ranked: DataFrame) -> DataFrame:
 
 
 def submission_export(ranked: DataFrame, path: str) -> DataFrame:
-    """Write (customer_id, adoption_probability) in rank order as headered CSV and read it back.
+    """Write (customer_id, adoption_probability) as headered CSV and return the same rows in rank order.
 
-    The sorted output is range-partitioned, so part files follow rank order.
+    The sorted output is range-partitioned, so part files follow rank order;
+    reading them back would not keep it.
     """
     out = ranked.orderBy("campaign_rank").select("customer_id", "adoption_probability")
     write_csv(out, path)
-    fields = [f for f in SCHEMAS["submission_rows"].fields if f.name in ("customer_id", "adoption_probability")]
-    return read_csv(ranked.sparkSession, path, T.StructType(fields))
+    return out
 
 
 # ---------------------------------------------------------------- jobs (spark, root)

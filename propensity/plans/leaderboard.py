@@ -382,19 +382,19 @@ def missing_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_ranking_job(spark: SparkSession, root: str) -> DataFrame:
-    return ranking_scores(prepare(load(spark, root)))
+    return ranking_scores(prepare(load(spark, root, ["product_recommendation"])))
 
 
 def score_fraud_job(spark: SparkSession, root: str) -> DataFrame:
-    return fraud_scores(prepare(load(spark, root)))
+    return fraud_scores(prepare(load(spark, root, ["fraud_detection"])))
 
 
 def score_cashflow_job(spark: SparkSession, root: str) -> DataFrame:
-    return amount_scores(prepare(load(spark, root)), "cashflow_shortfall")
+    return amount_scores(prepare(load(spark, root, ["cashflow_shortfall"])), "cashflow_shortfall")
 
 
 def score_loan_job(spark: SparkSession, root: str) -> DataFrame:
-    return amount_scores(prepare(load(spark, root)), "loan_default")
+    return amount_scores(prepare(load(spark, root, ["loan_default"])), "loan_default")
 
 
 def team_metrics_long_job(spark: SparkSession, root: str) -> DataFrame:
@@ -425,7 +425,8 @@ def leaderboard_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 _PAIRS_SQL = r"""
 WITH landed AS (
-  SELECT team, regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 2) AS challenge, file_path,
+  SELECT regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 1) AS team,
+    regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 2) AS challenge, file_path,
     CASE challenge WHEN 'product_recommendation' THEN customer_id WHEN 'fraud_detection' THEN transaction_id
       WHEN 'cashflow_shortfall' THEN business_id WHEN 'loan_default' THEN loan_id END AS id,
     CASE challenge WHEN 'product_recommendation' THEN adoption_probability
@@ -437,8 +438,7 @@ WITH landed AS (
     CASE WHEN isnan(flag_raw) THEN NULL ELSE flag_raw END AS flag,
     ingested_at
   FROM submission_rows
-  WHERE NOT starts_with(team, '.')
-    AND regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 1) = team
+  WHERE NOT starts_with(submission_rows.team, '.') AND NOT starts_with(file_path, 'submissions/.')
     AND regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 2)
       IN ('product_recommendation', 'fraud_detection', 'cashflow_shortfall', 'loan_default')),
 answer_keys AS (

@@ -48,22 +48,25 @@ MODEL_FEATURES = [
 class CleanTables:
     customers: DataFrame
     products: DataFrame
+    holdings: DataFrame  # like products, with the rows of unknown customers
     digital: DataFrame
 
 
 def clean_tables(spark: SparkSession, root: str) -> CleanTables:
     """Typed and cleaned customers, holdings and activity (lazy)."""
     customers_raw = read_typed(spark, root, "customers")
+    products = read_typed(spark, root, "products")
     return CleanTables(
         customers=cleaning.clean_customers(customers_raw),
-        products=cleaning.clean_products(read_typed(spark, root, "products"), customers_raw),
+        products=cleaning.clean_products(products, customers_raw),
+        holdings=cleaning.normalize_products(products),
         digital=cleaning.clean_digital(read_typed(spark, root, "digital_activity"), customers_raw),
     )
 
 
 def build_master(customers: DataFrame, products: DataFrame, digital: DataFrame, train_labels: DataFrame,
                  as_of: str = AS_OF, rates: DataFrame | None = None) -> DataFrame:
-    """The 42-column master from cleaned tables.
+    """The 42-column master from cleaned tables; holdings of unknown customers have no effect.
 
     Customers without clean holdings get null in every holdings and product-mix
     column; without activity, null in every activity column.  ``rates`` (state,
@@ -98,14 +101,14 @@ def master_from_root(spark: SparkSession, root: str, as_of: str = AS_OF, only: D
     t = clean_tables(spark, root)
     labels = read_table(spark, root, "train_labels")
     if only is None:
-        return build_master(t.customers, t.products, t.digital, labels, as_of)
+        return build_master(t.customers, t.holdings, t.digital, labels, as_of)
     ids = only.select("customer_id").distinct()
 
     def keep(df: DataFrame) -> DataFrame:
         return df.join(ids, "customer_id", "left_semi")
 
     rates = features.state_rates(t.customers, labels)
-    return build_master(keep(t.customers), keep(t.products), keep(t.digital), labels, as_of, rates)
+    return build_master(keep(t.customers), keep(t.holdings), keep(t.digital), labels, as_of, rates)
 
 
 def channel_labels(customers: DataFrame, digital: DataFrame) -> DataFrame:
@@ -161,7 +164,7 @@ def standardize(df: DataFrame, fit_on: DataFrame, cols: list[str]) -> DataFrame:
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     """Starter features of every customer standardised with training-customer statistics."""
     t = clean_tables(spark, root)
-    feats = materialize(model_features(t.customers, t.products, t.digital), "model_features")
+    feats = materialize(model_features(t.customers, t.holdings, t.digital), "model_features")
     train = feats.join(read_table(spark, root, "train_labels").select("customer_id"), "customer_id", "left_semi")
     return standardize(feats, train, MODEL_FEATURES)
 
@@ -196,7 +199,9 @@ def digital_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
-    return holdings.holdings_summary(clean_tables(spark, root).products, AS_OF)
+    """Holdings figures of known customers, combined per customer before the orphan check."""
+    t = clean_tables(spark, root)
+    return cleaning.drop_orphans(holdings.holdings_summary(t.holdings, AS_OF), read_typed(spark, root, "customers"))
 
 
 def holdings_stats_job(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +255,7 @@ def attach_cohort_job(spark: SparkSession, root: str) -> DataFrame:
 
 def model_features_job(spark: SparkSession, root: str) -> DataFrame:
     t = clean_tables(spark, root)
-    return model_features(t.customers, t.products, t.digital)
+    return model_features(t.customers, t.holdings, t.digital)
 
 
 def channel_label_encode_job(spark: SparkSession, root: str) -> DataFrame:

@@ -269,10 +269,10 @@ def sampled_shapley(model, rows: DataFrame, background: DataFrame, cols: Sequenc
     bg_rows = background.select(F.col(key).alias("_bg_key"), vec.alias("bg"))
     n_bg = bg_rows.count()
     bg = shuffle_positions(bg_rows, "_bg_key", "background", SEED).select(
-        (F.col("_pos") - 1).cast("int").alias("_b"), "bg")
+        (F.col("_pos") - 1).cast("long").alias("_b"), "bg")
     trials = test.select(key, "x", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("perm"))
     trial_key = F.concat_ws(":", F.col(key).cast("string"), F.col("perm").cast("string"))
-    trials = trials.withColumn("_b", F.floor(keyed_uniform(trial_key, "background", SEED) * n_bg).cast("int"))
+    trials = trials.withColumn("_b", F.floor(keyed_uniform(trial_key, "background", SEED) * n_bg).cast("long"))
     trials = trials.join(bg, "_b", "inner").withColumn("_tk", trial_key)
     draws = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
         keyed_uniform(F.concat_ws(":", F.col("_tk"), i.cast("string")), "order", SEED).alias("u"), i.alias("i")))

@@ -69,7 +69,7 @@ def column_profile(name: str, df: DataFrame, approximate: bool = False, rsd: flo
     return long.select(
         F.lit(name).alias("table_name"), "column_name", "dtype", "count", "nunique",
         (n - F.col("count")).alias("null"), F.col("count").alias("not_null"),
-        F.bround((n - F.col("count")) / n, 4).alias("null_pct"), F.bround(F.col("nunique") / n, 4).alias("nunique_pct"))
+        F.bround(F.try_divide(n - F.col("count"), n), 4).alias("null_pct"), F.bround(F.try_divide(F.col("nunique"), n), 4).alias("nunique_pct"))
 
 
 def quality_gates(profile: DataFrame, limit: float = 0.5) -> DataFrame:
@@ -104,7 +104,7 @@ def label_rates(sources: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Rows, positives and positive share of each label column."""
     return _union([df.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("rows"),
                           F.count_if(F.col(col) == 1).alias("positives"))
-                   .withColumn("rate", F.col("positives") / F.col("rows")) for name, df, col in sources])
+                   .withColumn("rate", F.try_divide("positives", "rows")) for name, df, col in sources])
 
 
 def _flag_known(child: DataFrame, customers: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def orphan_report(customers: DataFrame, children: dict[str, DataFrame]) -> DataF
             F.lit(name).alias("child_table"), F.count(F.lit(1)).alias("child_rows"),
             F.count_if(lost).alias("orphan_rows"),
             F.count_distinct(F.when(lost, F.col("customer_id"))).alias("distinct_orphan_ids"),
-        ).withColumn("orphan_share", F.col("orphan_rows") / F.col("child_rows")))
+        ).withColumn("orphan_share", F.try_divide("orphan_rows", "child_rows")))
     return _union(parts)
 
 
@@ -367,7 +367,7 @@ landed AS (
     CASE g.challenge WHEN 'product_recommendation' THEN adoption_probability WHEN 'fraud_detection' THEN fraud_probability
       WHEN 'cashflow_shortfall' THEN predicted_shortfall_amount ELSE predicted_days_to_default END AS p
   FROM (SELECT *, regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 2) AS challenge FROM submission_rows
-    WHERE regexp_extract(file_path, '^submissions/([^/]+)/([^/]+)\.csv$', 1) = team) r
+    ) r
   JOIN reg g ON g.file_path = r.file_path),
 keys AS (
   SELECT 'product_recommendation' AS challenge, customer_id AS id FROM adoption_answers

@@ -33,13 +33,16 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "pro
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set from ``spark.checkpoint.dir``.
 
-    A private temporary folder is used only when the cluster names none.
+    A private temporary folder is used only by a local session that names none;
+    on a cluster, executors could not share it, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="propensity-checkpoints-"))
     return sc.getCheckpointDir()
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensity.session import checkpoint_root, table_dir
 
+# Fields that mean "missing" in CSV files, as common data tools write them.
+NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+             "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as Parquet at ``path`` and return the path."""
@@ -35,14 +40,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str) -> str:
     """Headered CSV without an index column; blanks inside values are kept, nulls are empty fields.
 
-    ``single_file`` writes one part file in the current row order (for small
-    hand-off files such as a submission); otherwise each task writes its own part.
+    Each task writes its own part file.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
@@ -53,11 +56,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV bound by the given schema; empty fields and NA tokens are null."""
-    return (spark.read.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nanValue", "NaN")
-            .option("enforceSchema", False)
-            .schema(schema)
-            .csv(path))
+    """Headered CSV with columns bound by name; empty fields and NA tokens are null.
+
+    Columns that the files lack, and fields that don't fit their type, are null too.
+    """
+    raw = (spark.read.option("header", True)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
+    there = set(raw.columns)
+
+    def column(field: T.StructField) -> Column:
+        if field.name not in there:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        value = F.col(f"`{field.name}`")
+        return F.when(~value.isin(*NA_TOKENS), value).try_cast(field.dataType).alias(field.name)
+
+    return raw.select(*[column(f) for f in schema.fields])

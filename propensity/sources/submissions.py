@@ -93,22 +93,24 @@ def land(rows: DataFrame, include_hidden: bool = False, challenges: Sequence[str
     columns are read and a file-name filter reaches the Parquet scan.
     """
     names = list(challenges) if challenges is not None else [c.name for c in CHALLENGES]
-    path, team = F.col("file_path"), F.col("team")
+    path = F.col("file_path")
+    team = F.split_part(path, F.lit("/"), F.lit(2))  # a row belongs to the folder that holds its file
     suffix, challenge = None, None
     for n in names:
         ends = path.endswith(f"/{n}.csv")
         suffix = ends if suffix is None else suffix | ends
         challenge = F.when(ends, F.lit(n)) if challenge is None else challenge.when(ends, F.lit(n))
-    # The path must be exactly submissions/<team>/<challenge>.csv for a one-level, non-empty team folder.
+    # The path must be exactly submissions/<team>/<challenge>.csv for a one-level, non-empty team folder,
+    # whatever team the row itself names.
     # String tests (the suffix one reaches the Parquet scan) instead of a regular expression on every row.
     own_folder = (path == F.concat(F.lit("submissions/"), team, F.lit("/"), challenge, F.lit(".csv")))
-    cond = suffix & own_folder & ~team.contains("/") & (F.length(team) > 0)
+    cond = suffix & own_folder & (F.length(team) > 0)
     if not include_hidden:
-        cond = cond & visible(F.col("team"))
+        cond = cond & visible(F.col("team")) & visible(team)
     tagged = rows.where(cond).withColumn("challenge", challenge)
     ch = F.col("challenge")
     return tagged.select(
-        "team", "challenge", "file_path",
+        team.alias("team"), "challenge", "file_path",
         _by_challenge(ch, lambda c: F.col(c.id_col), names).cast("string").alias("id"),
         nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[0]), names).cast("double")).alias("prediction"),
         nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[1]) if len(c.predictions) > 1 else None, names)

@@ -37,7 +37,7 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql, key):
     assert_same_rows(df, odd, getattr(lb, sql), key)
 
 
-def test_landing_keeps_only_own_folder_challenge_files(spark):
+def test_landing_keeps_every_row_of_challenge_files(spark):
     import re
 
     from propensity.sources.submissions import land
@@ -56,6 +56,21 @@ def test_landing_keeps_only_own_folder_challenge_files(spark):
     want = []
     for team, path in paths:
         m = re.fullmatch(r"submissions/([^/]+)/([^/]+)\.csv", path)
-        if m and m.group(1) == team and m.group(2) in names and not team.startswith("."):
-            want.append((team, path, m.group(2)))
+        if m and m.group(2) in names and not team.startswith(".") and not m.group(1).startswith("."):
+            want.append((m.group(1), path, m.group(2)))  # the folder counts, not the team that the row names
     assert got == sorted(want)
+
+
+def test_landing_counts_every_row_of_challenge_files(spark, odd):
+    rows = spark.read.parquet(f"{odd}/submission_rows.parquet")
+    names = "product_recommendation|fraud_detection|cashflow_shortfall|loan_default"
+    expected = rows.where(rows.file_path.rlike(f"^submissions/[^./][^/]*/({names})[.]csv$")).count()
+    assert lb.submission_landing_job(spark, odd).count() == expected
+
+
+def test_precision_recall_area_without_positives_is_null(spark):
+    from propensity.operators.metrics import auc_pr_from_curve, score_curve
+
+    rows = [("a", "1", 0.5, 0), ("a", "2", 0.1, 0), ("b", "1", 0.5, 1), ("b", "2", 0.1, 0)]
+    curve = score_curve(spark.createDataFrame(rows, "team string, id string, score double, label int"), ["team"])
+    assert {r["team"]: r["auc_pr"] for r in auc_pr_from_curve(curve, ["team"]).collect()} == {"a": None, "b": 1.0}

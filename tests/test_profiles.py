@@ -45,3 +45,12 @@ def test_submission_profile_counts(spark, odd):
 
 def test_submission_profile_matches_reference_sql(spark, odd):
     assert_same_rows(profiles.submission_profile_job(spark, odd), odd, profiles.SUBMISSION_PROFILE_SQL, ["file_path"])
+
+
+def test_reports_on_empty_tables(spark):
+    from propensity.plans import profiles
+
+    empty = spark.createDataFrame([], "customer_id string, adopted_new_product int")
+    assert {r["null_pct"] for r in profiles.column_profile("t", empty).collect()} == {None}
+    assert profiles.label_rates([("t", empty, "adopted_new_product")]).first()["rate"] is None
+    assert profiles.orphan_report(empty, {"t": empty}).first()["orphan_share"] is None

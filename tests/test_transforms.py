@@ -64,3 +64,41 @@ def test_unique_ids_stay_distinct_past_long_range(spark):
     got = [r["i"] for r in df.select(defects.id_index(F.col("n"), 17).alias("i")).collect()]
     assert got == [(n * defects.ID_MULTIPLIER + 17) % defects.ID_SPACE for n in numbers]
     assert len(set(got)) == len(numbers)
+
+
+def test_csv_columns_bind_by_name_and_na_tokens_are_null(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from propensity.sources.files import read_csv
+
+    (tmp_path / "t.csv").write_text("score,extra,id\n0.5,x,a\nNA,y,null\nbad,z, b \n")
+    schema = T.StructType().add("id", "string").add("score", "double").add("absent", T.IntegerType())
+    rows = {tuple(r) for r in read_csv(spark, str(tmp_path / "t.csv"), schema).collect()}
+    assert rows == {("a", 0.5, None), (None, None, None), (" b ", None, None)}
+
+
+def test_title_case_reaches_every_word(spark):
+    from propensity.operators.defects import title_case
+
+    row = spark.createDataFrame([("credit_card x",)], "v string").select(title_case("v").alias("v")).first()
+    assert row["v"] == "Credit_Card X"
+
+
+def test_holdings_are_combined_before_the_orphan_check(spark, sf0001):
+    """A customer with very many holdings must not be shuffled row by row."""
+    import re
+
+    from propensity.plans import master
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (master.holdings_stats_job, master.clean_digital_job):
+            plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+            table = "balance" if job is master.holdings_stats_job else "preferred_channel"
+            branch = plan.split("\n")
+            scan = next(i for i, line in enumerate(branch) if "Scan parquet" in line and table in line)
+            above = [line for line in branch[:scan] if re.search("Exchange|Aggregate", line)]
+            assert "Aggregate" in above[-1] and "partial_" in above[-1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
