@@ -1,4 +1,4 @@
-"""De-identified copies of the customer and holdings extracts, safe to hand to contest teams.
+"""Pseudonymised copies of the customer and holdings extracts, safe to hand to contest teams.
 
 The copies keep every row, every defect (repeats, nulls, case noise, orphan
 keys) and every join path, so teams practise on data shaped like the real
@@ -81,12 +81,12 @@ def _map(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFram
 
 
 def shareable_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    """De-identified customer extract, written as a table."""
+    """Pseudonymised customer extract, written as a table."""
     customers, _, mapping = _map(spark, root)
     return materialize(shareable_customers(customers, mapping), "shareable_customers")
 
 
 def shareable_products_job(spark: SparkSession, root: str) -> DataFrame:
-    """De-identified holdings extract, written as a table; its customer ids match the shareable customers."""
+    """Pseudonymised holdings extract, written as a table; its customer ids match the shareable customers."""
     _, products, mapping = _map(spark, root)
     return materialize(shareable_products(products, mapping), "shareable_products")
