@@ -1,21 +1,20 @@
 """Exact global ranks and running totals without a single-partition window.
 
 ``Window.orderBy`` without ``partitionBy`` moves every row into one task.
-Instead, rows are cut into ordered buckets by a bounded set of cut points
-taken from a sample; each bucket is numbered by a window partitioned on the
-bucket, and each bucket's offset comes from a small table of bucket totals
-(at most ``groups x buckets`` rows).  The result never depends on the cut
-points, only the balance of the work does.
-
-Cut points are chosen on the full sort key (for example score, then id), so
-a heavily tied score is split by id range.  Rows whose whole sort key is
-identical are first collapsed into one weighted row and expanded again in
-fixed-size chunks, so one hot key never lands in a single task.
+Instead, rows are range-partitioned on the sort key once and written with the
+number of their partition, their bucket.  Each bucket is numbered by a window
+partitioned on the bucket, and its offset comes from a small table of bucket
+totals (at most ``groups x buckets`` rows).  The result never depends on where
+the ranges begin, only the balance of the work does.
+
+Ranges are cut on the full sort key (for example score, then id), so a heavily
+tied score is split by id range.  Rows whose whole sort key is identical are
+first collapsed into one weighted row and expanded again in fixed-size chunks,
+so one hot key never lands in a single task.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,9 +24,7 @@ from pyspark.sql import functions as F
 
 from propensity.session import checkpoint_root
 
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 20
+ROWS_PER_BUCKET = 1_000_000
 EXPAND_CHUNK = 4096
 
 
@@ -51,108 +48,22 @@ def asc(name: str) -> SortKey:
     return SortKey(name, False)
 
 
-def _cmp_values(a, b, descending: bool) -> int:
-    """Python comparison matching Spark's order for one key (binary strings, nulls placed)."""
-    if a is None and b is None:
-        return 0
-    if a is None:
-        return 1 if descending else -1
-    if b is None:
-        return -1 if descending else 1
-    if a == b:
-        return 0
-    less = a < b
-    if descending:
-        return 1 if less else -1
-    return -1 if less else 1
-
-
-def _cmp_rows(keys: Sequence[SortKey], x: tuple, y: tuple) -> int:
-    for i, k in enumerate(keys):
-        r = _cmp_values(x[i], y[i], k.descending)
-        if r:
-            return r
-    return 0
-
-
-def _before(key: SortKey, value) -> tuple[Column, Column]:
-    """(row sorts strictly before value on this key, row equals value on this key)."""
-    c = F.col(key.name)
-    if value is None:
-        if key.descending:
-            return c.isNotNull(), c.isNull()
-        return F.lit(False), c.isNull()
-    lit = F.lit(value)
-    if key.descending:
-        return F.coalesce(c > lit, F.lit(False)), F.coalesce(c == lit, F.lit(False))
-    return c.isNull() | F.coalesce(c < lit, F.lit(False)), F.coalesce(c == lit, F.lit(False))
-
-
-def _row_before(keys: Sequence[SortKey], cut: tuple) -> Column:
-    """Lexicographic 'row sorts before cut' over all keys."""
-    expr = None
-    for i in reversed(range(len(keys))):
-        before, equal = _before(keys[i], cut[i])
-        expr = before if expr is None else before | (equal & expr)
-    return expr
-
-
-def bucket_column(keys: Sequence[SortKey], cuts: Sequence[tuple]) -> Column:
-    """Bucket index 0..len(cuts) of a row: the number of cut points at or before it.
-
-    A balanced binary search over the cut points, so each row evaluates about
-    log2(len(cuts)) comparisons.
-    """
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_row_before(keys, cuts[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
-
-    return tree(0, len(cuts)).cast("int")
+def buckets_for(n_rows: int) -> int:
+    """Number of ordered buckets for a table of ``n_rows`` rows."""
+    return max(1, math.ceil(n_rows / ROWS_PER_BUCKET))
 
 
-def choose_cuts(df: DataFrame, keys: Sequence[SortKey], n_rows: int, buckets: int | None = None,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 17) -> list[tuple]:
-    """Sorted, distinct cut points splitting ``df`` into about ``buckets`` ordered buckets.
+def assign_buckets(df: DataFrame, keys: Sequence[SortKey], buckets: int) -> DataFrame:
+    """Add ``_bucket``: every row of a bucket sorts before every row of the next one.
 
-    Only a bounded sample (about ``SAMPLE_PER_BUCKET`` rows per bucket) reaches
-    the driver.
+    The buckets are saved to the checkpoint folder, as a second range sort
+    could cut elsewhere.
     """
-    if buckets is None:
-        buckets = buckets_for(n_rows, rows_per_bucket)
-    if buckets <= 1 or n_rows <= 1:
-        return []
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n_rows)
-    names = [k.name for k in keys]
-    sample = [tuple(r) for r in df.select(*names).sample(False, fraction, seed).collect()]
-    if len(sample) < 2:
-        sample = [tuple(r) for r in df.select(*names).limit(SAMPLE_PER_BUCKET * buckets).collect()]
-    sample.sort(key=functools.cmp_to_key(lambda a, b: _cmp_rows(keys, a, b)))
-    cuts: list[tuple] = []
-    for i in range(1, buckets):
-        cut = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not cuts or _cmp_rows(keys, cuts[-1], cut) < 0:
-            cuts.append(cut)
-    if cuts and _cmp_rows(keys, sample[0], cuts[0]) == 0:
-        cuts = cuts[1:]
-    return cuts
-
-
-def buckets_for(n_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Number of ordered buckets for a table of ``n_rows`` rows."""
-    return min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
-
-
-def assign_buckets(df: DataFrame, keys: Sequence[SortKey], buckets: int | None = None,
-                   n_rows: int | None = None) -> DataFrame:
-    """Add ``_bucket``: ordered bucket of each row from cut points of a bounded sample."""
-    if buckets is not None and buckets <= 1:
+    if buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
-    if n_rows is None:
-        n_rows = df.count()
-    cuts = choose_cuts(df, keys, n_rows, buckets)
-    return df.withColumn("_bucket", bucket_column(keys, cuts) if cuts else F.lit(0))
+    ranged = df.repartitionByRange(buckets, *[k.column() for k in keys])
+    checkpoint_root(df.sparkSession)
+    return ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def running_sums(df: DataFrame, keys: Sequence[SortKey], values: Sequence[str], by: Sequence[str] = (),
@@ -167,14 +78,10 @@ def running_sums(df: DataFrame, keys: Sequence[SortKey], values: Sequence[str],
     by = list(by)
     base_cols = [c for c in df.columns if c != "_bucket"]
     keep_bucket = ["_bucket"] if "_bucket" in df.columns else []
-    if "_bucket" in df.columns:
-        b, single = df, buckets is not None and buckets <= 1
-    else:
-        cuts = []
-        if buckets is None or buckets > 1:
-            cuts = choose_cuts(df, keys, df.count() if n_rows is None else n_rows, buckets)
-        b, single = df.withColumn("_bucket", bucket_column(keys, cuts) if cuts else F.lit(0)), not cuts
-    if single:
+    if buckets is None:
+        buckets = buckets_for(df.count() if n_rows is None else n_rows)
+    b = df if keep_bucket else assign_buckets(df, keys, buckets)
+    if buckets <= 1:
         # one bucket holds at most a bucket's worth of rows: a plain window per group suffices
         group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
         upto = group.orderBy(*[k.column() for k in keys]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
