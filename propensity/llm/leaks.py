@@ -139,8 +139,8 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
 def _windowed(hits: np.ndarray, length: int) -> np.ndarray:
     """Number of hits in the ``length`` positions from every position on."""
     total = np.concatenate((np.zeros(1, np.int32), np.cumsum(hits, dtype=np.int32)))
-    ends = np.minimum(np.arange(len(hits)) + length, len(hits))
-    return total[ends] - total[:-1]
+    ends = total[length:]
+    return np.concatenate((ends, np.full(len(hits) - len(ends), total[-1]))) - total[:-1]
 
 
 def _found(data: np.ndarray, offsets: np.ndarray, bench: Benchmark) -> list[tuple[int, int, int]]:
@@ -157,11 +157,14 @@ def _found(data: np.ndarray, offsets: np.ndarray, bench: Benchmark) -> list[tupl
     begins = np.cumsum([0, *map(len, picked)])
     some = np.concatenate(picked)
     cells = _grams(some)
+    held = np.flatnonzero(bench.grams[cells])  # only these can be grams of a class
     matches = []
     for c in bench.classes:
         table = np.zeros(TABLE, bool)
         table[c.grams] = True
-        starts = np.flatnonzero(_windowed(table[cells], c.window) >= c.least_grams)
+        own = np.zeros(len(cells), bool)
+        own[held] = table[cells[held]]
+        starts = np.flatnonzero(_windowed(own, c.window) >= c.least_grams)
         starts = starts[starts % STRIDE == 0]
         for i in range(0, len(starts), 4096):
             part = starts[i : i + 4096]
