@@ -156,7 +156,7 @@ def _found(data: np.ndarray, offsets: np.ndarray, bench: Benchmark) -> list[tupl
     picked = [data[offsets[t] : offsets[t + 1]] for t in texts]  # only these texts go on
     begins = np.cumsum([0, *map(len, picked)])
     some = np.concatenate(picked)
-    cells = _grams(some)
+    cells = np.concatenate([cells[offsets[t] : offsets[t + 1]] for t in texts])
     held = np.flatnonzero(bench.grams[cells])  # only these can be grams of a class
     matches = []
     for c in bench.classes:
