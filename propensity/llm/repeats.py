@@ -1,12 +1,15 @@
 """Remove passages that an earlier document already holds, byte for byte.
 
 Every window of ``length`` bytes belongs to the smallest hash of the short
-grams inside it, its mark.  Equal windows have equal marks, so a range sort of
-the marks finds the documents that can share a window at all.  Neighbouring
-windows with one mark form a stretch; stretches that are copied whole are
-settled by one comparison.  The windows of the others are sorted as suffixes:
-each task writes front-coded sorted runs, and the runs meet in a loser tree
-that knows how long a prefix each pair shares and never compares it again.
+grams inside it, its mark.  Equal windows have equal marks, so comparing marks
+finds the texts that can share a window at all.  Neighbouring windows with one
+mark form a stretch; stretches that are copied whole are settled by one
+comparison.  The windows of the others are sorted as suffixes: each task writes
+front-coded sorted runs, and the runs meet in a loser tree that knows how long
+a prefix each pair shares and never compares it again.
+
+Texts are written once, in blocks of a few megabytes that are bucketed by block.
+Later steps bring packed arrays to the blocks, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -14,18 +17,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.shingles import _BACK, _BYTE, _STEP, _powers, chunks, mixed, utf8
-from propensity.llm.tables import stored
+from propensity.llm.tables import stored, stored_buckets
 
 #: Long enough that unrelated texts rarely share one.
 GRAM = 32
 #: Windows that one task merges at a time, about.
 MERGED = 400_000
+#: Bytes hashed at a time, so that the arrays stay in the processor's cache.
+PIECE = 1 << 17
+#: Bytes of text whose marks one group compares, and bytes of text in a bucket, about.
+COMPARED, BUCKET = 16_000_000, 128_000_000
 
 
 def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -71,108 +77,212 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return marks[first], np.searchsorted(offsets, first, side="right") - 1, first, count
 
 
-def _marks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _coded_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Evenly spread mark, text, first window, number of windows and hash of the bytes of every stretch."""
+    found, a = [], 0
+    while a < len(offsets) - 1:
+        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + PIECE, side="right")) - 1)
+        piece = data[offsets[a] : offsets[b]]
+        marks, text, first, n = stretches(piece, offsets[a : b + 1] - offsets[a], length)
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[piece] * _powers(_STEP, len(piece)))))
+        code = mixed((total[first + n + length - 1] - total[first]) * _powers(_BACK, len(piece))[first])
+        found.append((mixed(marks), text + a, first + offsets[a], n, code))
+        a = b
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts put together in blocks, which are named by their first id."""
     for whole in batches:
         for batch in chunks(whole, 1):
-            marks, text, _, _ = stretches(*utf8(batch.column(1)), length)
-            ids = batch.column(0).to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(ids)], names=["mark", "id"])
+            data, offsets = utf8(batch.column(1))
+            ids = batch.column(0).to_numpy()
+            row = [ids[0]], [ids.tobytes()], [offsets.tobytes()], [data.tobytes()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[0], pa.int64()), *[pa.array(c, pa.binary()) for c in row[1:]]], names=["block", "ids", "offsets", "data"]
+            )
+
 
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Block, ids, offsets, bytes and any further value of every row."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, offsets, data = (np.frombuffer(batch.column(k)[i].as_buffer(), t) for k, t in ((1, np.int64), (2, np.int64), (3, np.uint8)))
+            yield batch.column(0)[i].as_py(), ids, offsets, data, *[c[i].as_py() for c in batch.columns[4:]]
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose neighbour has the same mark in another text, from sorted (mark, id) rows.
 
-    The ends of a partition always count, as their neighbour lies elsewhere.
-    """
-    marks, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first = True  # whether the first row is still to come
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new value begins in sorted rows."""
+    fresh = np.ones(len(keys[0]), bool)
+    fresh[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return fresh
 
-    def result(keep: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(marks[: len(keep)][keep]), pa.array(ids[: len(keep)][keep])], names=["mark", "id"])
 
-    for batch in batches:
-        if not batch.num_rows:
+def _distinct(marks: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct marks, whether several texts of the block have them, and the place of every mark among them."""
+    order = np.argsort(marks, kind="stable")
+    fresh = _starts(marks[order])
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(marks)) - 1
+    place = np.empty(len(marks), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return marks[order][first], text[order][first] != text[order][last], place
+
+
+def _parts(marks: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading ``bits`` that occur in sorted marks, and the bounds of their rows."""
+    part, first = np.unique(marks >> np.uint64(64 - bits), return_index=True)
+    return part.astype(np.int64), np.append(first, len(marks))
+
+
+def _short(marks: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits after the leading ones; a chance match only costs a needless comparison later."""
+    return (marks >> np.uint64(32 - bits)).astype(np.uint32)
+
+
+def _marks(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Distinct marks of every block, packed by their leading bits."""
+    for block, _, offsets, data in _opened(batches):
+        marks, text, *_ = _coded_stretches(data, offsets, length)
+        marks, _, _ = _distinct(marks, text)
+        part, bounds = _parts(marks, bits)
+        packed = [x.tobytes() for x in np.split(_short(marks, bits), bounds[1:-1])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part), pa.array(np.full(len(part), block)), pa.array(packed, pa.binary())], names=["part", "block", "marks"]
+        )
+
+
+def _column(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The packed arrays of a column one after the other, and the bounds between them."""
+    rows = table[name].to_pylist()
+    return np.frombuffer(b"".join(rows), kind), np.cumsum([len(r) for r in rows])[:-1] // np.dtype(kind).itemsize
+
+
+def _answer(table: pa.Table, values: list[bytes]) -> pa.Table:
+    return pa.table([table["part"], table["block"], pa.array(values, pa.binary())], names=["part", "block", "answer"])
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """Per block, one bit for each of its marks: whether another block has it."""
+    marks, bounds = _column(table, "marks", np.uint32)
+    order = np.argsort(marks, kind="stable")
+    meets = ~_starts(marks[order])
+    found = np.zeros(len(marks), bool)
+    found[order] = meets | np.append(meets[1:], False)
+    return _answer(table, [np.packbits(x).tobytes() for x in np.split(found, bounds)])
+
+
+def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of every block whose mark another text has too, sorted by mark and bytes.
+
+    Equal ones form an entry, which stands for its smallest id; ``again`` tells
+    the stretches of other ids.  ``parts`` holds the entries to compare.
+    """
+    for block, ids, offsets, data, answers in _opened(batches):
+        marks, text, first, n, code = _coded_stretches(data, offsets, length)
+        distinct, several, place = _distinct(marks, text)
+        _, bounds = _parts(distinct, bits)
+        answers = [a["answer"] for a in sorted(answers, key=lambda a: a["part"])]
+        bit = [np.unpackbits(np.frombuffer(a, np.uint8), count=c) for a, c in zip(answers, np.diff(bounds), strict=True)]
+        held = np.flatnonzero((several | np.concatenate(bit).astype(bool))[place])
+        if not len(held):
             continue
-        held = len(marks)
-        marks = np.concatenate((marks[-2:], batch.column(0).to_numpy()))
-        ids = np.concatenate((ids[-2:], batch.column(1).to_numpy()))
-        meets = (marks[1:] == marks[:-1]) & (ids[1:] != ids[:-1])
-        keep = np.concatenate(([first], meets))[:-1] | meets  # the last row waits for the next batch
-        if held > 1:
-            keep[0] = False  # judged before
-        first = first and not len(keep)
-        yield result(keep)
-    if len(marks):
-        marks, ids = marks[-1:], ids[-1:]
-        yield result(np.ones(1, bool))
-
-
-def _stretch_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(id, mark, bytes hash, first window, windows) of the stretches whose mark other texts have too."""
-    for whole in batches:
-        for batch in chunks(whole, 1):
-            data, offsets = utf8(batch.column(1))
-            marks, text, first, count = stretches(data, offsets, length)
-            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_STEP, len(data)))))
-            held = np.zeros(len(marks), bool)
-            bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            for i, known in enumerate(batch.column(2)):
-                a, b = bounds[i], bounds[i + 1]
-                held[a:b] = np.isin(marks[a:b].view(np.int64), known.values.to_numpy())
-            marks, text, first, count = marks[held], text[held], first[held], count[held]
-            code = mixed((total[first + count + length - 1] - total[first]) * _powers(_BACK, len(data))[first])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(batch.column(0).to_numpy()[text]),
-                    pa.array(marks.view(np.int64)),
-                    pa.array(code.view(np.int64)),
-                    pa.array(first - offsets[text]),
-                    pa.array(count),
-                ],
-                names=["id", "mark", "code", "at", "n"],
-            )
+        held = held[np.lexsort((ids[text[held]], code[held], marks[held]))]
+        marks, owner, code = marks[held], ids[text[held]], code[held]
+        fresh = _starts(marks, code)
+        entry = np.flatnonzero(fresh)
+        again = owner > owner[entry][np.cumsum(fresh) - 1]
+        part, bounds = _parts(marks[entry], bits)
+        short = _short(marks[entry], bits)
+        packed = [[x.tobytes() for x in np.split(c, bounds[1:-1])] for c in (short, code[entry], owner[entry])]
+        sent = [dict(zip(("part", "marks", "codes", "ids"), row)) for row in zip(part.tolist(), *packed)]
+        own = [first[held].astype(np.uint32), n[held].astype(np.uint32), np.diff(np.append(entry, len(held))).astype(np.uint32), again, short]
+        kind = pa.struct([("part", pa.int64()), ("marks", pa.binary()), ("codes", pa.binary()), ("ids", pa.binary())])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in own], pa.array([sent], pa.list_(kind))],
+            names=["block", "first", "n", "sizes", "again", "short", "parts"],
+        )
+
+
+def _verdicts(table: pa.Table) -> pa.Table:
+    """Per entry: 1 if a smaller id has the same stretch, 2 if only other stretches have its mark, else 0."""
+    marks, bounds = _column(table, "marks", np.uint32)
+    code, _ = _column(table, "codes", np.uint64)
+    ids, _ = _column(table, "ids", np.int64)
+    order = np.lexsort((ids, code, marks))
+    fresh = _starts(marks[order], code[order])
+    copied = ids[order] > ids[order][fresh][np.cumsum(fresh) - 1]
+    mark = np.cumsum(_starts(marks[order])) - 1
+    verdict = np.empty(len(marks), np.uint8)
+    verdict[order] = np.where(copied, 1, np.where(np.bincount(mark[fresh])[mark] > 1, 2, 0))
+    return _answer(table, [x.tobytes() for x in np.split(verdict, bounds)])
 
 
-def front_coded(rows: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """Per sorted row, the length of the prefix shared with the row before; and the bytes that follow it."""
+def _united(start: np.ndarray, end: np.ndarray) -> bytes:
+    """Packed (start, end) of the spans that the given ones cover together."""
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    fresh = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[: len(start)])
+    return np.stack((start[fresh], reach[np.append(fresh[1:], len(start))[: len(fresh)] - 1]), 1).astype(np.int64).tobytes()
+
+
+def _settled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Per block the spans that copied stretches cover, and (first window, windows, mark) of the open stretches."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            first, n, sizes, short = (np.frombuffer(row[k], np.uint32).astype(np.int64) for k in ("first", "n", "sizes", "short"))
+            answers = b"".join(a["answer"] for a in sorted(row["answers"], key=lambda a: a["part"]))
+            verdict = np.repeat(np.frombuffer(answers, np.uint8), sizes)
+            again = np.frombuffer(row["again"], bool)
+            gone, left = again | (verdict == 1), ~again & (verdict == 2)
+            covers = _united(first[gone], (first + n + length - 1)[gone])
+            parts = np.stack((first[left], n[left], np.repeat(short, sizes)[left]), 1).tobytes()
+            arrays = [pa.array([row["block"]], pa.int64()), pa.array([covers], pa.binary()), pa.array([parts], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array([int(n[left].sum())], pa.int64())], names=["block", "covers", "open", "windows"])
+
+
+def front_coded(rows: np.ndarray) -> np.ndarray:
+    """Per sorted row, the length of the prefix shared with the row before."""
     differs = np.ones((len(rows), rows.shape[1] + 1), bool)
     differs[1:, :-1] = rows[1:] != rows[:-1]
     shared = differs.argmax(1)
     shared[:1] = 0
-    return shared.astype(np.uint8), rows[np.arange(rows.shape[1]) >= shared[:, None]].tobytes()
+    return shared.astype(np.uint8)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int, tasks: int) -> Iterator[pa.RecordBatch]:
-    """Sorted front-coded runs of the open windows, one per task and slice of texts."""
-    for whole in batches:
-        for batch in chunks(whole, 1, 2_000_000):
-            data, offsets = utf8(batch.column(1))
-            parts = [(i, s["at"], s["n"], s["mark"]) for i, x in enumerate(batch.column(2).to_pylist()) for s in x]
-            text, at, n, mark = (np.array(c, np.int64) for c in zip(*parts, strict=True))
-            begin = np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            text, task = np.repeat(text, n), np.repeat(mark % tasks, n)
-            ids = batch.column(0).to_numpy()[text]
-            out: list[tuple] = []
-            for t in np.unique(task):
-                own = np.flatnonzero(task == t)
-                rows = np.lib.stride_tricks.sliding_window_view(data, length)[offsets[text[own]] + begin[own]]
-                keyed = np.concatenate((rows, ids[own].astype(">u8").view(np.uint8).reshape(-1, 8), np.ones((len(own), 1), np.uint8)), 1)
+    """Sorted front-coded runs of the open windows.
+
+    Windows overlap, so a run holds the bytes of its stretches once.  Each of
+    its rows is the length of the prefix it shares and the place of the rest.
+    """
+    for block, ids, offsets, data, parts in _opened(batches):
+        at, n, mark = np.frombuffer(parts, np.int64).reshape(-1, 3).T
+        for t in np.unique(mark % tasks):
+            mine = np.flatnonzero(mark % tasks == t)
+            first, count = at[mine], n[mine]
+            size = count + length - 1
+            begin = np.cumsum(size) - size  # of every stretch in the run's bytes
+            held = data[np.repeat(first - begin, size) + np.arange(size.sum())]
+            owner = ids[np.searchsorted(offsets, first, side="right") - 1]
+            stretch = np.repeat(np.arange(len(mine)), count)
+            place = np.arange(len(stretch)) + stretch * (length - 1)
+            for own in np.array_split(np.arange(len(place)), len(place) // MERGED + 1):
+                rows = np.lib.stride_tricks.sliding_window_view(held, length)[place[own]]
+                who = owner[stretch[own]]
+                keyed = np.concatenate((rows, who.astype(">u8").view(np.uint8).reshape(-1, 8), np.ones((len(own), 1), np.uint8)), 1)
                 order = np.argsort(np.ascontiguousarray(keyed).view(f"S{length + 9}")[:, 0], kind="stable")
-                shared, tails = front_coded(rows[order])
-                out.append((int(t), shared.tobytes(), tails, ids[own][order].tobytes(), begin[own][order].tobytes()))
-            names = ["task", "shared", "tails", "ids", "places"]
-            kinds = [pa.int64(), *[pa.binary()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+                packed = front_coded(rows[order]), place[own][order].astype(np.uint32), held, begin, first, owner
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([t]), pa.array([block]), *[pa.array([c.tobytes()], pa.binary()) for c in packed]],
+                    names=["task", "block", "shared", "places", "bytes", "begins", "firsts", "owners"],
+                )
 
 
-def _decoded(shared: bytes, tails: bytes, ids: np.ndarray, places: np.ndarray, length: int):
-    """(shared prefix, window, id, place) of a run, one row at a time."""
-    row, read = b"", 0
+def _decoded(shared: bytes, data: bytes, ids: np.ndarray, places: np.ndarray, length: int, run: int = 0):
+    """(shared prefix, window, id, (run, place)) of a run, one row at a time."""
     for same, i, place in zip(shared, ids.tolist(), places.tolist(), strict=True):
-        end = read + length - same
-        row = row[:same] + tails[read:end]
-        read = end
-        yield same, row, i, place
+        yield same, data[place : place + length], i, (run, place)
 
 
 def merge_runs(runs: list, length: int) -> Iterator[tuple[int, int, int]]:
@@ -223,37 +333,46 @@ def merge_runs(runs: list, length: int) -> Iterator[tuple[int, int, int]]:
             node //= 2
 
 
-def _repeated(frame: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Windows (id, at) that a text with a smaller id holds too."""
-    runs = [
-        _decoded(r.shared, r.tails, np.frombuffer(r.ids, np.int64), np.frombuffer(r.places, np.int64), length)
-        for r in frame.itertuples()
-    ]
-    found, least = [], None
-    for shared, i, place in merge_runs(runs, length):
+def _repeated(table: pa.Table, length: int) -> pa.Table:
+    """Per run, the spans of its block whose windows a text with a smaller id holds too."""
+    rows = table.to_pylist()
+    runs, stretch = [], []
+    for k, r in enumerate(rows):
+        places, begins, firsts, owners = (np.frombuffer(r[c], t) for c, t in zip(("places", "begins", "firsts", "owners"), (np.uint32, *[np.int64] * 3)))
+        stretch.append((begins, firsts))
+        ids = owners[np.searchsorted(begins, places, side="right") - 1]
+        runs.append(_decoded(r["shared"], r["bytes"], ids, places, length, k))
+    found: list[list[int]] = [[] for _ in rows]
+    least = None
+    for shared, i, (run, place) in merge_runs(runs, length):
         if shared < length or least is None:
             least = i
         elif i > least:
-            found.append((i, place))
-    return pd.DataFrame(found, columns=["id", "at"], dtype="int64")
-
-
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Remaining bytes and removed spans of every text."""
+            found[run].append(place)
+    covers = []
+    for (begins, firsts), places in zip(stretch, found):
+        place = np.array(places, np.int64)
+        own = np.searchsorted(begins, place, side="right") - 1
+        start = firsts[own] + place - begins[own]
+        covers.append(_united(start, start + length))
+    return pa.table([table["block"], pa.array(covers, pa.binary())], names=["block", "covers"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remaining bytes and removed spans of every text that loses some."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    for batch in batches:
-        data, offsets = utf8(batch.column(1))
+    for _, ids, offsets, data, covers in _opened(batches):
+        start, end = np.frombuffer(b"".join(covers), np.int64).reshape(-1, 2).T
+        change = np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+        gone = np.cumsum(change)[:-1] > 0
+        lost = np.flatnonzero(np.add.reduceat(gone, offsets[:-1], dtype=np.int64))
         kept, spans = [], []
-        for i, covers in enumerate(batch.column(2)):
-            text = data[offsets[i] : offsets[i + 1]]
-            at, n = (covers.values.field(k).to_numpy() for k in (0, 1))
-            change = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + n + length - 1, minlength=len(text) + 1)
-            gone = np.cumsum(change)[:-1] > 0
-            edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
-            kept.append(text[~gone].tobytes())
-            spans.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
+        for a, b in zip(offsets[lost], offsets[lost + 1]):
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], gone[a:b], [False])).astype(np.int8)))
+            kept.append(data[a:b][~gone[a:b]].tobytes())
+            spans.append([{"start": x, "end": y} for x, y in edges.reshape(-1, 2).tolist()])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, span)], names=["id", "kept", "removed"]
+            [pa.array(ids[lost]), pa.array(kept, pa.binary()), pa.array(spans, span)], names=["id", "kept", "removed"]
         )
 
 
@@ -266,30 +385,36 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     in order, and ``removed`` the maximal spans that went.  ``key`` must be a
     unique whole number from 0 on; null texts count as empty.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    marks = rows.mapInArrow(lambda b: _marks(b, length), "mark long, id long")
-    # a range over both columns also splits a mark that very many documents have
-    ranged = marks.repartitionByRange("mark", "id").sortWithinPartitions("mark", "id")
-    shared = ranged.mapInArrow(_shared, "mark long, id long")
-    known = stored(shared.groupBy("id").agg(F.collect_set("mark").alias("marks")), "shared-marks")
-    texts = stored(rows.join(known, "id"), "texts-with-shared-marks")
-    parts = texts.mapInArrow(lambda b: _stretch_rows(b, length), "id long, mark long, code long, at long, n long")
-    parts = stored(parts, "stretches")
-    first = stored(parts.groupBy("mark", "code", "n").agg(F.min("id").alias("first")), "distinct-stretches")
-    owned = parts.join(first, ["mark", "code", "n"])
-    copied = owned.where("id > first").select("id", "at", "n")
-    several = first.groupBy("mark").count().where("count > 1").select("mark")
-    open_parts = stored(owned.where("id = first").join(several, "mark").select("id", "at", "n", "mark"), "open-stretches")
-    windows = open_parts.agg(F.sum("n")).first()[0] or 0
-    tasks = windows // MERGED + 1
-    asked = open_parts.groupBy("id").agg(F.collect_list(F.struct("at", "n", "mark")).alias("parts"))
-    runs = texts.select("id", "text").join(asked, "id").mapInArrow(
-        lambda b: _runs(b, length, tasks), "task long, shared binary, tails binary, ids binary, places binary"
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    bits = max(6, (size // COMPARED).bit_length())
+    blocks = rows.mapInArrow(_blocks, "block long, ids binary, offsets binary, data binary")
+    blocks = stored_buckets(blocks, "text-blocks", "block", size // BUCKET + 1)
+
+    def answered(asked: DataFrame, function) -> DataFrame:
+        answers = asked.groupBy("part").applyInArrow(function, "part long, block long, answer binary")
+        return answers.groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias("answers")).hint("shuffle_hash")
+
+    marks = blocks.mapInArrow(lambda b: _marks(b, length, bits), "part long, block long, marks binary")
+    found = blocks.join(answered(marks, _shared), "block").mapInArrow(
+        lambda b: _shared_stretches(b, length, bits),
+        "block long, first binary, n binary, sizes binary, again binary, short binary, "
+        "parts array<struct<part:long,marks:binary,codes:binary,ids:binary>>",
+    )
+    found = stored(found, "shared-stretches")
+    asked = found.select("block", F.explode("parts").alias("p")).select("block", "p.*")
+    settled = found.drop("parts").join(answered(asked, _verdicts), "block").mapInArrow(
+        lambda b: _settled(b, length), "block long, covers binary, open binary, windows long"
     )
-    single = runs.groupBy("task").applyInPandas(lambda f: _repeated(f, length), "id long, at long")
-    covers = copied.unionByName(single.withColumn("n", F.lit(1).cast("long")))
-    covers = covers.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("covers"))
-    cut = texts.select("id", "text").join(covers, "id").mapInArrow(
-        lambda b: _cut(b, length), "id long, kept binary, removed array<struct<start:long,end:long>>"
+    settled = stored(settled, "settled-stretches")
+    tasks = (settled.agg(F.sum("windows")).first()[0] or 0) // MERGED + 1
+    asked = settled.where("windows > 0").select("block", "open").hint("shuffle_hash")
+    runs = blocks.join(asked, "block").mapInArrow(
+        lambda b: _runs(b, length, tasks),
+        "task long, block long, shared binary, places binary, bytes binary, begins binary, firsts binary, owners binary",
     )
+    single = runs.groupBy("task").applyInArrow(lambda t: _repeated(t, length), "block long, covers binary")
+    covers = settled.select("block", "covers").unionByName(single).where(F.octet_length("covers") > 0)
+    covers = covers.groupBy("block").agg(F.collect_list("covers").alias("covers")).hint("shuffle_hash")
+    cut = blocks.join(covers, "block").mapInArrow(_cut, "id long, kept binary, removed array<struct<start:long,end:long>>")
     return cut.withColumnRenamed("id", key)

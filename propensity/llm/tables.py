@@ -16,3 +16,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = table_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_buckets(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` once, bucketed by ``key``, so that joins on ``key`` don't shuffle it.
+
+    There are at least as many buckets as the session has cores, and at most
+    as many as Spark allows by default.
+    """
+    spark = df.sparkSession
+    path = table_dir(spark, name)
+    table = "_".join(path.rsplit("/", 1)[1].split("-"))
+    buckets = min(100_000, max(buckets, spark.sparkContext.defaultParallelism))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    return spark.table(table)

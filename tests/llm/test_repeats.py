@@ -67,12 +67,12 @@ def test_empty_and_distinct_tables(spark):
 def test_merged_runs_are_sorted(runs):
     draw = random.Random(runs)
     rows = [(bytes(draw.choices(b"ab\0", k=6)), draw.randrange(9), i) for i in range(300)]
-    coded = []
+    coded, data = [], b"".join(r[0] for r in rows)
     for part in (sorted(rows[i::runs]) for i in range(runs)):
-        shared, tails = repeats.front_coded(np.array([list(r[0]) for r in part], np.uint8))
+        shared = repeats.front_coded(np.array([list(r[0]) for r in part], np.uint8))
         ids, places = (np.array([r[k] for r in part], np.int64) for k in (1, 2))
-        coded.append(repeats._decoded(shared.tobytes(), tails, ids, places, 6))
-    merged = list(repeats.merge_runs(coded, 6))
+        coded.append(repeats._decoded(shared.tobytes(), data, ids, 6 * places, 6))
+    merged = [(shared, i, place // 6) for shared, i, (_, place) in repeats.merge_runs(coded, 6)]
     words = {i: w for w, _, i in rows}
     assert [(words[p], i) for _, i, p in merged] == [r[:2] for r in sorted(rows)]
     for (_, _, a), (shared, _, b) in zip(merged, merged[1:]):
