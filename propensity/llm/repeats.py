@@ -31,7 +31,7 @@ MERGED = 400_000
 #: Bytes hashed at a time, so that the arrays stay in the processor's cache.
 PIECE = 1 << 17
 #: Bytes of text whose marks one group compares, and bytes of text in a bucket, about.
-COMPARED, BUCKET = 16_000_000, 128_000_000
+COMPARED, BUCKET = 16_000_000, 32_000_000
 
 
 def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -389,11 +389,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = max(6, (size // COMPARED).bit_length())
     blocks = rows.mapInArrow(_blocks, "block long, ids binary, offsets binary, data binary")
-    blocks = stored_buckets(blocks, "text-blocks", "block", size // BUCKET + 1)
+    blocks, buckets = stored_buckets(blocks, "text-blocks", "block", size // BUCKET + 1)
+
+    def beside_texts(packed: DataFrame) -> DataFrame:
+        """Packed arrays dealt like the blocks, so that the join moves them and not the texts."""
+        return packed.repartition(buckets, "block")
 
     def answered(asked: DataFrame, function) -> DataFrame:
         answers = asked.groupBy("part").applyInArrow(function, "part long, block long, answer binary")
-        return answers.groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias("answers")).hint("shuffle_hash")
+        return beside_texts(answers).groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias("answers")).hint("shuffle_hash")
 
     marks = blocks.mapInArrow(lambda b: _marks(b, length, bits), "part long, block long, marks binary")
     found = blocks.join(answered(marks, _shared), "block").mapInArrow(
@@ -408,13 +412,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     )
     settled = stored(settled, "settled-stretches")
     tasks = (settled.agg(F.sum("windows")).first()[0] or 0) // MERGED + 1
-    asked = settled.where("windows > 0").select("block", "open").hint("shuffle_hash")
+    asked = beside_texts(settled.where("windows > 0").select("block", "open")).hint("shuffle_hash")
     runs = blocks.join(asked, "block").mapInArrow(
         lambda b: _runs(b, length, tasks),
         "task long, block long, shared binary, places binary, bytes binary, begins binary, firsts binary, owners binary",
     )
     single = runs.groupBy("task").applyInArrow(lambda t: _repeated(t, length), "block long, covers binary")
     covers = settled.select("block", "covers").unionByName(single).where(F.octet_length("covers") > 0)
-    covers = covers.groupBy("block").agg(F.collect_list("covers").alias("covers")).hint("shuffle_hash")
+    covers = beside_texts(covers).groupBy("block").agg(F.collect_list("covers").alias("covers")).hint("shuffle_hash")
     cut = blocks.join(covers, "block").mapInArrow(_cut, "id long, kept binary, removed array<struct<start:long,end:long>>")
     return cut.withColumnRenamed("id", key)

@@ -18,10 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_buckets(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
-    """Write ``df`` once, bucketed by ``key``, so that joins on ``key`` don't shuffle it.
+def stored_buckets(df: DataFrame, name: str, key: str, buckets: int) -> tuple[DataFrame, int]:
+    """Write ``df`` once, bucketed by ``key``; returns the table and its number of buckets.
 
-    There are at least as many buckets as the session has cores, and at most
+    A join on ``key`` leaves the table in place if the other side is dealt to
+    the same number of partitions.  There are at least as many buckets as the session has cores, and at most
     as many as Spark allows by default.
     """
     spark = df.sparkSession
@@ -29,4 +30,4 @@ def stored_buckets(df: DataFrame, name: str, key: str, buckets: int) -> DataFram
     table = "_".join(path.rsplit("/", 1)[1].split("-"))
     buckets = min(100_000, max(buckets, spark.sparkContext.defaultParallelism))
     df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
-    return spark.table(table)
+    return spark.table(table), buckets
