@@ -376,8 +376,13 @@ def missing_ids_job(spark: SparkSession, root: str) -> DataFrame:
                                                                   c.id_col)
         with_id = cond if with_id is None else with_id | cond
     files = registered_files(subs.files).where(with_id).select("team", "challenge")
+    keys = subs.keys.select("challenge", "id").where("id is not null").distinct()
     present = landed_pairs(subs)[1].select("team", "challenge", "id").distinct()
-    expected = files.join(subs.keys.select("challenge", "id").distinct(), "challenge", "inner")
+    # complete files are left out by their count, so that only the others meet the answer ids
+    counts = present.join(keys, ["challenge", "id"], "left_semi").groupBy("team", "challenge").agg(F.count("*").alias("n"))
+    complete = counts.join(keys.groupBy("challenge").agg(F.count("*").alias("of")), "challenge").where("n = of")
+    incomplete = files.join(complete, ["team", "challenge"], "left_anti")
+    expected = incomplete.join(keys, "challenge")
     return expected.join(present, ["team", "challenge", "id"], "left_anti").select("team", "challenge", "id")
 
 
