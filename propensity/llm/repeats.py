@@ -14,6 +14,7 @@ Later steps bring packed arrays to the blocks, so no text is shuffled.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,12 +93,12 @@ def _coded_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tupl
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts put together in blocks, which are named by their first id."""
+    """Texts put together in blocks with random names; once written, the names stay."""
     for whole in batches:
         for batch in chunks(whole, 1):
             data, offsets = utf8(batch.column(1))
             ids = batch.column(0).to_numpy()
-            row = [ids[0]], [ids.tobytes()], [offsets.tobytes()], [data.tobytes()]
+            row = [uuid.uuid4().int >> 65], [ids.tobytes()], [offsets.tobytes()], [data.tobytes()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row[0], pa.int64()), *[pa.array(c, pa.binary()) for c in row[1:]]], names=["block", "ids", "offsets", "data"]
             )
@@ -383,7 +384,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     document with a smaller key.  Strings are those of the input, taken from
     the UTF-8 bytes, and never cross documents.  ``kept`` are the other bytes
     in order, and ``removed`` the maximal spans that went.  ``key`` must be a
-    unique whole number from 0 on; null texts count as empty.
+    whole number from 0 on.  Rows with the same key lose nothing to each other.
+    Null texts count as empty.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0

@@ -63,6 +63,12 @@ def test_empty_and_distinct_tables(spark):
     assert repeats.remove_repeats(rows).collect() == []
 
 
+def test_rows_with_the_same_key_keep_their_text(spark):
+    texts = [(1, "ab" * 40 + "c" * 60), (1, "ab" * 40 + "c" * 60), (1, "x" * 90), (2, "c" * 55)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    assert [(r["doc_id"], bytes(r["kept"])) for r in repeats.remove_repeats(rows).collect()] == [(2, b"")]
+
+
 @pytest.mark.parametrize("runs", [1, 2, 5, 8])
 def test_merged_runs_are_sorted(runs):
     draw = random.Random(runs)
