@@ -174,6 +174,8 @@ def _found(data: np.ndarray, offsets: np.ndarray, bench: Benchmark) -> list[tupl
             count = (high - low)[hit]
             owner = c.owners[np.repeat(low[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())]
             matches.append(np.stack((owner, np.repeat(part[hit // (WALKS * SAMPLES)], count)), 1))
+    if not matches:
+        return []
     out, done = [], {}
     pairs = np.unique(np.concatenate(matches), axis=0)
     owners = np.searchsorted(begins, pairs[:, 1], side="right") - 1

@@ -62,6 +62,14 @@ def test_planted_items_are_found_and_clean_texts_stay(spark):
     assert blocks <= planted and len(blocks) >= 0.97 * len(planted)
 
 
+def test_shared_phrases_alone_are_no_leak():
+    draw = random.Random(6)
+    long, short = (text(draw, n).encode() for n in (200, 12))
+    bench = leaks.indexed([(1, long.decode()), (2, short.decode())], 6)
+    phrase = np.frombuffer(long[: len(short)], np.uint8)  # as many grams as the short item, but of the long one
+    assert leaks._found(phrase, np.array([0, len(phrase)]), bench) == []
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
