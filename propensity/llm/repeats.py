@@ -5,8 +5,9 @@ grams inside it, its mark.  Equal windows have equal marks, so comparing marks
 finds the texts that can share a window at all.  Neighbouring windows with one
 mark form a stretch; stretches that are copied whole are settled by one
 comparison.  The windows of the others are sorted as suffixes: each task writes
-front-coded sorted runs, and the runs meet in a loser tree that knows how long
-a prefix each pair shares and never compares it again.
+front-coded sorted runs, dealt by a hash of the window, and the runs meet in a
+loser tree that knows how long a prefix each pair shares and never compares it
+again.
 
 Texts are written once, in blocks of a few megabytes that are bucketed by block.
 Later steps bring packed arrays to the blocks, so no text is shuffled.
@@ -141,16 +142,28 @@ def _short(marks: np.ndarray, bits: int) -> np.ndarray:
     return (marks >> np.uint64(32 - bits)).astype(np.uint32)
 
 
+def _packed_marks(block: int, marks: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Sorted distinct marks of a block, packed by their leading bits."""
+    part, bounds = _parts(marks, bits)
+    packed = [x.tobytes() for x in np.split(_short(marks, bits), bounds[1:-1])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part), pa.array(np.full(len(part), block)), pa.array(packed, pa.binary())], names=["part", "block", "marks"]
+    )
+
+
+def _held_elsewhere(answers: list[dict], marks: np.ndarray, bits: int) -> np.ndarray:
+    """Whether another block has each of the sorted distinct marks that this block asked for."""
+    _, bounds = _parts(marks, bits)
+    answers = [a["answer"] for a in sorted(answers, key=lambda a: a["part"])]
+    bit = [np.unpackbits(np.frombuffer(a, np.uint8), count=c) for a, c in zip(answers, np.diff(bounds), strict=True)]
+    return np.concatenate(bit).astype(bool)
+
+
 def _marks(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Distinct marks of every block, packed by their leading bits."""
     for block, _, offsets, data in _opened(batches):
         marks, text, *_ = _coded_stretches(data, offsets, length)
-        marks, _, _ = _distinct(marks, text)
-        part, bounds = _parts(marks, bits)
-        packed = [x.tobytes() for x in np.split(_short(marks, bits), bounds[1:-1])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part), pa.array(np.full(len(part), block)), pa.array(packed, pa.binary())], names=["part", "block", "marks"]
-        )
+        yield _packed_marks(block, _distinct(marks, text)[0], bits)
 
 
 def _column(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
@@ -182,10 +195,7 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int, bits: int)
     for block, ids, offsets, data, answers in _opened(batches):
         marks, text, first, n, code = _coded_stretches(data, offsets, length)
         distinct, several, place = _distinct(marks, text)
-        _, bounds = _parts(distinct, bits)
-        answers = [a["answer"] for a in sorted(answers, key=lambda a: a["part"])]
-        bit = [np.unpackbits(np.frombuffer(a, np.uint8), count=c) for a, c in zip(answers, np.diff(bounds), strict=True)]
-        held = np.flatnonzero((several | np.concatenate(bit).astype(bool))[place])
+        held = np.flatnonzero((several | _held_elsewhere(answers, distinct, bits))[place])
         if not len(held):
             continue
         held = held[np.lexsort((ids[text[held]], code[held], marks[held]))]
@@ -197,11 +207,11 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int, bits: int)
         short = _short(marks[entry], bits)
         packed = [[x.tobytes() for x in np.split(c, bounds[1:-1])] for c in (short, code[entry], owner[entry])]
         sent = [dict(zip(("part", "marks", "codes", "ids"), row)) for row in zip(part.tolist(), *packed)]
-        own = [first[held].astype(np.uint32), n[held].astype(np.uint32), np.diff(np.append(entry, len(held))).astype(np.uint32), again, short]
+        own = [first[held].astype(np.uint32), n[held].astype(np.uint32), np.diff(np.append(entry, len(held))).astype(np.uint32), again]
         kind = pa.struct([("part", pa.int64()), ("marks", pa.binary()), ("codes", pa.binary()), ("ids", pa.binary())])
         yield pa.RecordBatch.from_arrays(
             [pa.array([block], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in own], pa.array([sent], pa.list_(kind))],
-            names=["block", "first", "n", "sizes", "again", "short", "parts"],
+            names=["block", "first", "n", "sizes", "again", "parts"],
         )
 
 
@@ -228,16 +238,16 @@ def _united(start: np.ndarray, end: np.ndarray) -> bytes:
 
 
 def _settled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Per block the spans that copied stretches cover, and (first window, windows, mark) of the open stretches."""
+    """Per block the spans that copied stretches cover, and (first window, windows) of the open stretches."""
     for batch in batches:
         for row in batch.to_pylist():
-            first, n, sizes, short = (np.frombuffer(row[k], np.uint32).astype(np.int64) for k in ("first", "n", "sizes", "short"))
+            first, n, sizes = (np.frombuffer(row[k], np.uint32).astype(np.int64) for k in ("first", "n", "sizes"))
             answers = b"".join(a["answer"] for a in sorted(row["answers"], key=lambda a: a["part"]))
             verdict = np.repeat(np.frombuffer(answers, np.uint8), sizes)
             again = np.frombuffer(row["again"], bool)
             gone, left = again | (verdict == 1), ~again & (verdict == 2)
             covers = _united(first[gone], (first + n + length - 1)[gone])
-            parts = np.stack((first[left], n[left], np.repeat(short, sizes)[left]), 1).tobytes()
+            parts = np.stack((first[left], n[left]), 1).tobytes()
             arrays = [pa.array([row["block"]], pa.int64()), pa.array([covers], pa.binary()), pa.array([parts], pa.binary())]
             yield pa.RecordBatch.from_arrays([*arrays, pa.array([int(n[left].sum())], pa.int64())], names=["block", "covers", "open", "windows"])
 
@@ -251,33 +261,74 @@ def front_coded(rows: np.ndarray) -> np.ndarray:
     return shared.astype(np.uint8)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, tasks: int) -> Iterator[pa.RecordBatch]:
-    """Sorted front-coded runs of the open windows.
+def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from every position on."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_STEP, len(data)))))
+    return mixed((total[length:] - total[:-length]) * _powers(_BACK, len(data) - length + 1))
+
 
-    Windows overlap, so a run holds the bytes of its stretches once.  Each of
-    its rows is the length of the prefix it shares and the place of the rest.
+def _open_windows(data: np.ndarray, parts: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every open window; equal ones come together, in order of place."""
+    at, n = np.frombuffer(parts, np.int64).reshape(-1, 2).T
+    places = np.sort(np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()))
+    code = _window_hashes(data, length)[places]
+    order = np.argsort(code, kind="stable")
+    return code[order], places[order]
+
+
+def _window_marks(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Distinct hashes of the open windows of every block, packed by their leading bits."""
+    for block, _, _, data, parts in _opened(batches):
+        code, _ = _open_windows(data, parts, length)
+        yield _packed_marks(block, code[_starts(code)], bits)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int, bits: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """Sorted front-coded runs of the open windows, dealt by a hash of their own bytes.
+
+    A passage that many texts hold in different surroundings thus spreads over
+    all tasks.  A run has each distinct window once, with its smallest id and
+    the spans of that id; ``again`` are the spans that larger ids of the run hold.
+    Windows that occur only once in all texts are left out.
     """
-    for block, ids, offsets, data, parts in _opened(batches):
-        at, n, mark = np.frombuffer(parts, np.int64).reshape(-1, 3).T
-        for t in np.unique(mark % tasks):
-            mine = np.flatnonzero(mark % tasks == t)
-            first, count = at[mine], n[mine]
-            size = count + length - 1
-            begin = np.cumsum(size) - size  # of every stretch in the run's bytes
-            held = data[np.repeat(first - begin, size) + np.arange(size.sum())]
-            owner = ids[np.searchsorted(offsets, first, side="right") - 1]
-            stretch = np.repeat(np.arange(len(mine)), count)
-            place = np.arange(len(stretch)) + stretch * (length - 1)
-            for own in np.array_split(np.arange(len(place)), len(place) // MERGED + 1):
-                rows = np.lib.stride_tricks.sliding_window_view(held, length)[place[own]]
-                who = owner[stretch[own]]
-                keyed = np.concatenate((rows, who.astype(">u8").view(np.uint8).reshape(-1, 8), np.ones((len(own), 1), np.uint8)), 1)
-                order = np.argsort(np.ascontiguousarray(keyed).view(f"S{length + 9}")[:, 0], kind="stable")
-                packed = front_coded(rows[order]), place[own][order].astype(np.uint32), held, begin, first, owner
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([t]), pa.array([block]), *[pa.array([c.tobytes()], pa.binary()) for c in packed]],
-                    names=["task", "block", "shared", "places", "bytes", "begins", "firsts", "owners"],
-                )
+    for block, ids, offsets, data, parts, answers in _opened(batches):
+        code, places = _open_windows(data, parts, length)
+        fresh = _starts(code)
+        several = np.diff(np.append(np.flatnonzero(fresh), len(code))) > 1
+        held = (several | _held_elsewhere(answers, code[fresh], bits))[np.cumsum(fresh) - 1]
+        if not held.any():
+            continue
+        code, places = code[held], places[held]
+        task = ((code >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+        windows = np.lib.stride_tricks.sliding_window_view(data, length)
+        pieces = len(places) // MERGED + 1
+        for place, to in zip(np.array_split(places, pieces), np.array_split(task, pieces), strict=True):
+            rows, who = windows[place], ids[np.searchsorted(offsets, place, side="right") - 1]
+            ends = [x.astype(k).view(np.uint8).reshape(len(place), -1) for x, k in ((to, ">u4"), (who, ">u8"))]
+            keyed = np.concatenate((ends[0], rows, ends[1], np.ones((len(place), 1), np.uint8)), 1)
+            order = np.argsort(np.ascontiguousarray(keyed).view(f"S{length + 13}")[:, 0], kind="stable")
+            place, to, who, rows = place[order], to[order], who[order], rows[order]
+            shared = front_coded(rows)
+            fresh = shared < length
+            first, entry = np.flatnonzero(fresh), np.cumsum(fresh) - 1
+            again = who > who[first][entry]
+            gone = _united(place[again], place[again] + length)
+            place, entry = place[~again], entry[~again]
+            begin = _starts(entry)
+            begin[1:] |= place[1:] > place[:-1] + length
+            start = np.flatnonzero(begin)
+            spans = np.stack((place[start], place[np.append(start[1:], len(place)) - 1] + length), 1).astype(np.uint32)
+            count = np.bincount(entry[start]).astype(np.uint32)
+            to, shared = to[first], shared[first]
+            cuts = np.flatnonzero(_starts(to))
+            shared[cuts] = 0  # a run begins
+            span_cuts = np.searchsorted(entry[start], cuts)
+            packed = [[x.tobytes() for x in np.split(c, cuts[1:])] for c in (shared, rows[first], who[first], count)]
+            packed += [[x.tobytes() for x in np.split(spans, span_cuts[1:])], [gone] + [b""] * (len(cuts) - 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(to[cuts]), pa.array(np.full(len(cuts), block)), *[pa.array(c, pa.binary()) for c in packed]],
+                names=["task", "block", "shared", "windows", "ids", "counts", "spans", "again"],
+            )
 
 
 def _decoded(shared: bytes, data: bytes, ids: np.ndarray, places: np.ndarray, length: int, run: int = 0):
@@ -337,25 +388,24 @@ def merge_runs(runs: list, length: int) -> Iterator[tuple[int, int, int]]:
 def _repeated(table: pa.Table, length: int) -> pa.Table:
     """Per run, the spans of its block whose windows a text with a smaller id holds too."""
     rows = table.to_pylist()
-    runs, stretch = [], []
+    runs = []
     for k, r in enumerate(rows):
-        places, begins, firsts, owners = (np.frombuffer(r[c], t) for c, t in zip(("places", "begins", "firsts", "owners"), (np.uint32, *[np.int64] * 3)))
-        stretch.append((begins, firsts))
-        ids = owners[np.searchsorted(begins, places, side="right") - 1]
-        runs.append(_decoded(r["shared"], r["bytes"], ids, places, length, k))
+        ids = np.frombuffer(r["ids"], np.int64)
+        runs.append(_decoded(r["shared"], r["windows"], ids, np.arange(len(ids)) * length, length, k))
     found: list[list[int]] = [[] for _ in rows]
     least = None
     for shared, i, (run, place) in merge_runs(runs, length):
         if shared < length or least is None:
             least = i
         elif i > least:
-            found[run].append(place)
+            found[run].append(place // length)
     covers = []
-    for (begins, firsts), places in zip(stretch, found):
-        place = np.array(places, np.int64)
-        own = np.searchsorted(begins, place, side="right") - 1
-        start = firsts[own] + place - begins[own]
-        covers.append(_united(start, start + length))
+    for r, entries in zip(rows, found):
+        count = np.frombuffer(r["counts"], np.uint32)
+        copied = np.zeros(len(count), bool)
+        copied[entries] = True
+        start, end = np.frombuffer(r["spans"], np.uint32).reshape(-1, 2)[np.repeat(copied, count)].T
+        covers.append(_united(start, end) + r["again"])
     return pa.table([table["block"], pa.array(covers, pa.binary())], names=["block", "covers"])
 
 
@@ -404,7 +454,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     marks = blocks.mapInArrow(lambda b: _marks(b, length, bits), "part long, block long, marks binary")
     found = blocks.join(answered(marks, _shared), "block").mapInArrow(
         lambda b: _shared_stretches(b, length, bits),
-        "block long, first binary, n binary, sizes binary, again binary, short binary, "
+        "block long, first binary, n binary, sizes binary, again binary, "
         "parts array<struct<part:long,marks:binary,codes:binary,ids:binary>>",
     )
     found = stored(found, "shared-stretches")
@@ -415,9 +465,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     settled = stored(settled, "settled-stretches")
     tasks = (settled.agg(F.sum("windows")).first()[0] or 0) // MERGED + 1
     asked = beside_texts(settled.where("windows > 0").select("block", "open")).hint("shuffle_hash")
-    runs = blocks.join(asked, "block").mapInArrow(
-        lambda b: _runs(b, length, tasks),
-        "task long, block long, shared binary, places binary, bytes binary, begins binary, firsts binary, owners binary",
+    marks = blocks.join(asked, "block").mapInArrow(lambda b: _window_marks(b, length, bits), "part long, block long, marks binary")
+    runs = blocks.join(asked, "block").join(answered(marks, _shared), "block").mapInArrow(
+        lambda b: _runs(b, length, bits, tasks),
+        "task long, block long, shared binary, windows binary, ids binary, counts binary, spans binary, again binary",
     )
     single = runs.groupBy("task").applyInArrow(lambda t: _repeated(t, length), "block long, covers binary")
     covers = settled.select("block", "covers").unionByName(single).where(F.octet_length("covers") > 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from propensity.llm import repeats
@@ -69,6 +70,24 @@ def test_rows_with_the_same_key_keep_their_text(spark):
     assert [(r["doc_id"], bytes(r["kept"])) for r in repeats.remove_repeats(rows).collect()] == [(2, b"")]
 
 
+def test_a_common_passage_spreads_over_the_tasks():
+    draw = random.Random(3)
+    passage = bytes(draw.choices(range(97, 123), k=45))
+    texts = [bytes(draw.choices(range(97, 123), k=20)) + passage + b"." * 20 for _ in range(400)]
+    offsets = np.arange(401) * 85
+    spans = np.stack((offsets[:-1], np.full(400, 36)), 1)  # every window of every text
+    row = [np.arange(400).tobytes()], [offsets.tobytes()], [b"".join(texts)], [spans.tobytes()]
+    columns = [pa.array([1]), *[pa.array(c, pa.binary()) for c in row]]
+    block = pa.RecordBatch.from_arrays(columns, names=["block", "ids", "offsets", "data", "open"])
+    asked = pa.Table.from_batches(repeats._window_marks(iter([block]), 50, 6)).to_pylist()
+    elsewhere = [[{"part": r["part"], "answer": b"\xff" * len(r["marks"])} for r in asked]]
+    runs = pa.Table.from_batches(repeats._runs(iter([block.append_column("answers", pa.array(elsewhere))]), 50, 6, 8)).to_pylist()
+    sent = {r["task"]: len(r["ids"]) // 8 for r in runs}
+    distinct = {t[p : p + 50] for t in texts for p in range(36)}
+    assert sum(sent.values()) == len(distinct) < 400 * 36 and len(sent) == 8
+    assert max(sent.values()) < 1.2 * len(distinct) / 8
+
+
 @pytest.mark.parametrize("runs", [1, 2, 5, 8])
 def test_merged_runs_are_sorted(runs):
     draw = random.Random(runs)
