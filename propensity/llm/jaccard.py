@@ -10,6 +10,8 @@ similarity are discarded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,8 @@ from propensity.llm.tables import stored
 
 BANDS, SLOTS = 40, 4
 BLOCK = 1024
+#: Sets up to this size are brought together by so many of their smallest shingles.
+SMALL, TOGETHER = 40, 3
 
 
 def size_bounds(similarity: int) -> list[int]:
@@ -33,18 +37,42 @@ def size_bounds(similarity: int) -> list[int]:
     return ends
 
 
+@cache
+def _choices(n: int, k: int) -> np.ndarray:
+    return np.array(list(combinations(range(n), k)), np.int64)
+
+
+def _smallest_together(values: np.ndarray, least: int, similarity: int) -> np.ndarray:
+    """Hashes of every few of the smallest shingles; sets from ``least`` shingles on that are similar share one.
+
+    Of the shingles that two similar sets share, the smallest few come after at
+    most as many others as the sets may differ in.
+    """
+    together = min(TOGETHER, -(-least * similarity // 100))
+    others = len(values) - -(-len(values) * similarity // 100)
+    out = np.uint64(0)
+    for column in _choices(others + together, together).T:
+        out = mixed(out * np.uint64(3) + values[column])
+    return out
+
+
 def signatures(values: np.ndarray, ends: list[int], similarity: int) -> list[int]:
     """Hashes of parts of one sorted set; similar sets have one in common.
 
-    Sets of a size class differ in at most d shingles, so of more than d parts
-    some are equal.  From about a hundred shingles on, that would take too many
-    parts; bands of four minima are used instead, which miss a pair at the
-    threshold with a chance below one in a hundred million.
+    Small sets have it for certain.  Larger sets of a size class differ in at
+    most d shingles, so of more than d parts some are equal.  From about a
+    hundred shingles on, that would take too many parts; bands of four minima
+    are used instead.  Either misses a pair at the threshold with a chance below
+    one in ten million, as equal parts can all be empty.
     """
     out: list[np.ndarray] = []
     own = int(np.searchsorted(ends, len(values)))
     high = values >> np.uint64(32)
     for c in (own, own + 1):
+        if ends[c] <= SMALL:
+            found = _smallest_together(values, ends[c - 2] + 1 if c > 1 else 1, similarity)
+            out.append(mixed(found + np.uint64(c * 64 + 7)))
+            continue
         differ = (100 - similarity) * 2 * ends[c] // (100 + similarity)
         parts = 1 if differ == 0 else differ + 6
         if parts > BANDS:

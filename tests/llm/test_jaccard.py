@@ -79,6 +79,19 @@ def test_similar_sets_share_a_signature():
                 assert set(a) & set(b)
 
 
+def test_small_similar_sets_share_a_signature_wherever_their_shingles_lie():
+    draw = np.random.default_rng(5)
+    for similarity in (80, 90):
+        ends = jaccard.size_bounds(similarity)
+        for size in range(1, max(e for e in ends if e <= jaccard.SMALL) + 1):
+            for top in (100, 2**64 - 1):  # hashes close together, and spread
+                base = np.unique(draw.integers(1, top, 3 * size + 9, np.uint64))
+                base = draw.permutation(base)[:size]
+                other = base[: -(-size * similarity // 100)]
+                a, b = (jaccard.signatures(np.sort(s), ends, similarity) for s in (base, other))
+                assert set(a) & set(b)
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 200), (200, 150), (7, 7)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
