@@ -41,12 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace every secret by a mark; the documents stay."""
-    found = stored(secrets.find_secrets(docs).where(F.size("secret_spans") > 0), "secrets")
-    text = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(
-        secrets.mask_spans(F.col("text"), F.col("secret_spans"), "<secret>")
-    )
-    masked = docs.join(found, "doc_id", "left").withColumn("text", text)
-    changed = F.when(F.col("secret_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+    text = secrets.mask_spans(F.col("text"), F.col("secret_spans"), "<secret>")
+    masked = secrets.with_secrets(docs).withColumn("text", text)
+    changed = F.when(F.size("secret_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", changed).select(docs.columns)
 
 

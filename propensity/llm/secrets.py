@@ -113,7 +113,10 @@ def trigram_query(pattern: str) -> list[frozenset[frozenset[str]]]:
 
 
 def candidates(docs: DataFrame, key: str, text: str, rules: tuple[SecretRule, ...]) -> DataFrame:
-    """(key, rules): the indexes of the rules whose trigram query the document satisfies."""
+    """(key, rules): the indexes of the rules whose trigram query the document satisfies.
+
+    Rows with the same key count as one document, so each of them is a candidate.
+    """
     query = [
         (r, c, a, gram, len(grams), len(clauses))
         for r, rule in enumerate(rules)
@@ -137,7 +140,7 @@ def candidates(docs: DataFrame, key: str, text: str, rules: tuple[SecretRule, ..
     full = (
         postings.join(F.broadcast(terms), "gram")  # a few rows per rule, whatever the data
         .groupBy(key, "rule", "clauses", "clause", "alternative", "grams")
-        .agg(F.count("*").alias("found"))
+        .agg(F.countDistinct("gram").alias("found"))
         .where(F.col("found") == F.col("grams"))
     )
     return (
@@ -154,25 +157,32 @@ def rule_spans(text: Column, rule: SecretRule, kind: int) -> Column:
     return F.filter(spans, lambda s: F.rlike(s["match"], F.lit(rule.keep))) if rule.keep else spans
 
 
-def find_secrets(
+def with_secrets(
     docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[SecretRule, ...] = RULES
 ) -> DataFrame:
-    """(key, secret_spans) for every row of ``docs``; spans are sorted by start, then by rule.
+    """Every row of ``docs`` with its ``secret_spans``, sorted by start, then by rule.
 
-    ``key`` must be unique.  A null text counts as empty and has no spans.
+    Keys may repeat or be null.  A null text counts as empty and has no spans.
     Spans of one rule never overlap; spans of different rules may.
     """
     indexed = [i for i, r in enumerate(rules) if trigram_query(r.pattern)]
-    body = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    chosen = stored(candidates(body, key, "_text", rules), "secret-candidates")
-    rows = body.join(chosen, key, "left")
+    body = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+    chosen = stored(candidates(body, key, "_text", rules).toDF("_key", "_rules"), "secret-candidates")
+    rows = body.join(chosen, F.col(key).eqNullSafe(F.col("_key")), "left")
     parts = [
-        F.when(F.array_contains("rules", i), rule_spans(F.col("_text"), r, i)).otherwise(no_spans())
+        F.when(F.array_contains("_rules", i), rule_spans(F.col("_text"), r, i)).otherwise(no_spans())
         if i in indexed
         else rule_spans(F.col("_text"), r, i)
         for i, r in enumerate(rules)
     ]
-    return rows.select(key, merged(parts).alias("secret_spans"))
+    return rows.select(*docs.columns, merged(parts).alias("secret_spans"))
+
+
+def find_secrets(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[SecretRule, ...] = RULES
+) -> DataFrame:
+    """(key, secret_spans) for every row of ``docs``, as in ``with_secrets``."""
+    return with_secrets(docs.select(key, text), key, text, rules).select(key, "secret_spans")
 
 
 def mask_spans(text: Column, spans: Column, mask: str) -> Column:

@@ -34,3 +34,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert secret not in left[15] and "<secret>" in left[15]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(left)
+
+
+def test_secrets_are_masked_when_ids_repeat_or_are_missing(spark):
+    secret = "password = Zk3vQ9xLw2Rt7"  # made up for the test
+    hexed = "0f" * 12  # made up for the test
+    rows = [(1, f"a {secret}"), (1, f"a {secret}"), (None, f"b {secret}"), (2, hexed), (2, hexed), (3, "clean"), (4, None)]
+    full = [(i, t, "en", "src", len(t or "")) for i, t in rows]
+    docs = spark.createDataFrame(full, "doc_id long, text string, lang string, source string, n_chars long")
+    masked = [(r["doc_id"], r["text"], r["n_chars"]) for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()]
+    want = [(1, "a <secret>", 10)] * 2 + [(None, "b <secret>", 10)] + [(2, "<secret>", 8)] * 2 + [(3, "clean", 5), (4, None, 0)]
+    assert sorted(masked, key=str) == sorted(want, key=str)
