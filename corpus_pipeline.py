@@ -29,9 +29,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = jaccard.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id != component_id"), "near-duplicates")
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Ids may repeat or be null, so rows are told apart by numbers of their own.
+    """
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard.near_duplicates(numbered, key="row").join(numbered.select("row", "doc_id"), "row")
+    rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row").alias("row"))
+    first = groups.groupBy("component_id").agg(F.min(rank)["row"].alias("row"))
+    dropped = stored(groups.join(first, "row", "left_anti").select("row"), "near-duplicates")
+    return numbered.join(dropped, "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -45,3 +45,12 @@ def test_secrets_are_masked_when_ids_repeat_or_are_missing(spark):
     masked = [(r["doc_id"], r["text"], r["n_chars"]) for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()]
     want = [(1, "a <secret>", 10)] * 2 + [(None, "b <secret>", 10)] + [(2, "<secret>", 8)] * 2 + [(3, "clean", 5), (4, None, 0)]
     assert sorted(masked, key=str) == sorted(want, key=str)
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(7, one), (7, one), (7, two), (None, one), (3, two), (None, three), (None, three), (9, None)]
+    full = [(i, t, "en", "src", len(t or "")) for i, t in rows]
+    docs = spark.createDataFrame(full, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, one), (3, two), (None, three), (9, None)], key=str)
