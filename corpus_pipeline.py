@@ -23,8 +23,14 @@ def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those in which no language covers half of the letters."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents without letters and those in which no language covers half of the letters.
+
+    If no document has a language label, only those without letters go.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    found = language.identify(docs, model)
     return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)), "no-language")
 
 

@@ -54,3 +54,10 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
     docs = spark.createDataFrame(full, "doc_id long, text string, lang string, source string, n_chars long")
     kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(7, one), (3, two), (None, three), (9, None)], key=str)
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words"), (2, "слова"), (3, "123 !"), (4, None)]
+    full = [(i, t, None, "src", len(t or "")) for i, t in rows]
+    docs = spark.createDataFrame(full, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
