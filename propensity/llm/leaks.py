@@ -27,6 +27,10 @@ GRAM, TABLE = 8, 1 << 22
 #: Independent walks, samples per walk and places per sample.
 WALKS, SAMPLES, PLACES = 8, 16, 4
 STRIDE = 3
+#: Items with fewer bytes leave no room for edits and too few grams; they are looked up as they are.
+SHORT = 16
+#: Letters, digits and all bytes of other scripts; between two of them no word ends.
+_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -86,8 +90,8 @@ def _keys(data: np.ndarray, starts: np.ndarray, steps: int, places: np.ndarray)
 
 
 def indexed(items: list[tuple[int, str]], edit_percent: int) -> Benchmark | None:
-    """The search index of some items; items under 16 bytes are too short to count as leaks."""
-    rows = [(i, bytes(_LOWER[np.frombuffer(t.encode(), np.uint8)])) for i, t in items if len(t.encode()) >= 16]
+    """The search index of the items that are not short."""
+    rows = [(i, bytes(_LOWER[np.frombuffer(t.encode(), np.uint8)])) for i, t in items if len(t.encode()) >= SHORT]
     if not rows:
         return None
     rows.sort(key=lambda r: (len(r[1]), r[0]))
@@ -115,6 +119,45 @@ def indexed(items: list[tuple[int, str]], edit_percent: int) -> Benchmark | None
     return Benchmark([i for i, _ in rows], [t for _, t in rows], edits, cells, grams, unit, max(1, unit_grams), classes)
 
 
+def short_items(items: list[tuple[int, str]]) -> dict[bytes, list[int]]:
+    """Ids of the short items by their lower-case bytes."""
+    out: dict[bytes, list[int]] = {}
+    for i, t in items:
+        if 0 < len(t.encode()) < SHORT:
+            out.setdefault(bytes(_LOWER[np.frombuffer(t.encode(), np.uint8)]), []).append(i)
+    return out
+
+
+def _codes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from every start."""
+    code = np.zeros(len(starts), np.uint64)
+    for i in range(length):
+        code = mixed(code * np.uint64(3) + data[starts + i])
+    return code
+
+
+def _short_found(data: np.ndarray, offsets: np.ndarray, short: dict[bytes, list[int]]) -> list[tuple[int, int, int]]:
+    """(text, item id, 0) of every short item that stands in a text as whole words."""
+    data = _LOWER[data]
+    word = _WORD[data]
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = ~(word[1:] & word[:-1])
+    edge[offsets] = True
+    out = []
+    for n in sorted({len(s) for s in short if len(s) <= len(data)}):
+        items = np.frombuffer(b"".join(s for s in short if len(s) == n), np.uint8)
+        start = np.flatnonzero(edge[:-n] & edge[n:])
+        text = np.searchsorted(offsets, start, side="right") - 1
+        inside = start + n <= offsets[text + 1]
+        start, text = start[inside], text[inside]
+        code = _codes(data, start, n)
+        hit = np.flatnonzero(np.isin(code, _codes(items, np.arange(0, len(items), n), n)))
+        _, once = np.unique(np.stack((text[hit].astype(np.uint64), code[hit])), axis=1, return_index=True)
+        for t, s in zip(text[hit[once]].tolist(), start[hit[once]].tolist(), strict=True):
+            out += [(t, i, 0) for i in short.get(data[s : s + n].tobytes(), [])]
+    return out
+
+
 def edit_distance_within(item: bytes, text: bytes) -> int:
     """Smallest edit distance between ``item`` and any part of ``text`` (bit-parallel columns)."""
     if item in text:
@@ -195,15 +238,19 @@ def _found(data: np.ndarray, offsets: np.ndarray, bench: Benchmark) -> list[tupl
     return out
 
 
-def _leak_rows(batches: Iterator[pa.RecordBatch], bench: Benchmark) -> Iterator[pa.RecordBatch]:
+def _leak_rows(
+    batches: Iterator[pa.RecordBatch], bench: Benchmark | None, short: dict[bytes, list[int]]
+) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in chunks(whole, 1):
-            found = _found(*utf8(batch.column(1)), bench)
+            data, offsets = utf8(batch.column(1))
+            found = [(t, bench.ids[i], edits) for t, i, edits in _found(data, offsets, bench)] if bench else []
+            found += _short_found(data, offsets, short) if short else []
             rows = pd.DataFrame(found, columns=["text", "item", "edits"]).groupby(["text", "item"], as_index=False).min()
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(rows["text"].to_numpy(np.int64))),
-                    pa.array([bench.ids[i] for i in rows["item"]], pa.int64()),
+                    pa.array(rows["item"].to_numpy(np.int64)),
                     pa.array(rows["edits"].to_numpy(np.int64)),
                 ],
                 names=["id", "item_id", "edits"],
@@ -221,8 +268,9 @@ def find_leaks(
     """(key, item_id, edits): the benchmark items (item_id, text) that a document holds.
 
     An item counts as held if a part of the document is within ``edit_percent``
-    per cent edits of it, in bytes and without regard to A-Z case.  Null texts
-    hold nothing.  The benchmark meets the documents in blocks of at most about
+    per cent edits of it, in bytes and without regard to A-Z case.  Items under
+    16 bytes must stand there unchanged and as whole words.  Null texts hold
+    nothing, and empty items are held by none.  The benchmark meets the documents in blocks of at most about
     ``block_bytes``, so it can be of any size.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -232,11 +280,12 @@ def find_leaks(
     out = docs.select(key, F.lit(0).cast("long").alias("item_id"), F.lit(0).cast("long").alias("edits")).limit(0)
     for b in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        bench = indexed([tuple(r) for r in part.collect()], edit_percent)
-        if bench is None:
+        rows = [tuple(r) for r in part.collect()]
+        bench, short = indexed(rows, edit_percent), short_items(rows)
+        if bench is None and not short:
             continue
         found = docs.select(key, text).mapInArrow(
-            lambda rows, bench=bench: _leak_rows(rows, bench), f"id {kind}, item_id long, edits long"
+            lambda rows, bench=bench, short=short: _leak_rows(rows, bench, short), f"id {kind}, item_id long, edits long"
         )
         found = found.withColumnRenamed("id", key)
         out = found if blocks == 1 else out.unionByName(stored(found, "leaks"))

@@ -70,6 +70,14 @@ def test_shared_phrases_alone_are_no_leak():
     assert leaks._found(phrase, np.array([0, len(phrase)]), bench) == []
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["So: what is 2+2? Say", "what is 2+2?", "somewhat is 2+2?", "what is 2", "+2?", "", None, "Über uns", "überall", "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, "What is 2+2?"), (2, "Über"), (3, ""), (4, "What is 2+2?")], "item_id long, text string")
+    found = [tuple(r) for r in leaks.find_leaks(docs, bench).collect()]
+    assert sorted(found) == [(0, 1, 0), (0, 4, 0), (1, 1, 0), (1, 4, 0), (7, 2, 0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
