@@ -17,8 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensity.llm.shingles import chunks
+
 #: Trigrams are hashed into so many cells.
 CELLS = 1 << 16
+#: Texts are scored in slices of about so many bytes, which bounds a task's memory.
+SLICE_BYTES = 1_000_000
 UNKNOWN = "und"
 #: First code point of each range of scripts; a range lasts until the next one.
 SCRIPTS = (
@@ -131,27 +135,15 @@ def viterbi(scores: np.ndarray, before: np.ndarray, penalty: float) -> np.ndarra
     return labels
 
 
-def _labelled(texts: list[str], model: LanguageModel, penalty: float):
-    """Word labels, letters per word and the words before each text; texts are scored a few million letters at a time."""
-    parts, size, group = [], 0, []
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size > 2_000_000:
-            parts.append(word_scores(group, model))
-            size, group = 0, []
-    if group or not parts:
-        parts.append(word_scores(group, model))
-    scores = np.concatenate([p[0] for p in parts])
-    letters = np.concatenate([p[1] for p in parts])
-    counts = np.concatenate([np.diff(p[2]) for p in parts]) if texts else np.zeros(0, np.int64)
-    before = np.concatenate(([0], np.cumsum(counts)))
+def _labelled(texts: list[str], model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word labels, letters per word and the words before each text."""
+    scores, letters, before = word_scores(texts, model)
     return viterbi(scores, before, penalty), letters, before
 
 
 def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], object)
-    for batch in batches:
+    for batch in (part for whole in batches for part in chunks(whole, 1, SLICE_BYTES)):
         labels, letters, before = _labelled([t or "" for t in batch.column(1).to_pylist()], model, penalty)
         text = np.repeat(np.arange(batch.num_rows), np.diff(before))
         share = np.bincount(text * len(names) + labels, letters, batch.num_rows * len(names)).reshape(-1, len(names))
@@ -174,7 +166,7 @@ def language_spans(text: str, model: LanguageModel, penalty: float = 12.0) -> li
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(language, cell, count); cells past the trigrams count letters per script."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in chunks(whole, 1, 4 * SLICE_BYTES)):
         texts = batch.column(1).to_pylist()
         langs = batch.column(0).to_pylist()
         for lang in sorted(set(langs)):

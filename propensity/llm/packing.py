@@ -22,8 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensity.llm.shingles import chunks
 from propensity.llm.tables import stored
 
+#: Texts are tokenised in slices of about so many bytes, which bounds a task's memory.
+SLICE_BYTES = 2_000_000
 #: How byte-level BPE splits a text before merging (Unicode classes).
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
@@ -85,7 +88,7 @@ def encode(texts: list[str], folder: str) -> list[np.ndarray]:
 
 def tokenised(batches: Iterator[pa.RecordBatch], folder: str, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Pieces (key, start, length, checksum, document length) of every document."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in chunks(whole, 1, SLICE_BYTES)):
         keys, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
         rows: list[tuple[int, int, int, int, int]] = []
         for k, ids in enumerate(encode(texts, folder)):

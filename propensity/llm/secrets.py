@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.spans import merged, no_spans, regex_spans
-from propensity.llm.tables import stored
+from propensity.llm.tables import free_name, stored
 
 #: Most alternatives that one clause of a trigram query keeps apart.
 MAX_ALTERNATIVES = 64
@@ -158,24 +158,30 @@ def rule_spans(text: Column, rule: SecretRule, kind: int) -> Column:
 
 
 def with_secrets(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", rules: tuple[SecretRule, ...] = RULES
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    rules: tuple[SecretRule, ...] = RULES,
+    out: str = "secret_spans",
 ) -> DataFrame:
-    """Every row of ``docs`` with its ``secret_spans``, sorted by start, then by rule.
+    """Every row of ``docs`` with its spans in the new column ``out``, sorted by start, then by rule.
 
     Keys may repeat or be null.  A null text counts as empty and has no spans.
     Spans of one rule never overlap; spans of different rules may.
     """
     indexed = [i for i, r in enumerate(rules) if trigram_query(r.pattern)]
-    body = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
-    chosen = stored(candidates(body, key, "_text", rules).toDF("_key", "_rules"), "secret-candidates")
-    rows = body.join(chosen, F.col(key).eqNullSafe(F.col("_key")), "left")
+    body = F.coalesce(F.col(text), F.lit(""))
+    found_key, chosen_rules = free_name(docs, "found_key"), free_name(docs, "chosen_rules")
+    searched = docs.select(F.col(key).alias("key"), body.alias("body"))
+    chosen = stored(candidates(searched, "key", "body", rules).toDF(found_key, chosen_rules), "secret-candidates")
+    rows = docs.join(chosen, F.col(key).eqNullSafe(F.col(found_key)), "left")
     parts = [
-        F.when(F.array_contains("_rules", i), rule_spans(F.col("_text"), r, i)).otherwise(no_spans())
+        F.when(F.array_contains(chosen_rules, i), rule_spans(body, r, i)).otherwise(no_spans())
         if i in indexed
-        else rule_spans(F.col("_text"), r, i)
+        else rule_spans(body, r, i)
         for i, r in enumerate(rules)
     ]
-    return rows.select(*docs.columns, merged(parts).alias("secret_spans"))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns], merged(parts).alias(out))
 
 
 def find_secrets(

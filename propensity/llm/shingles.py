@@ -60,7 +60,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(before)
     text = np.repeat(np.arange(len(counts)), counts)
     value = np.zeros(len(codes), np.uint64)
-    for i in range(size):
+    for i in range(min(size, len(codes))):
         value[: len(codes) - i] = mixed(value[: len(codes) - i] * np.uint64(3) + codes[i:])
     place = np.arange(len(codes)) - before[:-1][text]
     keep = place + size <= counts[text]

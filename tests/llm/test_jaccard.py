@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from propensity.llm import jaccard
 from propensity.llm.components import connected_components
+from propensity.llm.shingles import shingle_sets
 
 
 def shingle_set(text: str | None, n: int) -> set[tuple[str, ...]]:
@@ -96,3 +98,9 @@ def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 200), (200, 150), (7, 7)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(61)} | {100: 100, 150: 100, 200: 100}
+
+
+@pytest.mark.parametrize("text", ["one", "one two", "one two three four five"])
+def test_a_batch_with_few_words(text):
+    values, offsets = shingle_sets(pa.array([text]), 5)
+    assert len(values) == 1 and offsets.tolist() == [0, 1]

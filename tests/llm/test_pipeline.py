@@ -61,3 +61,28 @@ def test_documents_without_any_language_label_stay(spark):
     full = [(i, t, None, "src", len(t or "")) for i, t in rows]
     docs = spark.createDataFrame(full, "doc_id long, text string, lang string, source string, n_chars long")
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_extra_columns_with_clashing_names_survive_every_stage(spark, tmp_path):
+    words = [f"w{'abcdefgh'[i % 8]}{'klmnop'[i % 6]}" for i in range(60)]
+    secret = "password = Zk3vQ9xLw2Rt7"  # made up for the test
+    rows = [(1, " ".join(words), 10), (2, "other words " + secret, 20), (None, "third text here", 30)]
+    names = ["row", "_text", "secret_spans", "text_hash", "found_key", "key", "body", "component_id", "rules", "id"]
+    full = [(i, t, "en", "src", len(t), *[n + k for k in range(len(names))]) for i, t, n in rows]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, "
+    docs = spark.createDataFrame(full, columns + ", ".join(f"{n} int" for n in names))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert {tuple(r)[5:] for r in kept.collect()} == {r[5:] for r in full}
+
+
+def test_a_leaking_document_without_an_id_goes_alone(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(40))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "a " + item), (None, "clean"), (5, "b " + item), (5, "clean too"), (6, None)]
+    full = [(i, t, "en", "src", len(t or "")) for i, t in rows]
+    docs = spark.createDataFrame(full, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, "clean"), (5, "clean too"), (6, None)}
