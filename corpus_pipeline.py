@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.llm import jaccard, language, leaks, packing, secrets
-from propensity.llm.tables import stored
+from propensity.llm.tables import free_name, stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, which is written first so that the join knows its size."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, judged: DataFrame, name: str) -> DataFrame:
+    """``docs`` but for the texts whose hash is in ``judged``, which is written first so that the join knows its size."""
+    dropped = stored(judged.select("text_hash").distinct(), name)
+    return docs.join(dropped, F.xxhash64("text") == dropped["text_hash"], "left_anti")
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    """Texts with a hash as their key: decisions depend on the text alone, so ids may repeat or be null."""
+    return docs.select(F.xxhash64("text").alias("text_hash"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
-    found = language.identify(docs, model)
+    found = language.identify(_hashed(docs), model, "text_hash")
     return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)), "no-language")
 
 
@@ -39,24 +45,27 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
     Ids may repeat or be null, so rows are told apart by numbers of their own.
     """
-    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = jaccard.near_duplicates(numbered, key="row").join(numbered.select("row", "doc_id"), "row")
-    rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row").alias("row"))
-    first = groups.groupBy("component_id").agg(F.min(rank)["row"].alias("row"))
-    dropped = stored(groups.join(first, "row", "left_anti").select("row"), "near-duplicates")
-    return numbered.join(dropped, "row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard.near_duplicates(numbered, key=row).join(numbered.select(row, "doc_id"), row)
+    rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row).alias("row"))
+    first = groups.groupBy("component_id").agg(F.min(rank)["row"].alias(row))
+    dropped = stored(groups.join(first, row, "left_anti").select(row), "near-duplicates")
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, leaks.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")), "leaking")
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    return _without(docs, leaks.find_leaks(_hashed(docs), benchmark, "text_hash"), "leaking")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace every secret by a mark; the documents stay."""
-    text = secrets.mask_spans(F.col("text"), F.col("secret_spans"), "<secret>")
-    masked = secrets.with_secrets(docs).withColumn("text", text)
-    changed = F.when(F.size("secret_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    found = free_name(docs, "secret_spans")
+    text = secrets.mask_spans(F.col("text"), F.col(found), "<secret>")
+    masked = secrets.with_secrets(docs, out=found).withColumn("text", text)
+    changed = F.when(F.size(found) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", changed).select(docs.columns)
 
 
