@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import chats, jaccard, language, leaks, packing, personal, repeats, secrets, sharding, spans, topk
+from propensity.llm import chats, filter_audit, jaccard, language, leaks, mixing, packing, personal, repeats, secrets, sharding, spans, topk
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +111,14 @@ def benchmark_leak_job(spark: SparkSession, root: str) -> DataFrame:
 def chat_format_job(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation with repaired roles, as one training text."""
     return chats.format_chats(spark.read.parquet(f"{root}/conversations.parquet"))
+
+
+def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents mixed to half as many words again, with source weights 3, 1 and 2 in turn."""
+    docs = _documents(spark, root)
+    return mixing.mix_sources(docs, mixing.cycled_weights(docs, (3, 1, 2)))
+
+
+def filter_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from all documents in each of their 120 orders, per language."""
+    return filter_audit.audit_filters(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
