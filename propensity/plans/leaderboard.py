@@ -181,14 +181,15 @@ def prepare(subs: Submissions) -> Scored:
 
 # ---------------------------------------------------------------- scores per challenge
 
-def _scorable_pairs(s: Scored, challenge: str) -> DataFrame:
+def scorable_pairs(s: Scored, challenge: str) -> DataFrame:
+    """The pairs of every file that has a score."""
     ok = s.scorable.where(F.col("challenge") == challenge)
     return s.pairs.where(F.col("challenge") == challenge).join(ok, ["team", "challenge"], "left_semi")
 
 
 def ranking_scores(s: Scored) -> DataFrame:
     """auc_roc, prec_at_100/500/1000 and map_at_1000 of every scorable ranking file, 4 places."""
-    p = probability_pairs(_scorable_pairs(s, "product_recommendation"), "product_recommendation")
+    p = probability_pairs(scorable_pairs(s, "product_recommendation"), "product_recommendation")
     auc = metrics.auc_from_curve(metrics.score_curve(p, ["team"], s.buckets), ["team"])
     prec = metrics.precision_at_k(p, ["team"]).groupBy("team").pivot("k", [100, 500, 1000]).agg(F.first("precision"))
     prec = prec.select("team", *[F.col(str(k)).alias(f"prec_at_{k}") for k in (100, 500, 1000)])
@@ -200,7 +201,7 @@ def ranking_scores(s: Scored) -> DataFrame:
 
 def fraud_scores(s: Scored) -> DataFrame:
     """auc_pr, f1 at 0.5 and recall_at_5_fpr of every scorable fraud file, 4 places."""
-    p = probability_pairs(_scorable_pairs(s, "fraud_detection"), "fraud_detection")
+    p = probability_pairs(scorable_pairs(s, "fraud_detection"), "fraud_detection")
     curve = metrics.score_curve(p, ["team"], s.buckets)
     pr = metrics.auc_pr_from_curve(curve, ["team"])
     f1 = metrics.f1_counts(p, ["team"]).select("team", "f1")
@@ -212,7 +213,7 @@ def fraud_scores(s: Scored) -> DataFrame:
 
 def amount_scores(s: Scored, challenge: str) -> DataFrame:
     """rmse and mae (2 places), r2, flag_auc and flag_f1 (4 places) of every scorable amount file."""
-    pairs = _scorable_pairs(s, challenge)
+    pairs = scorable_pairs(s, challenge)
     reg = metrics.regression_errors(amount_pairs(pairs), ["team"])
     fp = flag_pairs(pairs)
     fauc = metrics.flag_auc(fp, ["team"])

@@ -40,36 +40,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Headered CSV without an index column; blanks inside values are kept, nulls are empty fields.
+# Quotes inside a field are doubled, and quoted fields may hold commas, line breaks and outer blanks.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    Each task writes its own part file.
+
+def write_csv(df: DataFrame, path: str, missing: str = "") -> str:
+    """Headered CSV without an index column; nulls become ``missing``, all other text is kept as it is.
+
+    Each task writes its own part file.  A table of one column needs a
+    ``missing`` that isn't empty, as readers skip blank lines.
     """
-    (df.write.mode("overwrite")
-     .option("header", True)
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "")
-     .option("emptyValue", "")
-     .csv(path))
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue=missing, emptyValue="").csv(path)
     return path
 
 
+def typed_field(value: Column, field: T.StructField) -> Column:
+    """A CSV cell as the field's type: NA tokens and values that don't fit are null."""
+    return F.when(~value.isin(*NA_TOKENS), value).try_cast(field.dataType).alias(field.name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headered CSV with columns bound by name; empty fields and NA tokens are null.
 
-    Columns that the files lack, and fields that don't fit their type, are null too.
+    Columns that the files lack, and fields that don't fit their type, are null
+    too.  Records may span lines, so a file is read by one task: hand in large
+    tables as folders of many files.
     """
-    raw = (spark.read.option("header", True)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
     there = set(raw.columns)
-
-    def column(field: T.StructField) -> Column:
-        if field.name not in there:
-            return F.lit(None).cast(field.dataType).alias(field.name)
-        value = F.col(f"`{field.name}`")
-        return F.when(~value.isin(*NA_TOKENS), value).try_cast(field.dataType).alias(field.name)
-
-    return raw.select(*[column(f) for f in schema.fields])
+    return raw.select(*[typed_field(F.col(f"`{f.name}`") if f.name in there else F.lit(None).cast("string"), f)
+                        for f in schema.fields])

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from propensity.plans import leaderboard as lb
 from propensity.sources.files import checkpointed
@@ -111,14 +112,17 @@ def stream_leaderboard(spark: SparkSession, rows_dir: str, files: DataFrame, key
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, root):
             return
-        store_batch(batch, root, "submission_rows", batch_id, partition_by="team")
+        # a row counts for the folder of its file, whatever team it names
+        in_folder = batch.withColumn("folder", F.split_part("file_path", F.lit("/"), F.lit(2)))
+        store_batch(in_folder, root, "submission_rows", batch_id, partition_by="folder")
         changed = checkpointed(land(batch).select(*PAIR).distinct())
-        rows_all = stored_rows(spark, root, "submission_rows", schema, batch_id)
+        by_folder = T.StructType([*schema.fields, T.StructField("folder", T.StringType())])
+        rows_all = stored_rows(spark, root, "submission_rows", by_folder, batch_id)
         if latest_version(spark, root) is not None:
-            # only the touched teams' stored rows are read: the team directories prune the rest
+            # only the touched teams' stored rows are read: the folders prune the rest
             teams = [r["team"] for r in changed.select("team").distinct().collect()]
-            rows_all = rows_all.where(F.col("team").isin(teams))
-        merge(spark, root, batch_id, files, rows_all, keys, changed)
+            rows_all = rows_all.where(F.col("folder").isin(teams))
+        merge(spark, root, batch_id, files, rows_all.drop("folder"), keys, changed)
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{root}/stream-checkpoint")
