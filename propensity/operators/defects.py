@@ -70,17 +70,22 @@ def inject_outliers(df: DataFrame, key: str, cols: Sequence[str], pct: float = 0
 
 
 def inject_duplicates(df: DataFrame, key: str, pct: float = 0.01, seed: int = 42) -> DataFrame:
-    """Append exactly int(n * pct) copies of rows drawn with replacement."""
+    """Append exactly int(n * pct) copies of rows drawn with replacement.
+
+    Only keys and row hashes are sorted to number the rows; the drawn few then fetch their other columns.
+    """
     n = df.count()
     k = int(n * pct)
     if k == 0:
         return df
-    spark = df.sparkSession
-    positioned = global_positions(df, [asc(key)] + [asc(c) for c in df.columns if c != key], rank_col="_pos")
-    draws = spark.range(k).select(
+    row = F.xxhash64(*df.columns).alias("_row")
+    positioned = global_positions(df.select(F.col(key).alias("_key"), row), [asc("_key"), asc("_row")], rank_col="_pos")
+    draws = df.sparkSession.range(k).select(
         (F.floor(keyed_uniform(F.col("id"), "duplicate", seed) * n) + 1).cast("long").alias("_pos"))
-    copies = draws.join(positioned, "_pos", "inner").select(*df.columns)
-    return df.unionByName(copies)
+    drawn = draws.join(positioned, "_pos").groupBy("_key", "_row").agg(F.count("*").alias("_times"))
+    picked = df.withColumn("_hash", row).join(drawn, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_row")))
+    copies = picked.dropDuplicates(["_key", "_row"]).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))))
+    return df.unionByName(copies.select(*df.columns))
 
 
 def inject_orphans(df: DataFrame, key: str, fk: str, pct: float = 0.005, seed: int = 42) -> DataFrame:
@@ -100,6 +105,25 @@ def dirty_customers(customers: DataFrame, seed: int = 42) -> DataFrame:
     return inject_duplicates(out, key, 0.01, seed)
 
 
+def dirty_products(products: DataFrame, seed: int = 42) -> DataFrame:
+    """A stress copy of clean holdings: the extract defects, then holdings that point to unknown customers."""
+    key = "account_id"
+    out = inject_cell_nulls(products, key, 0.10, exclude=["customer_id"], seed=seed)
+    out = inject_case_noise(out, key, ["product_type", "status"], 0.10, seed)
+    out = inject_outliers(out, key, ["balance"], 0.005, seed=seed)
+    return inject_orphans(inject_duplicates(out, key, 0.01, seed), key, "customer_id", 0.005, seed)
+
+
+def dirty_digital(digital: DataFrame, seed: int = 42) -> DataFrame:
+    """A stress copy of clean activity rows: the extract defects, then rows of unknown customers."""
+    key = "customer_id"
+    out = inject_cell_nulls(digital, key, 0.10, seed=seed)
+    out = inject_case_noise(out, key, ["preferred_channel"], 0.10, seed)
+    counts = ["avg_monthly_logins", "mobile_app_sessions_30d", "online_transactions_30d"]
+    out = inject_outliers(out, key, counts, 0.005, seed=seed)
+    return inject_orphans(inject_duplicates(out, key, 0.01, seed), key, key, 0.005, seed)
+
+
 # First and second parts of generated ids: {prefix}{100..99998}-{10000..999998}.
 ID_FIRST = (100, 99998)
 ID_SECOND = (10000, 999998)

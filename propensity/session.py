@@ -50,3 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def table_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one written table of this run, below the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def named_dir(spark: SparkSession, name: str) -> str:
+    """The folder, below the checkpoint root, where a job leaves a table that is to be found by name."""
+    return f"{checkpoint_root(spark).rstrip('/')}/results/{name}"

@@ -17,6 +17,38 @@ def test_entity_split_is_exact_and_reproducible(spark, odd):
     assert again == {(r["customer_id"], r["cohort"]) for r in rows}
 
 
+def test_split_tables_are_found_by_name(spark, odd, tmp_path):
+    cohorts = dict(map(tuple, sampling.entity_split_job(spark, odd, str(tmp_path)).collect()))
+    read = {t: spark.read.parquet(f"{tmp_path}/{t}") for t in ("train_labels", "eval_ids", "answer_key")}
+    assert [df.columns for df in read.values()] == [["customer_id", "adopted_new_product"], ["customer_id"], ["customer_id", "adopted_new_product"]]
+    rows = {t: sorted(map(tuple, df.collect())) for t, df in read.items()}
+    assert {r[0] for r in rows["train_labels"]} == {i for i, c in cohorts.items() if c == "train"}
+    assert [r[0] for r in rows["answer_key"]] == [r[0] for r in rows["eval_ids"]] == sorted(i for i, c in cohorts.items() if c == "eval")
+    labels = {}
+    for t in ("adoption_answers", "train_labels"):
+        labels |= {r["customer_id"]: r["adopted_new_product"] for r in spark.read.parquet(f"{odd}/{t}.parquet").collect()}
+    assert all(y == labels.get(i) for i, y in rows["train_labels"] + rows["answer_key"])
+
+
+def test_contest_pack(spark, sf0001, tmp_path):
+    clean = master.clean_tables(spark, sf0001)
+    report = {r["file_name"]: r for r in sampling.contest_pack_build_job(spark, sf0001, str(tmp_path / "a")).collect()}
+    sizes = {"customers.csv": clean.customers.count(), "products.csv": clean.products.count(), "digital_activity.csv": clean.digital.count()}
+    for name, n in sizes.items():
+        rows, orphans = report[name]["rows"], report[name]["orphan_rows"]
+        assert rows == n + int(0.01 * n)
+        assert abs(orphans - 0.005 * rows) <= 4 * math.sqrt(0.005 * 0.995 * rows) if name != "customers.csv" else orphans == 0
+    n = sampling.known_labels(spark, sf0001).count()
+    assert (report["train.csv"]["rows"], report["eval.csv"]["rows"], report["answer_key.csv"]["rows"]) == (int(n * 0.7), n - int(n * 0.7), n - int(n * 0.7))
+    sampling.contest_pack_build_job(spark, sf0001, str(tmp_path / "b"))
+    a, b = ({name: sorted(line for f in (tmp_path / run / name).glob("part-*") for line in f.read_text().splitlines())
+             for name in report} for run in "ab")
+    assert a == b and len(a) == 6
+    assert a["eval.csv"][-1] == "customer_id"
+    states = {line.split(",")[6] for line in a["customers.csv"]}
+    assert any(s != s.strip() for s in states) and any(s.isupper() for s in states)
+
+
 def test_entity_split_with_labels(spark):
     df = spark.createDataFrame([(f"c{i}", i % 2) for i in range(50)] + [("c1", 1)], "customer_id string, y int")
     s = splits.entity_split(df, "customer_id", 0.3, 7, label="y")
