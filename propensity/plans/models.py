@@ -1,14 +1,9 @@
-"""MLlib baselines: propensity models on the starter features and challenge baselines.
+"""MLlib baselines: propensity models on the starter features and a boosted model on the whole master.
 
 Training data stays distributed: features are assembled with
 ``VectorAssembler`` and fitted by MLlib estimators; every metric is computed
 by the grouped metric operators with the model name as a group, so one job
 scores all models.
-
-The fraud, cashflow and loan answer keys hold only ids and targets.  Their
-baselines learn from what the tables do hold about each id: the predictions
-the teams submitted for it, pivoted to one column per team over the fixed
-team roster (a stacking baseline).  Ids are split 70/30 by a keyed draw.
 """
 
 from __future__ import annotations
@@ -19,20 +14,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.draws import keyed_uniform
 from propensity.operators import metrics
 from propensity.plans.campaign import submission_export
-from propensity.plans.leaderboard import load
 from propensity.plans.master import MASTER_COLUMNS, MODEL_FEATURES, master_from_root, standardized_features
 from propensity.operators.ordering import asc, desc, global_positions
 from propensity.operators.splits import shuffle_positions, three_way_split
-from propensity.session import table_dir
-from propensity.sources.files import materialize
-from propensity.sources.submissions import BY_NAME, land, registered_files
+from propensity.session import named_dir
+from propensity.sources.files import materialize, write_table
 from propensity.sources.tables import read_table
 
 SEED = 42
@@ -104,9 +96,13 @@ def ranking_report(scored: DataFrame, answers: DataFrame, by: Sequence[str]) ->
 
 
 def baseline_recommendation(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic and forest on the starter features, compared on the eval answers."""
+    """Logistic and forest on the starter features, compared on the eval answers.
+
+    The share of positive training labels is written to ``named_dir(spark, "training_positive_rate")``.
+    """
     labels = read_table(spark, root, "train_labels")
-    materialize(labels.agg(F.avg("adopted_new_product").alias("positive_rate")), "training_positive_rate")
+    rate = labels.agg(F.avg("adopted_new_product").alias("positive_rate"))
+    write_table(rate, named_dir(spark, "training_positive_rate"))
     train, evals = propensity_inputs(spark, root)
     lr = _probability(logistic(train, "adopted_new_product").fit(train).transform(evals)).withColumn(
         "model", F.lit("logistic"))
@@ -118,103 +114,22 @@ def baseline_recommendation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def starter_submission(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic propensity per eval customer, written as the two-column submission; its quality is written too."""
+    """Logistic propensity per eval customer.
+
+    The two-column submission is written to ``named_dir(spark, "starter_submission_csv")`` and its ROC
+    area and precisions to ``named_dir(spark, "starter_submission_quality")``.
+    """
     probs = logistic_propensity(spark, root).select("customer_id", F.col("probability").alias("adoption_probability"))
     sub = materialize(probs, "starter_probabilities")
     ranked = global_positions(sub, [desc("adoption_probability"), asc("customer_id")], rank_col="campaign_rank")
-    submission_export(ranked, table_dir(spark, "starter_submission_csv"))
+    submission_export(ranked, named_dir(spark, "starter_submission_csv"))
     report = ranking_report(sub.select("customer_id", F.col("adoption_probability").alias("probability"),
                                        F.lit("starter").alias("model")),
                             read_table(spark, root, "adoption_answers"), ["model"])
-    materialize(report, "starter_submission_quality")
+    write_table(report, named_dir(spark, "starter_submission_quality"))
     return sub
 
 
-# ---------------------------------------------------------------- challenge baselines
-
-def stacked_features(spark: SparkSession, root: str, challenge: str) -> tuple[DataFrame, list[str]]:
-    """Per answer id: truth, truth flag and the predictions of each visible team with a file for the challenge.
-
-    Repeated ids are averaged and an id a team left out counts 0.  The team
-    list comes from the file listing, one column (or two) per listed file.
-    """
-    subs = load(spark, root)
-    c = BY_NAME[challenge]
-    teams = sorted(r["team"] for r in registered_files(subs.files).where(F.col("challenge") == challenge)
-                   .select("team").distinct().collect())
-    landed = land(subs.rows).where(F.col("challenge") == challenge)
-    per = landed.groupBy("id", "team").agg(F.avg("prediction").alias("p"), F.avg("flag").alias("f"))
-    values = [F.first("p").alias("p")] + ([F.first("f").alias("f")] if len(c.predictions) > 1 else [])
-    wide = per.groupBy("id").pivot("team", teams).agg(*values)
-    cols = [x for x in wide.columns if x != "id"]
-    keys = subs.keys.where(F.col("challenge") == challenge).select("id", "truth", "truth_flag")
-    feats = keys.join(wide, "id", "left")
-    renamed = {x: f"x{i}" for i, x in enumerate(cols)}
-    feats = feats.select("id", "truth", "truth_flag",
-                         *[F.coalesce(F.col(f"`{x}`").cast("double"), F.lit(0.0)).alias(renamed[x]) for x in cols])
-    split = F.when(keyed_uniform("id", f"split:{c.name}", SEED) < 0.7, "train").otherwise("eval")
-    return feats.withColumn("split", split), list(renamed.values())
-
-
-def _fit_score(train: DataFrame, test: DataFrame, estimator, name: str, out: str, probability: bool) -> DataFrame:
-    model = estimator.fit(train)
-    scored = model.transform(test)
-    if probability:
-        scored = _probability(scored).withColumnRenamed("probability", out)
-    else:
-        scored = scored.withColumnRenamed("prediction", out)
-    return scored.select("id", "truth", "truth_flag", out, F.lit(name).alias("model"))
-
-
-def amount_models(spark: SparkSession, root: str, challenge: str, which: Sequence[str]) -> DataFrame:
-    """Regression baselines ('linear', 'forest') on the stacked features: (challenge, model, metric, value)."""
-    feats, cols = stacked_features(spark, root, challenge)
-    data = materialize(_assemble(feats, cols).drop(*cols), f"stacked_{challenge}")
-    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "eval")
-    estimators = {"linear": LinearRegression(labelCol="truth", regParam=0.0, solver="normal"),
-                  "forest": RandomForestRegressor(labelCol="truth", numTrees=FOREST_TREES, featureSubsetStrategy="all",
-                                                  seed=SEED, maxDepth=10)}
-    scored = None
-    for name in which:
-        s = _fit_score(train, test, estimators[name], name, "pred", False)
-        scored = s if scored is None else scored.unionByName(s)
-    err = metrics.regression_errors(scored.withColumnRenamed("pred", "prediction"), ["model"])
-    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("rmse", "mae", "r2")])
-    return err.select(F.lit(challenge).alias("challenge"), "model", F.inline(rows))
-
-
-def flag_models(spark: SparkSession, root: str, challenge: str) -> DataFrame:
-    """Classifier baselines ('logistic', 'forest') on the flag: AUC-ROC of probabilities and F1 at 0.5."""
-    feats, cols = stacked_features(spark, root, challenge)
-    data = materialize(_assemble(feats, cols).drop(*cols).withColumn("label", F.col("truth_flag").cast("double")),
-                       f"stacked_flags_{challenge}")
-    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "eval")
-    scored = _fit_score(train, test, logistic(train, "label"), "logistic", "score", True).unionByName(
-        _fit_score(train, test, forest_classifier("label"), "forest", "score", True))
-    pairs = scored.select("model", "id", "score", F.col("truth_flag").alias("label"))
-    auc = metrics.auc_from_curve(metrics.score_curve(pairs, ["model"]), ["model"]).select(
-        "model", F.lit("auc_roc").alias("metric"), F.col("auc_roc").alias("value"))
-    f1 = metrics.f1_counts(pairs, ["model"], 0.5).select("model", F.lit("f1").alias("metric"), F.col("f1").alias("value"))
-    return auc.unionByName(f1).select(F.lit(challenge).alias("challenge"), "model", "metric", "value")
-
-
-def baseline_fraud(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic and forest fraud baselines: AUC-PR, F1 at 0.5 and recall at 5% FPR."""
-    feats, cols = stacked_features(spark, root, "fraud_detection")
-    data = materialize(_assemble(feats, cols).drop(*cols).withColumn("label", F.col("truth")), "stacked_fraud")
-    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "eval")
-    scored = _fit_score(train, test, logistic(train, "label"), "logistic", "score", True).unionByName(
-        _fit_score(train, test, forest_classifier("label"), "forest", "score", True))
-    pairs = scored.select("model", "id", "score", F.col("truth").cast("int").alias("label"))
-    curve = metrics.score_curve(pairs, ["model"])
-    pr = metrics.auc_pr_from_curve(curve, ["model"]).select("model", F.lit("auc_pr").alias("metric"),
-                                                            F.col("auc_pr").alias("value"))
-    f1 = metrics.f1_counts(pairs, ["model"], 0.5).select("model", F.lit("f1").alias("metric"), F.col("f1").alias("value"))
-    rec = metrics.recall_at_fpr(metrics.roc_points(curve, ["model"]), ["model"], 0.05).select(
-        "model", F.lit("recall_at_5_fpr").alias("metric"), F.col("recall").alias("value"))
-    return pr.unionByName(f1).unionByName(rec)
-
-
 # ---------------------------------------------------------------- boosted model and attribution
 
 CATEGORICAL = ["state", "age_bucket"]
@@ -322,31 +237,6 @@ def starter_submission_job(spark: SparkSession, root: str) -> DataFrame:
     return starter_submission(spark, root)
 
 
-def linear_amount_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return amount_models(spark, root, "cashflow_shortfall", ["linear"]).unionByName(
-        amount_models(spark, root, "loan_default", ["linear"]))
-
-
-def forest_amount_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return amount_models(spark, root, "cashflow_shortfall", ["forest"]).unionByName(
-        amount_models(spark, root, "loan_default", ["forest"]))
-
-
-def baseline_amount_flag_job(spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    for ch in ("cashflow_shortfall", "loan_default"):
-        parts.append(amount_models(spark, root, ch, ["linear", "forest"]))
-        parts.append(flag_models(spark, root, ch))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def baseline_fraud_job(spark: SparkSession, root: str) -> DataFrame:
-    return baseline_fraud(spark, root)
-
-
 def boosted_model_report_job(spark: SparkSession, root: str) -> DataFrame:
     return boosted_model_report(spark, root)
 

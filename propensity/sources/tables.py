@@ -41,6 +41,18 @@ SCHEMAS: dict[str, T.StructType] = {
     "fraud_answers": _schema(("transaction_id", S), ("is_fraud", I)),
     "cashflow_answers": _schema(("business_id", S), ("cashflow_shortfall_amount", D), ("shortfall_flag", I)),
     "loan_answers": _schema(("loan_id", S), ("days_to_early_default", D), ("default_flag", I)),
+    "transactions": _schema(
+        ("transaction_id", S), ("merchant_category", S), ("entry_mode", S), ("amount", D), ("km_from_home", D),
+        ("minutes_since_previous", D), ("declines_24h", D), ("card_age_days", D),
+    ),
+    "businesses": _schema(
+        ("business_id", S), ("industry", S), ("monthly_revenue", D), ("monthly_costs", D), ("overdue_payables", D),
+        ("cash_balance", D), ("late_invoice_share", D), ("years_trading", D),
+    ),
+    "loans": _schema(
+        ("loan_id", S), ("purpose", S), ("loan_amount", D), ("interest_rate", D), ("term_months", D),
+        ("debt_to_income", D), ("borrower_credit_score", D), ("part_payments_12m", D),
+    ),
     "submission_files": _schema(
         ("file_path", S), ("team", S), ("file_name", S), ("header", T.ArrayType(S, True)),
         ("modified_at", T.TimestampType()),
