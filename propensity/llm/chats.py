@@ -66,6 +66,11 @@ def best_path(roles: Sequence[int], start: int, end: int | None = None) -> tuple
     return costs.get(end, FAR), states[::-1][1:]
 
 
+def escaped(text: str | None) -> str:
+    """``text`` with ``<|`` as ``<||``, so that no turn can hold a mark; replacing it back restores the text."""
+    return (text or "").replace("<|", "<||")
+
+
 def render(turns: Sequence[dict], start: int, end: int | None, last: bool) -> dict:
     """Text and repair counts of one part of a conversation."""
     codes = [role_code(t["role"]) for t in turns]
@@ -84,7 +89,7 @@ def render(turns: Sequence[dict], start: int, end: int | None, last: bool) -> di
                 state = role
             counts["inserted"] += bool(between)
         counts["relabelled"] += new != code
-        out.append(turn["text"] or "")
+        out.append(escaped(turn["text"]))
         state = new
     return {"text": "".join(out) + ("<|end|>\n" if last else ""), "turns": len(turns), "cost": cost, **counts}
 
@@ -125,7 +130,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """(conv_id, part, text, turns, cost, merged, relabelled, inserted) from (conv_id, turn, role, text).
 
     Turns are taken by number, then role and text; repeated rows stay repeated
-    turns.  Unknown and null roles are guessed, and null texts are empty.  A
+    turns.  Unknown and null roles are guessed, and null texts are empty.  Marks
+    inside a text are escaped, so it can't open a turn of its own.  A
     conversation has one row unless its turn numbers span more than ``PART``;
     the texts of its parts then join to the whole.
     """

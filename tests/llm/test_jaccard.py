@@ -104,3 +104,14 @@ def test_components_of_long_chains(spark):
 def test_a_batch_with_few_words(text):
     values, offsets = shingle_sets(pa.array([text]), 5)
     assert len(values) == 1 and offsets.tolist() == [0, 1]
+
+
+def test_texts_joined_by_their_leader_are_not_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    rows = [(i, 7, 400, 50) for i in range(400)]
+    families = spark.createDataFrame(rows, "id long, component long, texts long, size long")
+    joined = spark.createDataFrame([(i, 0) for i in range(392)], "id long, component long")
+    alone = jaccard._units(families, joined.limit(0), 80).count()
+    units = jaccard._units(families, joined, 80).toPandas().groupby("unit")["id"].agg(set)
+    assert units.map(len).sum() < 0.1 * alone
+    assert all(any({a, b} <= u for u in units) for a in range(392, 400) for b in range(0, 392, 17))
