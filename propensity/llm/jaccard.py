@@ -1,12 +1,12 @@
 """Near-duplicate groups by the Jaccard similarity of word shingles.
 
 Texts with equal shingle sets are joined first.  Signatures of parts of each
-set then bring similar texts into families, and inside a family a sparse
+set then bring similar texts into common families, and inside a family a sparse
 product of the text-by-shingle matrix, a block of texts at a time, counts the
 shingles that each pair shares.  Pairs whose sizes alone rule out the wanted
 similarity are discarded.  In large families every text first meets its
-leader, the first text that shares a signature with it; texts that are joined
-that way need not be compared again.
+leader and a block of others; texts that are joined that way need not be
+compared again.
 """
 
 from __future__ import annotations
@@ -171,44 +171,44 @@ def _links(frame: pd.DataFrame, similarity: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _leader_units(large: DataFrame, leaders: DataFrame) -> DataFrame:
+def _leader_units(large: DataFrame) -> DataFrame:
     """(id, unit): every text of a large family in a unit with its leader; a leader's texts are cut into blocks."""
     parts = F.ceil(F.col("texts") / BLOCK)
-    followers = large.join(leaders, "id").withColumn("unit", F.xxhash64("leader", F.pmod(F.xxhash64("id"), parts)))
-    return followers.select("id", "unit").unionByName(followers.select(F.col("leader").alias("id"), "unit").distinct())
+    cut = large.withColumn("unit", F.xxhash64("leader", F.pmod(F.xxhash64("id"), parts)))
+    return cut.select("id", "unit").unionByName(cut.select(F.col("leader").alias("id"), "unit")).distinct()
 
 
 def _units(sized: DataFrame, joined: DataFrame, similarity: int) -> DataFrame:
     """(id, unit): texts that must be compared share a unit of at most about two blocks.
 
-    ``sized`` holds (id, component, texts, size), the last two being the texts
+    ``sized`` holds (id, leader, texts, size), the last two being the texts
     of the family and the shingles of the text, and ``joined`` (id, component)
     for texts that are known to be linked.  A family larger than a block is cut
     by size class, by large groups of linked texts and by hash.  Every block
     then meets the blocks of its own size class and of the next one, but for
     those of its own linked group.
     """
-    small_units = sized.where(F.col("texts") <= BLOCK).select("id", F.xxhash64("component").alias("unit"))
+    small_units = sized.where(F.col("texts") <= BLOCK).select("id", F.xxhash64("leader").alias("unit"))
     groups = joined.select("id", F.col("component").alias("linked"))
     sizes = groups.groupBy("linked").count().where(F.col("count") > BLOCK // 4).select("linked")
     groups = groups.join(sizes, "linked")
     ends = size_bounds(similarity)
     band = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e < F.col("size")))
     large = sized.where(F.col("texts") > BLOCK).join(groups, "id", "left").withColumn("band", band)
-    large = stored(large.select("id", "component", "band", "linked"), "large-families")
-    counts = large.groupBy("component", "band", "linked").count()
+    large = stored(large.select("id", "leader", "band", "linked"), "large-families")
+    counts = large.groupBy("leader", "band", "linked").count()
     counts = counts.withColumn("parts", F.ceil(F.col("count") / BLOCK)).drop("count")
-    near = counts.select("component", F.col("band").alias("other"), F.col("linked").alias("other_linked"), F.col("parts").alias("other_parts"))
+    near = counts.select("leader", F.col("band").alias("other"), F.col("linked").alias("other_linked"), F.col("parts").alias("other_parts"))
     apart = F.coalesce(F.col("linked") != F.col("other_linked"), F.lit(True))  # texts without a large group meet each other
-    meets = counts.join(near, "component").where((F.abs(F.col("band") - F.col("other")) <= 1) & apart)
-    same_cell = [F.col(f"l.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("component", "band", "linked")]
+    meets = counts.join(near, "leader").where((F.abs(F.col("band") - F.col("other")) <= 1) & apart)
+    same_cell = [F.col(f"l.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("leader", "band", "linked")]
     meets = large.alias("l").join(meets.alias("m"), same_cell).select("l.*", "m.parts", "m.other", "m.other_linked", "m.other_parts")
     meets = meets.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     meets = meets.withColumn("other_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)))
     none = F.lit(-1).cast("long")
     here = F.struct("band", F.coalesce("linked", none).alias("linked"), "part")
     there = F.struct(F.col("other").alias("band"), F.coalesce("other_linked", none).alias("linked"), F.col("other_part").alias("part"))
-    pair = F.xxhash64("component", F.least(here, there), F.greatest(here, there))
+    pair = F.xxhash64("leader", F.least(here, there), F.greatest(here, there))
     return small_units.unionByName(meets.select("id", pair.alias("unit")).distinct())
 
 
@@ -235,11 +235,12 @@ def near_duplicates(
     marks = marks.select("id", "size", F.explode("marks").alias("mark"))
     leaders = marks.groupBy("mark").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     joined = marks.join(leaders.drop("n"), "mark").where("id != leader")
-    joined = stored(joined.select("id", "leader").distinct(), "shared-signatures")
-    families = connected_components(joined.select(F.col("id").alias("a"), F.col("leader").alias("b")))
-    counts = families.groupBy("component").agg(F.count("*").alias("texts"))
-    families = stored(families.join(counts, "component").join(described.select("id", "size"), "id"), "families")
-    texts = rows.join(families.select("id"), "id")
+    # a family is a leader with all that share a signature of which it is the first text, so similar texts have one in common
+    joined = joined.select("id", "leader").unionByName(joined.select(F.col("leader").alias("id"), "leader")).distinct()
+    joined = stored(joined, "shared-signatures")
+    counts = joined.groupBy("leader").agg(F.count("*").alias("texts"))
+    families = stored(joined.join(counts, "leader").join(described.select("id", "size"), "id"), "families")
+    texts = rows.join(families.select("id").distinct(), "id")
     sets = stored(texts.mapInArrow(lambda b: _sets(b, words), "id long, shingles binary"), "shingle-sets")
 
     def compared(units: DataFrame) -> DataFrame:
@@ -248,8 +249,7 @@ def near_duplicates(
         work = units.join(sets, "id").withColumn("task", F.pmod(F.xxhash64("unit"), F.lit(tasks)))
         return stored(work.groupBy("task").applyInPandas(lambda f: _links(f, similarity), "a long, b long"), "linked-texts")
 
-    leaders = joined.groupBy("id").agg(F.min("leader").alias("leader"))
-    led = compared(_leader_units(families.where(F.col("texts") > BLOCK), leaders))
+    led = compared(_leader_units(families.where(F.col("texts") > BLOCK)))
     links = compared(_units(families, connected_components(led), similarity)).unionByName(led)
     # copies hang on their first text, which keeps its links
     groups = connected_components(links.unionByName(copies))

@@ -77,7 +77,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return value[fresh], np.searchsorted(text[fresh], np.arange(len(counts) + 1))
 
 
-def chunks(batch: pa.RecordBatch, column: int, most_bytes: int = 8_000_000):
+def chunks(batch: pa.RecordBatch, column: int, most_bytes: int = 2_000_000):
     """Slices of a batch whose texts have about ``most_bytes`` together; a longer text is a slice of its own."""
     _, offsets = utf8(batch.column(column))
     start = 0

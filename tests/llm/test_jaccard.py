@@ -109,7 +109,7 @@ def test_a_batch_with_few_words(text):
 def test_texts_joined_by_their_leader_are_not_compared_again(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 8)
     rows = [(i, 7, 400, 50) for i in range(400)]
-    families = spark.createDataFrame(rows, "id long, component long, texts long, size long")
+    families = spark.createDataFrame(rows, "id long, leader long, texts long, size long")
     joined = spark.createDataFrame([(i, 0) for i in range(392)], "id long, component long")
     alone = jaccard._units(families, joined.limit(0), 80).count()
     units = jaccard._units(families, joined, 80).toPandas().groupby("unit")["id"].agg(set)
