@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from propensity.llm.components import connected_components
 from propensity.llm.shingles import chunks, mixed, shingle_sets
-from propensity.llm.tables import stored
+from propensity.llm.tables import sent_if_small, stored
 
 BANDS, SLOTS = 40, 4
 BLOCK = 1024
@@ -231,7 +231,7 @@ def near_duplicates(
     equal = described.where("size > 0").groupBy("set_a", "set_b", "size").agg(F.min("id").alias("first"))
     same = described.select("id", "size", "set_a", "set_b").join(equal, ["set_a", "set_b", "size"])
     copies = stored(same.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")), "equal-sets")
-    marks = described.join(copies, described["id"] == copies["a"], "left_anti")
+    marks = described.join(sent_if_small(copies.select(F.col("a").alias("id"))), "id", "left_anti")
     marks = marks.select("id", "size", F.explode("marks").alias("mark"))
     leaders = marks.groupBy("mark").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     joined = marks.join(leaders.drop("n"), "mark").where("id != leader")
@@ -240,13 +240,13 @@ def near_duplicates(
     joined = stored(joined, "shared-signatures")
     counts = joined.groupBy("leader").agg(F.count("*").alias("texts"))
     families = stored(joined.join(counts, "leader").join(described.select("id", "size"), "id"), "families")
-    texts = rows.join(families.select("id").distinct(), "id")
+    texts = rows.join(sent_if_small(stored(families.select("id").distinct(), "compared-texts")), "id")
     sets = stored(texts.mapInArrow(lambda b: _sets(b, words), "id long, shingles binary"), "shingle-sets")
 
     def compared(units: DataFrame) -> DataFrame:
         units = stored(units, "comparison-units")
         tasks = max(1, units.count() // BLOCK)
-        work = units.join(sets, "id").withColumn("task", F.pmod(F.xxhash64("unit"), F.lit(tasks)))
+        work = sets.join(sent_if_small(units), "id").withColumn("task", F.pmod(F.xxhash64("unit"), F.lit(tasks)))
         return stored(work.groupBy("task").applyInPandas(lambda f: _links(f, similarity), "a long, b long"), "linked-texts")
 
     led = compared(_leader_units(families.where(F.col("texts") > BLOCK)))

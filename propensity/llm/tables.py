@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from propensity.session import table_dir
 
@@ -26,6 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(keys: DataFrame, rows: int = 4_000_000) -> DataFrame:
+    """A written table of one or two numbers per row, marked for broadcast if it has at most ``rows`` rows.
+
+    Beside whole texts or sets, that is far cheaper than shuffling those.  Longer tables are joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= rows else keys
+
+
 def stored_buckets(df: DataFrame, name: str, key: str, buckets: int) -> tuple[DataFrame, int]:
     """Write ``df`` once, bucketed by ``key``; returns the table and its number of buckets.
 
