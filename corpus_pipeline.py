@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.llm import jaccard, language, leaks, packing, secrets
-from propensity.llm.tables import free_name, stored
+from propensity.llm.tables import free_name, sent_if_small, stored
 
 
 def _without(docs: DataFrame, judged: DataFrame, name: str) -> DataFrame:
     """``docs`` but for the texts whose hash is in ``judged``, which is written first so that the join knows its size."""
-    dropped = stored(judged.select("text_hash").distinct(), name)
+    dropped = sent_if_small(stored(judged.select("text_hash").distinct(), name))
     return docs.join(dropped, F.xxhash64("text") == dropped["text_hash"], "left_anti")
 
 
@@ -50,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     groups = jaccard.near_duplicates(numbered, key=row).join(numbered.select(row, "doc_id"), row)
     rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row).alias("row"))
     first = groups.groupBy("component_id").agg(F.min(rank)["row"].alias(row))
-    dropped = stored(groups.join(first, row, "left_anti").select(row), "near-duplicates")
+    dropped = sent_if_small(stored(groups.join(first, row, "left_anti").select(row), "near-duplicates"))
     return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
