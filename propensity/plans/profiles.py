@@ -52,20 +52,42 @@ def null_counts(name: str, df: DataFrame) -> DataFrame:
     return wide.select(F.lit(name).alias("table_name"), F.inline(rows))
 
 
+def _exact_counts(df: DataFrame) -> DataFrame:
+    """(column, total, count, nunique) of every column that has a row.
+
+    Cells become narrow (column, value) rows that are combined before they are
+    shuffled, so no task gathers a column's values and no whole row is copied.
+    """
+    def text(c: str) -> Column:
+        value = (F.col(c) + F.lit(0.0)) if _is_double(df, c) else F.col(c)  # -0.0 counts as 0.0
+        return F.when(~is_missing(c, _is_double(df, c)), value.cast("string"))
+
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column"), text(c).alias("value"))
+                                         for i, c in enumerate(df.columns)])))
+    values = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cells"))
+    return values.groupBy("column").agg(
+        F.sum("cells").alias("total"), F.sum(F.when(F.col("value").isNotNull(), F.col("cells")).otherwise(0)).alias("count"),
+        F.count("value").alias("nunique"))
+
+
+def _approximate_counts(df: DataFrame, rsd: float) -> DataFrame:
+    """The same with sketches of the distinct values, in one pass without a shuffle of values."""
+    present = [F.when(~is_missing(c, _is_double(df, c)), F.col(c)) for c in df.columns]
+    wide = df.agg(F.count(F.lit(1)).alias("total"), *[F.count(v).alias(f"count_{i}") for i, v in enumerate(present)],
+                  *[F.approx_count_distinct(v, rsd).alias(f"nunique_{i}") for i, v in enumerate(present)])
+    return wide.select("total", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("column"), F.col(f"count_{i}").alias("count"), F.col(f"nunique_{i}").alias("nunique"))
+        for i in range(len(present))]))).select("column", "total", "count", "nunique")
+
+
 def column_profile(name: str, df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per column: dtype, non-missing count, distinct values, nulls and their shares (4 places, half even)."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in df.columns:
-        present = F.when(~is_missing(c, _is_double(df, c)), F.col(c))
-        aggs.append(F.count(present).alias(f"count_{c}"))
-        distinct = F.approx_count_distinct(present, rsd) if approximate else F.count_distinct(present)
-        aggs.append(distinct.alias(f"nunique_{c}"))
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(_dtype(df, c)).alias("dtype"),
-                              F.col(f"count_{c}").alias("count"), F.col(f"nunique_{c}").cast("long").alias("nunique"))
-                     for c in df.columns])
-    long = wide.select("_n", F.inline(rows))
-    n = F.col("_n")
+    columns = df.sparkSession.createDataFrame([(i, c, _dtype(df, c)) for i, c in enumerate(df.columns)],
+                                              "column int, column_name string, dtype string")
+    counts = _approximate_counts(df, rsd) if approximate else _exact_counts(df)
+    # one row per column on both sides; a table without rows has no cells to count
+    long = columns.join(F.broadcast(counts), "column", "left").na.fill(0, ["total", "count", "nunique"])
+    n = F.col("total")
     return long.select(
         F.lit(name).alias("table_name"), "column_name", "dtype", "count", "nunique",
         (n - F.col("count")).alias("null"), F.col("count").alias("not_null"),
