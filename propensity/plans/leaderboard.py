@@ -21,10 +21,9 @@ from propensity.sources.files import checkpointed, materialize
 from propensity.sources.submissions import BY_NAME, CHALLENGES, answer_keys, land, registered_files, roster
 from propensity.sources.tables import read_table
 
-# Scoring failure texts, as the underlying metric libraries word them.
-ONE_CLASS_MESSAGE = "Only one class present in y_true. ROC AUC score is not defined in that case."
-NON_BINARY_FLAG_MESSAGE = ("Target is multiclass but average='binary'. Please choose another average setting, "
-                           "one of [None, 'micro', 'macro', 'weighted'].")
+# Why a valid file can't be scored.
+ONE_CLASS_MESSAGE = "all matched customers have the same label, so a ranking can't be judged"
+NON_BINARY_FLAG_MESSAGE = "predicted flags must be 0 or 1"
 NO_FILE_MESSAGE = "no submission file found"
 
 # Primary metric of each challenge, averaged into the composite score.
@@ -570,8 +569,8 @@ validation AS (
 valid AS (SELECT team, challenge FROM registered EXCEPT SELECT team, challenge FROM validation),
 failures AS (
   SELECT team, challenge, CASE WHEN challenge = 'product_recommendation'
-      THEN 'Only one class present in y_true. ROC AUC score is not defined in that case.'
-    ELSE 'Target is multiclass but average=''binary''. Please choose another average setting, one of [None, ''micro'', ''macro'', ''weighted''].' END AS message
+      THEN 'all matched customers have the same label, so a ranking can''t be judged'
+    ELSE 'predicted flags must be 0 or 1' END AS message
   FROM pairs JOIN valid USING (team, challenge) GROUP BY team, challenge
   HAVING (challenge = 'product_recommendation' AND count(DISTINCT truth) < 2)
     OR (challenge IN ('cashflow_shortfall', 'loan_default') AND count(*) FILTER (WHERE trunc(flag) NOT IN (0, 1)) > 0)),

@@ -169,14 +169,15 @@ def boosted_model_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_shapley(model, rows: DataFrame, background: DataFrame, cols: Sequence[str], key: str,
-                    permutations: int = 8, output: str = "probability") -> DataFrame:
+                    permutations: int = 8, output: str = "probability", first: int = 0) -> DataFrame:
     """Per row and feature, the sampled Shapley value of the model output (Strumbelj and Kononenko).
 
     Each row is paired with ``permutations`` random feature orders and one
     background row each (keyed draws).  Along an order the features switch from
     the background's values to the row's one at a time; all hybrid points are
     scored by one ``model.transform`` and each consecutive difference is
-    credited to the switched feature.  Returns (key, feature_index, phi).
+    credited to the switched feature.  Orders are numbered from ``first``, and
+    every number has its own draws.  Returns (key, feature_index, phi).
     """
     k = len(cols)
     vec = F.array(*[F.col(c).cast("double") for c in cols])
@@ -185,7 +186,7 @@ def sampled_shapley(model, rows: DataFrame, background: DataFrame, cols: Sequenc
     n_bg = bg_rows.count()
     bg = shuffle_positions(bg_rows, "_bg_key", "background", SEED).select(
         (F.col("_pos") - 1).cast("long").alias("_b"), "bg")
-    trials = test.select(key, "x", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("perm"))
+    trials = test.select(key, "x", F.explode(F.sequence(F.lit(first), F.lit(first + permutations - 1))).alias("perm"))
     trial_key = F.concat_ws(":", F.col(key).cast("string"), F.col("perm").cast("string"))
     trials = trials.withColumn("_b", F.floor(keyed_uniform(trial_key, "background", SEED) * n_bg).cast("long"))
     trials = trials.join(bg, "_b", "inner").withColumn("_tk", trial_key)
@@ -207,15 +208,41 @@ def sampled_shapley(model, rows: DataFrame, background: DataFrame, cols: Sequenc
     return credited.groupBy(key, "feature_index").agg(F.avg("delta").alias("phi"))
 
 
-def feature_attribution(spark: SparkSession, root: str, permutations: int = 8) -> DataFrame:
-    """Boosted-model features ranked by mean absolute sampled Shapley value over the test rows."""
+def attribution(model, rows: DataFrame, background: DataFrame, cols: Sequence[str], key: str, tolerance: float = 0.05,
+                most_rounds: int = 6, permutations: int = 8, output: str = "probability") -> DataFrame:
+    """(feature, mean_abs_shap, error): the mean absolute Shapley value per feature, and its sampling error.
+
+    Noise makes the mean of absolute estimates too large.  Estimates that take
+    each row's sign from the other rounds come out too small instead, and near 0
+    for a feature without effect.  The value is the middle of the two and the
+    error half of their distance.  Orders are drawn in rounds until every error
+    is at most ``tolerance`` times the largest value, or ``most_rounds`` are done.
+    """
+    found = None
+    for turn in range(max(2, most_rounds)):
+        phi = sampled_shapley(model, rows, background, cols, key, permutations, output, first=turn * permutations)
+        phi = materialize(phi.withColumn("turn", F.lit(turn)), "attribution-round")
+        found = phi if found is None else found.unionByName(phi)
+        if turn == 0:
+            continue
+        every = F.sum("phi").over(Window.partitionBy(key, "feature_index"))
+        ends = found.select("feature_index", (F.signum(every) * F.col("phi")).alias("high"),
+                            (F.signum(every - F.col("phi")) * F.col("phi")).alias("low"))
+        high, low = F.avg("high"), F.avg("low")
+        result = materialize(ends.groupBy("feature_index").agg(
+            ((high + low) / 2).alias("mean_abs_shap"), ((high - low) / 2).alias("error")), "attribution")
+        worst = result.agg(F.max("error"), F.max("mean_abs_shap")).first()
+        if worst[0] is None or worst[0] <= tolerance * worst[1]:
+            break
+    names = F.array(*[F.lit(c) for c in cols])
+    return result.select(names[F.col("feature_index")].alias("feature"), "mean_abs_shap", "error")
+
+
+def feature_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted-model features ranked by mean absolute Shapley value over the test rows, with sampling errors."""
     data, cols = boosted_inputs(spark, root)
     model, _ = boosted_model(data, cols)
-    phi = sampled_shapley(model, data.where(F.col("part") == "test"), data.where(F.col("part") == "train"),
-                          cols, "customer_id", permutations)
-    names = F.array(*[F.lit(c) for c in cols])
-    mean_abs = phi.groupBy("feature_index").agg(F.avg(F.abs("phi")).alias("mean_abs_shap"))
-    out = mean_abs.select(names[F.col("feature_index")].alias("feature"), "mean_abs_shap")
+    out = attribution(model, data.where(F.col("part") == "test"), data.where(F.col("part") == "train"), cols, "customer_id")
     return out.withColumn("position", F.row_number().over(Window.orderBy(F.desc("mean_abs_shap"), "feature")))
 
 

@@ -57,6 +57,23 @@ def test_sampled_shapley_is_exact_for_a_linear_model(spark):
         assert np.min(np.max(np.abs(bgs - implied), axis=1)) < 1e-6
 
 
+def test_attribution_is_right_within_its_error(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(200, 4))
+    y = X @ np.array([2.0, -1.0, 0.5, 0.0]) + rng.normal(size=200) * 0.01
+    df = spark.createDataFrame([(f"r{i}", *map(float, X[i]), float(y[i])) for i in range(200)],
+                               "id string, a double, b double, c double, useless double, y double")
+    cols = ["a", "b", "c", "useless"]
+    model = LinearRegression(labelCol="y", regParam=0.0, solver="normal").fit(models._assemble(df, cols))
+    rows = models.attribution(model, df.where("id < 'r15'"), df, cols, "id", tolerance=0.05, output="prediction").collect()
+    got = {r["feature"]: r for r in rows}
+    chosen = np.array([f"r{i}" < "r15" for i in range(200)])
+    exact = np.abs((X[chosen] - X.mean(0)) * model.coefficients.toArray()).mean(0)
+    values = [got[c]["mean_abs_shap"] for c in cols]
+    assert all(0 <= r["error"] <= 0.05 * max(values) for r in rows)
+    assert np.allclose(values, exact, rtol=0.1, atol=0.01), (values, exact)
+
+
 def _auc(spark, scored, sf001, col):
     from propensity.operators import metrics
     answers = spark.read.parquet(f"{sf001}/adoption_answers.parquet")
