@@ -193,10 +193,12 @@ def sampled_shapley(model, rows: DataFrame, background: DataFrame, cols: Sequenc
     draws = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
         keyed_uniform(F.concat_ws(":", F.col("_tk"), i.cast("string")), "order", SEED).alias("u"), i.alias("i")))
     trials = trials.withColumn("order", F.transform(F.array_sort(draws), lambda s: s["i"]))
-    steps = trials.select(key, "perm", "x", "bg", "order", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("step"))
+    # where each feature stands in the order, once per order and not once per step
     rank_of = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.array_position(F.col("order"), i) - 1)
+    trials = trials.withColumn("rank_of", rank_of)
+    steps = trials.select(key, "perm", "x", "bg", "order", "rank_of", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("step"))
     hybrid = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                         lambda i: F.when(rank_of[i] < F.col("step"), F.col("x")[i]).otherwise(F.col("bg")[i]))
+                         lambda i: F.when(F.col("rank_of")[i] < F.col("step"), F.col("x")[i]).otherwise(F.col("bg")[i]))
     points = steps.withColumn("features", array_to_vector(hybrid))
     scored = model.transform(points)
     if output == "probability":
