@@ -2,21 +2,24 @@
 
 Every window of ``length`` bytes belongs to the smallest hash of the short
 grams inside it, its mark.  Equal windows have equal marks, so comparing marks
-finds the texts that can share a window at all.  Neighbouring windows with one
-mark form a stretch; stretches that are copied whole are settled by one
-comparison.  The windows of the others are sorted as suffixes: each task writes
-front-coded sorted runs, dealt by a hash of the window, and the runs meet in a
-loser tree that knows how long a prefix each pair shares and never compares it
-again.
-
-Texts are written once, in blocks of a few megabytes that are bucketed by block.
+rules out most text.  Neighbouring windows with one mark form a stretch.
+
+What may be copied is decided by a distributed merge sort, first of whole
+stretches and then of the single windows of stretches that share a mark but
+differ.  Each block of texts writes sorted front-coded runs: of every string
+only the bytes after the prefix that it shares with the one before.  The runs
+of a task meet in a loser tree that knows how long a prefix each pair shares and
+never compares it again.  Only strings that are equal there are removed.
+
+Texts are written once, in blocks of about a megabyte that are bucketed by block.
 Later steps bring packed arrays to the blocks, so no text is shuffled.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +30,16 @@ from propensity.llm.shingles import _BACK, _BYTE, _STEP, _powers, chunks, mixed,
 from propensity.llm.tables import stored, stored_buckets
 
 #: Long enough that unrelated texts rarely share one.
-GRAM = 32
-#: Windows that one task merges at a time, about.
+GRAM = 24
+#: Strings in a run and windows that one task merges, about.
 MERGED = 400_000
 #: Bytes hashed at a time, so that the arrays stay in the processor's cache.
 PIECE = 1 << 17
 #: Bytes of text whose marks one group compares, and bytes of text in a bucket, about.
 COMPARED, BUCKET = 16_000_000, 32_000_000
+#: Leading bytes of a stretch's sort key that hold its mark.
+MARK = 4
+RUN = "task long, block long, shared binary, suffixes binary, ids binary, counts binary, spans binary, again binary"
 
 
 def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -61,7 +67,10 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Mark, text, first window and number of windows of every stretch; windows never cross texts."""
+    """Mark, text, first window and number of windows of every stretch; windows never cross texts.
+
+    Where a gram repeats at once, a stretch could grow without bound; it is cut after as many windows as hold one gram.
+    """
     if len(data) < length:
         return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     marks = _sliding(gram_hashes(data), length - GRAM + 1, np.minimum)
@@ -76,19 +85,20 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     first = np.flatnonzero(begin)
     windows = np.concatenate((np.zeros(1, np.int64), np.cumsum(valid)))
     count = np.diff(np.append(windows[first], windows[-1]))
+    most = length - GRAM + 1
+    pieces = -(-count // most)
+    skipped = most * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    first, count = np.repeat(first, pieces) + skipped, np.minimum(most, np.repeat(count, pieces) - skipped)
     return marks[first], np.searchsorted(offsets, first, side="right") - 1, first, count
 
 
-def _coded_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Evenly spread mark, text, first window, number of windows and hash of the bytes of every stretch."""
+def _spread_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Evenly spread mark, text, first window and number of windows of every stretch of a block."""
     found, a = [], 0
     while a < len(offsets) - 1:
         b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + PIECE, side="right")) - 1)
-        piece = data[offsets[a] : offsets[b]]
-        marks, text, first, n = stretches(piece, offsets[a : b + 1] - offsets[a], length)
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[piece] * _powers(_STEP, len(piece)))))
-        code = mixed((total[first + n + length - 1] - total[first]) * _powers(_BACK, len(piece))[first])
-        found.append((mixed(marks), text + a, first + offsets[a], n, code))
+        marks, text, first, n = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+        found.append((mixed(marks), text + a, first + offsets[a], n))
         a = b
     return tuple(np.concatenate(c) for c in zip(*found))
 
@@ -162,7 +172,7 @@ def _held_elsewhere(answers: list[dict], marks: np.ndarray, bits: int) -> np.nda
 def _marks(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Distinct marks of every block, packed by their leading bits."""
     for block, _, offsets, data in _opened(batches):
-        marks, text, *_ = _coded_stretches(data, offsets, length)
+        marks, text, *_ = _spread_stretches(data, offsets, length)
         yield _packed_marks(block, _distinct(marks, text)[0], bits)
 
 
@@ -186,70 +196,12 @@ def _shared(table: pa.Table) -> pa.Table:
     return _answer(table, [np.packbits(x).tobytes() for x in np.split(found, bounds)])
 
 
-def _shared_stretches(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of every block whose mark another text has too, sorted by mark and bytes.
-
-    Equal ones form an entry, which stands for its smallest id; ``again`` tells
-    the stretches of other ids.  ``parts`` holds the entries to compare.
-    """
-    for block, ids, offsets, data, answers in _opened(batches):
-        marks, text, first, n, code = _coded_stretches(data, offsets, length)
-        distinct, several, place = _distinct(marks, text)
-        held = np.flatnonzero((several | _held_elsewhere(answers, distinct, bits))[place])
-        if not len(held):
-            continue
-        held = held[np.lexsort((ids[text[held]], code[held], marks[held]))]
-        marks, owner, code = marks[held], ids[text[held]], code[held]
-        fresh = _starts(marks, code)
-        entry = np.flatnonzero(fresh)
-        again = owner > owner[entry][np.cumsum(fresh) - 1]
-        part, bounds = _parts(marks[entry], bits)
-        short = _short(marks[entry], bits)
-        packed = [[x.tobytes() for x in np.split(c, bounds[1:-1])] for c in (short, code[entry], owner[entry])]
-        sent = [dict(zip(("part", "marks", "codes", "ids"), row)) for row in zip(part.tolist(), *packed)]
-        own = [first[held].astype(np.uint32), n[held].astype(np.uint32), np.diff(np.append(entry, len(held))).astype(np.uint32), again]
-        kind = pa.struct([("part", pa.int64()), ("marks", pa.binary()), ("codes", pa.binary()), ("ids", pa.binary())])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in own], pa.array([sent], pa.list_(kind))],
-            names=["block", "first", "n", "sizes", "again", "parts"],
-        )
-
-
-def _verdicts(table: pa.Table) -> pa.Table:
-    """Per entry: 1 if a smaller id has the same stretch, 2 if only other stretches have its mark, else 0."""
-    marks, bounds = _column(table, "marks", np.uint32)
-    code, _ = _column(table, "codes", np.uint64)
-    ids, _ = _column(table, "ids", np.int64)
-    order = np.lexsort((ids, code, marks))
-    fresh = _starts(marks[order], code[order])
-    copied = ids[order] > ids[order][fresh][np.cumsum(fresh) - 1]
-    mark = np.cumsum(_starts(marks[order])) - 1
-    verdict = np.empty(len(marks), np.uint8)
-    verdict[order] = np.where(copied, 1, np.where(np.bincount(mark[fresh])[mark] > 1, 2, 0))
-    return _answer(table, [x.tobytes() for x in np.split(verdict, bounds)])
-
-
 def _united(start: np.ndarray, end: np.ndarray) -> bytes:
     """Packed (start, end) of the spans that the given ones cover together."""
     order = np.argsort(start, kind="stable")
     start, reach = start[order], np.maximum.accumulate(end[order])
     fresh = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[: len(start)])
-    return np.stack((start[fresh], reach[np.append(fresh[1:], len(start))[: len(fresh)] - 1]), 1).astype(np.int64).tobytes()
-
-
-def _settled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Per block the spans that copied stretches cover, and (first window, windows) of the open stretches."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            first, n, sizes = (np.frombuffer(row[k], np.uint32).astype(np.int64) for k in ("first", "n", "sizes"))
-            answers = b"".join(a["answer"] for a in sorted(row["answers"], key=lambda a: a["part"]))
-            verdict = np.repeat(np.frombuffer(answers, np.uint8), sizes)
-            again = np.frombuffer(row["again"], bool)
-            gone, left = again | (verdict == 1), ~again & (verdict == 2)
-            covers = _united(first[gone], (first + n + length - 1)[gone])
-            parts = np.stack((first[left], n[left]), 1).tobytes()
-            arrays = [pa.array([row["block"]], pa.int64()), pa.array([covers], pa.binary()), pa.array([parts], pa.binary())]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array([int(n[left].sum())], pa.int64())], names=["block", "covers", "open", "windows"])
+    return np.stack((start[fresh], reach[np.append(fresh[1:], len(start))[: len(fresh)] - 1]), 1).astype(np.uint32).tobytes()
 
 
 def front_coded(rows: np.ndarray) -> np.ndarray:
@@ -261,16 +213,81 @@ def front_coded(rows: np.ndarray) -> np.ndarray:
     return shared.astype(np.uint8)
 
 
+def _sorted_runs(block: int, task: np.ndarray, who: np.ndarray, start: np.ndarray, end: np.ndarray, strings: Callable) -> Iterator[pa.RecordBatch]:
+    """Sorted front-coded runs of the strings from ``start`` to ``end``, one per task and MERGED strings.
+
+    A run has each distinct string once, with its smallest id and the spans of
+    that id; ``again`` are the spans that larger ids of the run hold.
+    ``strings`` gives the sort keys of chosen strings, all of one width; equal
+    ones must have one task.
+    """
+    for some in np.array_split(np.arange(len(start)), len(start) // MERGED + 1):
+        rows = strings(some)
+        width = rows.shape[1]
+        ends = [x[some].astype(k).view(np.uint8).reshape(len(some), -1) for x, k in ((task, ">u4"), (who, ">u8"))]
+        keyed = np.concatenate((ends[0], rows, ends[1], np.ones((len(some), 1), np.uint8)), 1)
+        order = np.argsort(keyed.view(f"S{keyed.shape[1]}")[:, 0], kind="stable")
+        rows, some = rows[order], some[order]
+        to, ids, a, b = task[some], who[some], start[some], end[some]
+        shared = front_coded(rows)
+        fresh = shared < width
+        first, entry = np.flatnonzero(fresh), np.cumsum(fresh) - 1
+        again = ids > ids[first][entry]
+        gone = _united(a[again], b[again])
+        a, b, entry = a[~again], b[~again], entry[~again]
+        begin = _starts(entry)
+        begin[1:] |= a[1:] >= b[:-1]
+        begin = np.flatnonzero(begin)
+        spans = np.stack((a[begin], b[np.append(begin[1:], len(a)) - 1]), 1).astype(np.uint32)
+        count = np.bincount(entry[begin]).astype(np.uint32)
+        to, shared = to[first], shared[first]
+        cuts = np.flatnonzero(_starts(to))
+        shared[cuts] = 0  # a run begins
+        suffixes = rows[first][np.arange(width) >= shared[:, None]]
+        suffix_cuts = np.cumsum(width - shared.astype(np.int64))[cuts[1:] - 1]
+        packed = [[x.tobytes() for x in np.split(c, cuts[1:])] for c in (shared, ids[first], count)]
+        packed.insert(1, [x.tobytes() for x in np.split(suffixes, suffix_cuts)])
+        packed += [[x.tobytes() for x in np.split(spans, np.searchsorted(entry[begin], cuts[1:]))], [gone] + [b""] * (len(cuts) - 1)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(to[cuts]), pa.array(np.full(len(cuts), block)), *[pa.array(c, pa.binary()) for c in packed]],
+            names=["task", "block", "shared", "suffixes", "ids", "counts", "spans", "again"],
+        )
+
+
+def _stretch_runs(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Runs of the stretches whose mark another text has too, dealt by mark.
+
+    A sort key is the mark, the bytes, zeros up to the longest stretch, and the number of windows.
+    """
+    longest = 2 * length - GRAM
+    for block, ids, offsets, data, answers in _opened(batches):
+        marks, text, first, n = _spread_stretches(data, offsets, length)
+        distinct, several, place = _distinct(marks, text)
+        held = np.flatnonzero((several | _held_elsewhere(answers, distinct, bits))[place])
+        if not len(held):
+            continue
+        marks, owner, first, n = marks[held], ids[text[held]], first[held], n[held]
+        short = _short(marks, bits).astype(">u4").view(np.uint8).reshape(-1, MARK)
+        windows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(longest, np.uint8)), longest)
+
+        def strings(some: np.ndarray) -> np.ndarray:
+            inside = np.arange(longest) < (n[some] + length - 1)[:, None]
+            return np.concatenate((short[some], windows[first[some]] * inside, n[some, None].astype(np.uint8)), 1)
+
+        yield from _sorted_runs(block, (marks >> np.uint64(64 - bits)).astype(np.int64), owner, first, first + n + length - 1, strings)
+
+
 def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes from every position on."""
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_STEP, len(data)))))
     return mixed((total[length:] - total[:-length]) * _powers(_BACK, len(data) - length + 1))
 
 
-def _open_windows(data: np.ndarray, parts: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of every open window; equal ones come together, in order of place."""
-    at, n = np.frombuffer(parts, np.int64).reshape(-1, 2).T
-    places = np.sort(np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()))
+def _open_windows(data: np.ndarray, parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every window in the open spans; equal ones come together, in order of place."""
+    at, end = np.frombuffer(b"".join(parts), np.uint32).reshape(-1, 2).T.astype(np.int64)
+    n = end - at - length + 1
+    places = np.unique(np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()))
     code = _window_hashes(data, length)[places]
     order = np.argsort(code, kind="stable")
     return code[order], places[order]
@@ -283,13 +300,11 @@ def _window_marks(batches: Iterator[pa.RecordBatch], length: int, bits: int) ->
         yield _packed_marks(block, code[_starts(code)], bits)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, bits: int, tasks: int) -> Iterator[pa.RecordBatch]:
-    """Sorted front-coded runs of the open windows, dealt by a hash of their own bytes.
+def _window_runs(batches: Iterator[pa.RecordBatch], length: int, bits: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """Runs of the open windows, dealt by a hash of their own bytes.
 
     A passage that many texts hold in different surroundings thus spreads over
-    all tasks.  A run has each distinct window once, with its smallest id and
-    the spans of that id; ``again`` are the spans that larger ids of the run hold.
-    Windows that occur only once in all texts are left out.
+    all tasks.  Windows that occur only once in all texts are left out.
     """
     for block, ids, offsets, data, parts, answers in _opened(batches):
         code, places = _open_windows(data, parts, length)
@@ -301,119 +316,102 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, bits: int, tasks: int)
         code, places = code[held], places[held]
         task = ((code >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
         windows = np.lib.stride_tricks.sliding_window_view(data, length)
-        pieces = len(places) // MERGED + 1
-        for place, to in zip(np.array_split(places, pieces), np.array_split(task, pieces), strict=True):
-            rows, who = windows[place], ids[np.searchsorted(offsets, place, side="right") - 1]
-            ends = [x.astype(k).view(np.uint8).reshape(len(place), -1) for x, k in ((to, ">u4"), (who, ">u8"))]
-            keyed = np.concatenate((ends[0], rows, ends[1], np.ones((len(place), 1), np.uint8)), 1)
-            order = np.argsort(np.ascontiguousarray(keyed).view(f"S{length + 13}")[:, 0], kind="stable")
-            place, to, who, rows = place[order], to[order], who[order], rows[order]
-            shared = front_coded(rows)
-            fresh = shared < length
-            first, entry = np.flatnonzero(fresh), np.cumsum(fresh) - 1
-            again = who > who[first][entry]
-            gone = _united(place[again], place[again] + length)
-            place, entry = place[~again], entry[~again]
-            begin = _starts(entry)
-            begin[1:] |= place[1:] > place[:-1] + length
-            start = np.flatnonzero(begin)
-            spans = np.stack((place[start], place[np.append(start[1:], len(place)) - 1] + length), 1).astype(np.uint32)
-            count = np.bincount(entry[start]).astype(np.uint32)
-            to, shared = to[first], shared[first]
-            cuts = np.flatnonzero(_starts(to))
-            shared[cuts] = 0  # a run begins
-            span_cuts = np.searchsorted(entry[start], cuts)
-            packed = [[x.tobytes() for x in np.split(c, cuts[1:])] for c in (shared, rows[first], who[first], count)]
-            packed += [[x.tobytes() for x in np.split(spans, span_cuts[1:])], [gone] + [b""] * (len(cuts) - 1)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(to[cuts]), pa.array(np.full(len(cuts), block)), *[pa.array(c, pa.binary()) for c in packed]],
-                names=["task", "block", "shared", "windows", "ids", "counts", "spans", "again"],
-            )
+        who = ids[np.searchsorted(offsets, places, side="right") - 1]
+        yield from _sorted_runs(block, task, who, places, places + length, lambda some: windows[places[some]])
 
 
-def _decoded(shared: bytes, data: bytes, ids: np.ndarray, places: np.ndarray, length: int, run: int = 0):
-    """(shared prefix, window, id, (run, place)) of a run, one row at a time."""
-    for same, i, place in zip(shared, ids.tolist(), places.tolist(), strict=True):
-        yield same, data[place : place + length], i, (run, place)
+def _decoded(shared: bytes, suffixes: bytes, width: int) -> Iterator[bytes]:
+    """The strings of a front-coded run."""
+    row, at = b"", 0
+    for same in shared:
+        end = at + width - same
+        row = row[:same] + suffixes[at:end]
+        at = end
+        yield row
 
 
-def merge_runs(runs: list, length: int) -> Iterator[tuple[int, int, int]]:
-    """(shared prefix with the row before, id, place) of all runs in order of window and id.
+def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings of all front-coded runs in sorted order: their numbers, and the prefix each shares with the one before.
 
-    A loser tree holds one row of each run.  Every row carries the length of
-    the prefix it shares with the row that beat it, so a match compares only
-    what follows, and unequal lengths decide it without any comparison.
+    Strings are numbered through, run after run.  A loser tree holds the next
+    string of each run.  Every one carries the length of the prefix it shares
+    with the string that beat it.  Of two strings, the one that shares more with
+    their common victor comes first; only if both share as much, the bytes
+    after that prefix are compared.
     """
-    width = 1 << max(0, (len(runs) - 1).bit_length())
-    heads = [next(r, None) for r in runs] + [None] * (width - len(runs))
-    known = [0] * width
-
-    def winner(a: int, b: int) -> tuple[int, int]:
-        """The smaller and the larger head; the larger learns what they share."""
-        x, y = heads[a], heads[b]
-        if x is None or y is None:
-            return (b, a) if x is None else (a, b)
-        if known[a] != known[b]:
-            return (a, b) if known[a] > known[b] else (b, a)
+    leaves = 1 << max(0, (len(runs) - 1).bit_length())
+    rows = [_decoded(*r, width) for r in runs]
+    prefixes = [iter(r[0]) for r in runs]
+    number = np.cumsum([0] + [len(r[0]) for r in runs]).tolist()
+    heads = [next(r, b"") for r in rows]
+    known = [next(p, -1) for p in prefixes] + [-1] * (leaves - len(runs))  # -1: nothing left
+
+    def second_first(a: int, b: int) -> bool:
+        """Compare two heads that share as much with the string before; the larger learns what they share."""
         same = known[a]
-        if same < length:
-            p, q = int.from_bytes(x[1][same:]), int.from_bytes(y[1][same:])
-            if p != q:
-                a, b = (a, b) if p < q else (b, a)
-                known[b] = length - ((p ^ q).bit_length() + 7) // 8
-                return a, b
-        a, b = (a, b) if x[2] <= y[2] else (b, a)
-        known[b] = length
-        return a, b
-
-    losers = [0] * width
-    level = list(range(width))
+        if same < 0 or same == width:
+            return False
+        x, y = int.from_bytes(heads[a][same:]), int.from_bytes(heads[b][same:])
+        known[a if x > y else b] = width - ((x ^ y).bit_length() + 7) // 8
+        return x > y
+
+    losers = [0] * leaves
+    level = list(range(leaves))
     while len(level) > 1:
-        half = len(level) // 2
-        pairs = [winner(level[2 * i], level[2 * i + 1]) for i in range(half)]
-        losers[half : 2 * half] = [lost for _, lost in pairs]
-        level = [won for won, _ in pairs]
+        half, won = len(level) // 2, []
+        for i in range(half):
+            a, b = level[2 * i : 2 * i + 2]
+            if known[a] < known[b] or known[a] == known[b] and second_first(a, b):
+                a, b = b, a
+            won.append(a)
+            losers[half + i] = b
+        level = won
     top = level[0]
-    while heads[top] is not None:
-        _, _, i, place = heads[top]
-        yield known[top], i, place
-        heads[top] = next(runs[top], None)
-        known[top] = heads[top][0] if heads[top] else 0
-        node = (top + width) // 2
+    order, common = array("q"), array("q")
+    while known[top] >= 0:
+        order.append(number[top])
+        common.append(known[top])
+        number[top] += 1
+        known[top] = next(prefixes[top], -1)
+        heads[top] = next(rows[top], b"")
+        node = (top + leaves) // 2
         while node:
-            top, losers[node] = winner(top, losers[node])
+            other = losers[node]
+            a, b = known[top], known[other]
+            if a < b or a == b and second_first(top, other):
+                losers[node], top = top, other
             node //= 2
+    return np.frombuffer(order, np.int64), np.frombuffer(common, np.int64)
+
 
+def _merged(table: pa.Table, width: int, head: int, length: int) -> pa.Table:
+    """Per run, the spans whose string a smaller id has too, and the open ones.
 
-def _repeated(table: pa.Table, length: int) -> pa.Table:
-    """Per run, the spans of its block whose windows a text with a smaller id holds too."""
-    rows = table.to_pylist()
-    runs = []
-    for k, r in enumerate(rows):
-        ids = np.frombuffer(r["ids"], np.int64)
-        runs.append(_decoded(r["shared"], r["windows"], ids, np.arange(len(ids)) * length, length, k))
-    found: list[list[int]] = [[] for _ in rows]
-    least = None
-    for shared, i, (run, place) in merge_runs(runs, length):
-        if shared < length or least is None:
-            least = i
-        elif i > least:
-            found[run].append(place // length)
-    covers = []
-    for r, entries in zip(rows, found):
-        count = np.frombuffer(r["counts"], np.uint32)
-        copied = np.zeros(len(count), bool)
-        copied[entries] = True
-        start, end = np.frombuffer(r["spans"], np.uint32).reshape(-1, 2)[np.repeat(copied, count)].T
-        covers.append(_united(start, end) + r["again"])
-    return pa.table([table["block"], pa.array(covers, pa.binary())], names=["block", "covers"])
+    Open are the other spans whose first ``head`` bytes of the key also begin another string.
+    """
+    ids, _ = _column(table, "ids", np.int64)
+    count, bounds = _column(table, "counts", np.uint32)
+    order, shared = merge_runs(list(zip(table["shared"].to_pylist(), table["suffixes"].to_pylist())), width)
+    fresh = shared < width
+    least = np.minimum.reduceat(ids[order], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+    group = np.cumsum(shared < head)
+    verdict = np.empty(len(ids), np.uint8)
+    verdict[order] = np.where(ids[order] > least, 1, np.where(np.bincount(group[fresh])[group] > 1, 2, 0))
+    covers, left, windows = [], [], []
+    again, spans = table["again"].to_pylist(), table["spans"].to_pylist()
+    for decided, n, span, more in zip(np.split(verdict, bounds), np.split(count, bounds), spans, again, strict=True):
+        decided, span = np.repeat(decided, n), np.frombuffer(span, np.uint32).reshape(-1, 2)
+        covers.append(_united(*span[decided == 1].T) + more)
+        left.append(span[decided == 2].tobytes())
+        windows.append(int((np.diff(span[decided == 2].astype(np.int64)) - length + 1).sum()))
+    return pa.table([table["block"], pa.array(covers, pa.binary()), pa.array(left, pa.binary()), pa.array(windows, pa.int64())], names=["block", "covers", "open", "windows"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remaining bytes and removed spans of every text that loses some."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for _, ids, offsets, data, covers in _opened(batches):
-        start, end = np.frombuffer(b"".join(covers), np.int64).reshape(-1, 2).T
+        start, end = np.frombuffer(b"".join(covers), np.uint32).reshape(-1, 2).T
         change = np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
         gone = np.cumsum(change)[:-1] > 0
         lost = np.flatnonzero(np.add.reduceat(gone, offsets[:-1], dtype=np.int64))
@@ -451,27 +449,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         answers = asked.groupBy("part").applyInArrow(function, "part long, block long, answer binary")
         return beside_texts(answers).groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias("answers")).hint("shuffle_hash")
 
+    def merged(runs: DataFrame, width: int, head: int) -> DataFrame:
+        return runs.groupBy("task").applyInArrow(
+            lambda t: _merged(t, width, head, length), "block long, covers binary, open binary, windows long"
+        )
+
     marks = blocks.mapInArrow(lambda b: _marks(b, length, bits), "part long, block long, marks binary")
-    found = blocks.join(answered(marks, _shared), "block").mapInArrow(
-        lambda b: _shared_stretches(b, length, bits),
-        "block long, first binary, n binary, sizes binary, again binary, "
-        "parts array<struct<part:long,marks:binary,codes:binary,ids:binary>>",
-    )
-    found = stored(found, "shared-stretches")
-    asked = found.select("block", F.explode("parts").alias("p")).select("block", "p.*")
-    settled = found.drop("parts").join(answered(asked, _verdicts), "block").mapInArrow(
-        lambda b: _settled(b, length), "block long, covers binary, open binary, windows long"
-    )
-    settled = stored(settled, "settled-stretches")
+    runs = blocks.join(answered(marks, _shared), "block").mapInArrow(lambda b: _stretch_runs(b, length, bits), RUN)
+    settled = stored(merged(runs, MARK + 2 * length - GRAM + 1, MARK), "settled-stretches")
     tasks = (settled.agg(F.sum("windows")).first()[0] or 0) // MERGED + 1
-    asked = beside_texts(settled.where("windows > 0").select("block", "open")).hint("shuffle_hash")
+    asked = beside_texts(settled.where("windows > 0").select("block", "open"))
+    asked = asked.groupBy("block").agg(F.collect_list("open").alias("open")).hint("shuffle_hash")
     marks = blocks.join(asked, "block").mapInArrow(lambda b: _window_marks(b, length, bits), "part long, block long, marks binary")
     runs = blocks.join(asked, "block").join(answered(marks, _shared), "block").mapInArrow(
-        lambda b: _runs(b, length, bits, tasks),
-        "task long, block long, shared binary, windows binary, ids binary, counts binary, spans binary, again binary",
+        lambda b: _window_runs(b, length, bits, tasks), RUN
     )
-    single = runs.groupBy("task").applyInArrow(lambda t: _repeated(t, length), "block long, covers binary")
-    covers = settled.select("block", "covers").unionByName(single).where(F.octet_length("covers") > 0)
+    covers = settled.unionByName(merged(runs, length, length)).select("block", "covers").where(F.octet_length("covers") > 0)
     covers = beside_texts(covers).groupBy("block").agg(F.collect_list("covers").alias("covers")).hint("shuffle_hash")
     cut = blocks.join(covers, "block").mapInArrow(_cut, "id long, kept binary, removed array<struct<start:long,end:long>>")
     return cut.withColumnRenamed("id", key)

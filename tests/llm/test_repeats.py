@@ -75,13 +75,13 @@ def test_a_common_passage_spreads_over_the_tasks():
     passage = bytes(draw.choices(range(97, 123), k=45))
     texts = [bytes(draw.choices(range(97, 123), k=20)) + passage + b"." * 20 for _ in range(400)]
     offsets = np.arange(401) * 85
-    spans = np.stack((offsets[:-1], np.full(400, 36)), 1)  # every window of every text
-    row = [np.arange(400).tobytes()], [offsets.tobytes()], [b"".join(texts)], [spans.tobytes()]
-    columns = [pa.array([1]), *[pa.array(c, pa.binary()) for c in row]]
+    spans = np.stack((offsets[:-1], offsets[1:]), 1).astype(np.uint32)  # every window of every text
+    row = [np.arange(400).tobytes()], [offsets.tobytes()], [b"".join(texts)]
+    columns = [pa.array([1]), *[pa.array(c, pa.binary()) for c in row], pa.array([[spans.tobytes()]], pa.list_(pa.binary()))]
     block = pa.RecordBatch.from_arrays(columns, names=["block", "ids", "offsets", "data", "open"])
     asked = pa.Table.from_batches(repeats._window_marks(iter([block]), 50, 6)).to_pylist()
     elsewhere = [[{"part": r["part"], "answer": b"\xff" * len(r["marks"])} for r in asked]]
-    runs = pa.Table.from_batches(repeats._runs(iter([block.append_column("answers", pa.array(elsewhere))]), 50, 6, 8)).to_pylist()
+    runs = pa.Table.from_batches(repeats._window_runs(iter([block.append_column("answers", pa.array(elsewhere))]), 50, 6, 8)).to_pylist()
     sent = {r["task"]: len(r["ids"]) // 8 for r in runs}
     distinct = {t[p : p + 50] for t in texts for p in range(36)}
     assert sum(sent.values()) == len(distinct) < 400 * 36 and len(sent) == 8
@@ -91,15 +91,26 @@ def test_a_common_passage_spreads_over_the_tasks():
 @pytest.mark.parametrize("runs", [1, 2, 5, 8])
 def test_merged_runs_are_sorted(runs):
     draw = random.Random(runs)
-    rows = [(bytes(draw.choices(b"ab\0", k=6)), draw.randrange(9), i) for i in range(300)]
-    coded, data = [], b"".join(r[0] for r in rows)
-    for part in (sorted(rows[i::runs]) for i in range(runs)):
-        shared = repeats.front_coded(np.array([list(r[0]) for r in part], np.uint8))
-        ids, places = (np.array([r[k] for r in part], np.int64) for k in (1, 2))
-        coded.append(repeats._decoded(shared.tobytes(), data, ids, 6 * places, 6))
-    merged = [(shared, i, place // 6) for shared, i, (_, place) in repeats.merge_runs(coded, 6)]
-    words = {i: w for w, _, i in rows}
-    assert [(words[p], i) for _, i, p in merged] == [r[:2] for r in sorted(rows)]
-    for (_, _, a), (shared, _, b) in zip(merged, merged[1:]):
-        x, y = words[a], words[b]
-        assert shared == next((k for k in range(6) if x[k] != y[k]), 6)
+    words = [bytes(draw.choices(b"ab\0", k=6)) for _ in range(300)]
+    coded, numbered = [], []
+    for part in (sorted(words[i::runs]) for i in range(runs)):
+        shared = repeats.front_coded(np.array([list(w) for w in part], np.uint8)).tobytes()
+        coded.append((shared, b"".join(w[same:] for w, same in zip(part, shared))))
+        numbered += part
+    order, shared = repeats.merge_runs(coded, 6)
+    merged = [numbered[i] for i in order]
+    assert merged == sorted(words) and sorted(order) == list(range(300))
+    assert shared[0] == 0
+    for x, y, same in zip(merged, merged[1:], shared[1:]):
+        assert same == next((k for k in range(6) if x[k] != y[k]), 6)
+
+
+@pytest.mark.parametrize("other, removed, opened", [(b"a" * 50, 1, 0), (b"a" * 49 + b"b", 0, 2)])
+def test_equal_marks_alone_remove_nothing(other, removed, opened):
+    runs, one = [], np.ones(1, np.int64)
+    for block, text in enumerate([b"a" * 50, other]):
+        row = np.frombuffer(text, np.uint8)[None]
+        runs += repeats._sorted_runs(block, 0 * one, block * one, 0 * one, 50 * one, lambda some, row=row: row[some])
+    merged = repeats._merged(pa.Table.from_batches(runs), 50, repeats.MARK, 50).to_pylist()
+    assert [len(r["covers"]) // 8 for r in merged] == [0, removed]
+    assert sum(r["windows"] for r in merged) == opened
