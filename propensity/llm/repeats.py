@@ -266,6 +266,7 @@ def _stretch_runs(batches: Iterator[pa.RecordBatch], length: int, bits: int) ->
         held = np.flatnonzero((several | _held_elsewhere(answers, distinct, bits))[place])
         if not len(held):
             continue
+        held = held[np.argsort(marks[held], kind="stable")]  # the strings are then almost sorted
         marks, owner, first, n = marks[held], ids[text[held]], first[held], n[held]
         short = _short(marks, bits).astype(">u4").view(np.uint8).reshape(-1, MARK)
         windows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(longest, np.uint8)), longest)
@@ -320,39 +321,45 @@ def _window_runs(batches: Iterator[pa.RecordBatch], length: int, bits: int, task
         yield from _sorted_runs(block, task, who, places, places + length, lambda some: windows[places[some]])
 
 
-def _decoded(shared: bytes, suffixes: bytes, width: int) -> Iterator[bytes]:
-    """The strings of a front-coded run."""
+def _decoded(shared: bytes, suffixes: bytes, width: int) -> Iterator[tuple[int, bytes]]:
+    """The strings of a front-coded run, each with its rank behind the one before; see ``merge_runs``."""
     row, at = b"", 0
     for same in shared:
         end = at + width - same
         row = row[:same] + suffixes[at:end]
+        yield (same << 8) + 255 - suffixes[at], row
         at = end
-        yield row
 
 
 def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The strings of all front-coded runs in sorted order: their numbers, and the prefix each shares with the one before.
 
-    Strings are numbered through, run after run.  A loser tree holds the next
-    string of each run.  Every one carries the length of the prefix it shares
-    with the string that beat it.  Of two strings, the one that shares more with
-    their common victor comes first; only if both share as much, the bytes
-    after that prefix are compared.
+    The strings of one run must differ.  They are numbered through, run after run.  A loser tree holds the next
+    string of each run.  Each has a rank behind the string that beat it: the
+    length of the prefix they share and, within one length, its next byte,
+    smaller bytes ranking higher.  Of two strings that one string beat, the
+    higher rank comes first.  Only on equal ranks are bytes compared, and only
+    those after the known prefix.
     """
-    leaves = 1 << max(0, (len(runs) - 1).bit_length())
-    rows = [_decoded(*r, width) for r in runs]
-    prefixes = [iter(r[0]) for r in runs]
+    equal, leaves = (width << 8) + 255, 1 << max(0, (len(runs) - 1).bit_length())
+    streams = [_decoded(*r, width) for r in runs] + [iter(())] * (leaves - len(runs))
     number = np.cumsum([0] + [len(r[0]) for r in runs]).tolist()
-    heads = [next(r, b"") for r in rows]
-    known = [next(p, -1) for p in prefixes] + [-1] * (leaves - len(runs))  # -1: nothing left
+    over = -1, b""
+    ranks, heads = map(list, zip(*[next(r, over) for r in streams]))
 
     def second_first(a: int, b: int) -> bool:
-        """Compare two heads that share as much with the string before; the larger learns what they share."""
-        same = known[a]
-        if same < 0 or same == width:
+        """Compare two heads of equal rank; the larger gets its rank behind the smaller."""
+        rank = ranks[a]
+        if rank < 0 or rank == equal:
             return False
+        same = (rank >> 8) + 1
         x, y = int.from_bytes(heads[a][same:]), int.from_bytes(heads[b][same:])
-        known[a if x > y else b] = width - ((x ^ y).bit_length() + 7) // 8
+        if x == y:
+            ranks[b] = equal
+            return False
+        same = width - ((x ^ y).bit_length() + 7) // 8
+        larger = a if x > y else b
+        ranks[larger] = (same << 8) + 255 - heads[larger][same]
         return x > y
 
     losers = [0] * leaves
@@ -361,27 +368,29 @@ def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[np.ndarray,
         half, won = len(level) // 2, []
         for i in range(half):
             a, b = level[2 * i : 2 * i + 2]
-            if known[a] < known[b] or known[a] == known[b] and second_first(a, b):
+            if ranks[a] < ranks[b] or ranks[a] == ranks[b] and second_first(a, b):
                 a, b = b, a
             won.append(a)
             losers[half + i] = b
         level = won
     top = level[0]
-    order, common = array("q"), array("q")
-    while known[top] >= 0:
+    rank = ranks[top]
+    order, found = array("q"), array("q")
+    while rank >= 0:
         order.append(number[top])
-        common.append(known[top])
+        found.append(rank)
         number[top] += 1
-        known[top] = next(prefixes[top], -1)
-        heads[top] = next(rows[top], b"")
-        node = (top + leaves) // 2
+        rank, heads[top] = next(streams[top], over)
+        ranks[top] = rank
+        node = (top + leaves) >> 1
         while node:
             other = losers[node]
-            a, b = known[top], known[other]
-            if a < b or a == b and second_first(top, other):
-                losers[node], top = top, other
-            node //= 2
-    return np.frombuffer(order, np.int64), np.frombuffer(common, np.int64)
+            behind = ranks[other]
+            if rank < behind or rank == behind and second_first(top, other):
+                losers[node] = top
+                top, rank = other, behind
+            node >>= 1
+    return np.frombuffer(order, np.int64), np.frombuffer(found, np.int64) >> 8
 
 
 def _merged(table: pa.Table, width: int, head: int, length: int) -> pa.Table:

@@ -93,13 +93,13 @@ def test_merged_runs_are_sorted(runs):
     draw = random.Random(runs)
     words = [bytes(draw.choices(b"ab\0", k=6)) for _ in range(300)]
     coded, numbered = [], []
-    for part in (sorted(words[i::runs]) for i in range(runs)):
+    for part in (sorted(set(words[i::runs])) for i in range(runs)):
         shared = repeats.front_coded(np.array([list(w) for w in part], np.uint8)).tobytes()
         coded.append((shared, b"".join(w[same:] for w, same in zip(part, shared))))
         numbered += part
     order, shared = repeats.merge_runs(coded, 6)
     merged = [numbered[i] for i in order]
-    assert merged == sorted(words) and sorted(order) == list(range(300))
+    assert merged == sorted(numbered) and sorted(order) == list(range(len(numbered)))
     assert shared[0] == 0
     for x, y, same in zip(merged, merged[1:], shared[1:]):
         assert same == next((k for k in range(6) if x[k] != y[k]), 6)
