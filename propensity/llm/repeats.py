@@ -39,6 +39,7 @@ PIECE = 1 << 17
 COMPARED, BUCKET = 16_000_000, 32_000_000
 #: Leading bytes of a stretch's sort key that hold its mark.
 MARK = 4
+#: Columns of the sorted runs, as ``_sorted_runs`` describes them.
 RUN = "task long, block long, shared binary, suffixes binary, ids binary, counts binary, spans binary, again binary"
 
 
@@ -213,7 +214,9 @@ def front_coded(rows: np.ndarray) -> np.ndarray:
     return shared.astype(np.uint8)
 
 
-def _sorted_runs(block: int, task: np.ndarray, who: np.ndarray, start: np.ndarray, end: np.ndarray, strings: Callable) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(
+    block: int, task: np.ndarray, who: np.ndarray, start: np.ndarray, end: np.ndarray, strings: Callable
+) -> Iterator[pa.RecordBatch]:
     """Sorted front-coded runs of the strings from ``start`` to ``end``, one per task and MERGED strings.
 
     A run has each distinct string once, with its smallest id and the spans of
@@ -413,7 +416,8 @@ def _merged(table: pa.Table, width: int, head: int, length: int) -> pa.Table:
         covers.append(_united(*span[decided == 1].T) + more)
         left.append(span[decided == 2].tobytes())
         windows.append(int((np.diff(span[decided == 2].astype(np.int64)) - length + 1).sum()))
-    return pa.table([table["block"], pa.array(covers, pa.binary()), pa.array(left, pa.binary()), pa.array(windows, pa.int64())], names=["block", "covers", "open", "windows"])
+    columns = [pa.array(covers, pa.binary()), pa.array(left, pa.binary()), pa.array(windows, pa.int64())]
+    return pa.table([table["block"], *columns], names=["block", "covers", "open", "windows"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
