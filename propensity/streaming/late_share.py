@@ -11,6 +11,7 @@ from propensity.sources.submissions import visible
 from propensity.sources.tables import SCHEMAS, read_table
 
 LATE_SHARE = "team string, day date, rows long, late_rows long, late_share double"
+MOST_BATCHES = 4
 
 
 def late_share(rows: DataFrame, files: DataFrame, hours: int = 24) -> DataFrame:
@@ -28,13 +29,19 @@ def late_share(rows: DataFrame, files: DataFrame, hours: int = 24) -> DataFrame:
     return counts.withColumn("late_share", F.col("late_rows") / F.col("rows"))
 
 
-def stream_late_share(spark: SparkSession, rows_path: str, files: DataFrame, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_late_share(spark: SparkSession, rows_path: str, files: DataFrame, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Take in the rows that arrived at ``rows_path`` since the last call with the same ``root``; returns all shares.
 
     There is no watermark, so a row counts however late it comes.  The state
     holds one row per team and day.  Every batch writes the whole result under
     its number; a batch that is repeated after a stop writes the same again.
+
+    Each batch visits every partition of the state, so by default a batch takes
+    a quarter of the files there: more files make larger batches, not more of them.
     """
+    if files_per_trigger is None:
+        there = spark.read.schema(SCHEMAS["submission_rows"]).parquet(rows_path).inputFiles()
+        files_per_trigger = max(1, -(-len(there) // MOST_BATCHES))
     stream = spark.readStream.schema(SCHEMAS["submission_rows"]).option("maxFilesPerTrigger", files_per_trigger).parquet(rows_path)
 
     def write(result: DataFrame, batch: int) -> None:

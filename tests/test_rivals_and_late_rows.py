@@ -94,5 +94,16 @@ def test_late_rows_equal_one_pass_however_the_stream_is_cut(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_more_files_make_no_more_batches(spark, tmp_path):
+    at = datetime(2026, 3, 1)
+    files = spark.createDataFrame([("submissions/a/x.csv", "a", "x.csv", None, at)], SCHEMAS["submission_files"])
+    row = ("a", "submissions/a/x.csv", at, *[None] * 10)
+    rows = spark.createDataFrame([row] * 18, SCHEMAS["submission_rows"])
+    rows.repartition(9).write.parquet(str(tmp_path / "rows"))
+    got = late.stream_late_share(spark, str(tmp_path / "rows"), files, str(tmp_path / "state"))
+    assert [tuple(r) for r in got.collect()] == [("a", at.date(), 18, 0, 0.0)]
+    assert len(list((tmp_path / "state/results").glob("batch=*"))) <= late.MOST_BATCHES
+
+
 def test_late_share_job(spark, odd):
     assert_same_rows(late.stream_late_share_job(spark, odd), odd, late.STREAM_LATE_SHARE_SQL, ["team", "day"])
