@@ -6,12 +6,12 @@ the id, so the work grows with the pairs of teams; no pair is gathered in one ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.operators.metrics import score_curve
-from propensity.operators.ordering import asc, buckets_for, running_sums
-from propensity.sources.files import materialize
+from propensity.operators.ordering import ROWS_PER_BUCKET, asc, buckets_for, running_sums
+from propensity.sources.files import checkpointed, materialize
 
 
 def paired(scores: DataFrame, value: str, *extra: str) -> DataFrame:
@@ -27,11 +27,20 @@ def rank_correlation(scores: DataFrame) -> DataFrame:
     Ranks are taken anew among the ids that both have, and tied scores take
     their mean rank.  It is null if either team gives all of them one score.
     """
+    teams = checkpointed(scores.select("team").distinct().select(
+        "team", F.row_number().over(Window.orderBy("team")).alias("number")))
+    # a score's place among its team's scores keeps their order and ties, and is short to move
+    scored = scores.join(F.broadcast(teams), "team").select("id", F.col("number").alias("team"), "score")
+    values = running_sums(scored.groupBy("team", "score").agg(F.lit(1).alias("one")), [asc("score")], ["one"], by=["team"])
+    places = values.select("team", "score", F.col("cum_one").cast("int").alias("place"))
+    placed = materialize(scored.join(places, ["team", "score"]).select("id", "team", "place"), "team-places")
+    buckets = buckets_for(placed.agg(F.max("place")).first()[0] or 0)
+
     pair = ["team_a", "team_b"]
-    shared = materialize(paired(scores, "score"), "shared-scores")
-    buckets = buckets_for(shared.count())
-    for side in ("score_a", "score_b"):
+    shared = materialize(paired(placed, "place"), "shared-places")
+    for side in ("place_a", "place_b"):
         counts = shared.groupBy(*pair, side).agg(F.count("*").alias("n"))
+        counts = counts.withColumn("_bucket", F.floor((F.col(side) - 1) / ROWS_PER_BUCKET).cast("int"))
         ranks = running_sums(counts, [asc(side)], ["n"], by=pair, buckets=buckets)
         # distance of the mean rank from the middle of all ranks
         rank = F.col("cum_n") - (F.col("n") - 1) / 2 - (F.col("total_n") + 1) / 2
@@ -41,6 +50,8 @@ def rank_correlation(scores: DataFrame) -> DataFrame:
         F.count("*").alias("shared_customers"), F.sum(a * b).alias("ab"), F.sum(a * a).alias("aa"), F.sum(b * b).alias("bb"))
     value = F.try_divide("ab", F.sqrt(F.col("aa") * F.col("bb")))
     bounded = F.when(value.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+    for side in pair:
+        sums = sums.withColumnRenamed(side, "number").join(F.broadcast(teams.withColumnRenamed("team", side)), "number").drop("number")
     return sums.select(*pair, "shared_customers", bounded.alias("rank_correlation"))
 
 

@@ -7,8 +7,10 @@ from itertools import combinations
 
 import pytest
 
+from propensity.operators import comparison
 from propensity.operators.comparison import auc_differences, rank_correlation
 from propensity.plans import rivals
+from propensity.sources.files import materialize
 from propensity.sources.tables import SCHEMAS
 from propensity.streaming import late_share as late
 from tests.helpers import assert_same_rows
@@ -71,6 +73,25 @@ def test_significance_job_agrees_with_the_scores(spark, sf0001):
     assert all(0 <= r["auc_a"] <= 1 and r["std_error"] >= 0 for r in rows)
 
 
+def test_pairs_of_teams_are_compared_by_short_rows_in_several_ranges(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [(t, f"c{i}", round(draw.random(), 2)) for t in ("first team", "second team") for i in range(90)]
+    scores = spark.createDataFrame(rows, "team string, id string, score double")
+    whole = rank_correlation(scores).first()
+    written = {}
+
+    def keep(df, name):
+        written[name] = {kind for _, kind in df.dtypes}
+        return materialize(df, name)
+
+    monkeypatch.setattr(comparison, "materialize", keep)
+    monkeypatch.setattr(comparison, "ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr(comparison, "buckets_for", lambda n: -(-n // 10))
+    cut = rank_correlation(scores).first()
+    assert tuple(cut[:3]) == ("first team", "second team", 90) and cut[3] == pytest.approx(whole[3])
+    assert {"int"} in written.values()  # the table of every pair's customers holds neither names nor scores
+
+
 def test_late_rows_equal_one_pass_however_the_stream_is_cut(spark, tmp_path):
     at = datetime(2026, 3, 1, 23, 30)
     names = SCHEMAS["submission_files"].names
