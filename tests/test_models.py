@@ -57,6 +57,22 @@ def test_sampled_shapley_is_exact_for_a_linear_model(spark):
         assert np.min(np.max(np.abs(bgs - implied), axis=1)) < 1e-6
 
 
+def test_repeated_rows_share_their_keys_values(spark):
+    """A key's value is the mean over its rows, so copies change nothing."""
+    rng = np.random.default_rng(6)
+    rows = [(f"r{i}", *map(float, rng.normal(size=2))) for i in range(30)]
+    df = spark.createDataFrame([(*r, 3 * r[1] - r[2]) for r in rows], "id string, a double, b double, y double")
+    model = LinearRegression(labelCol="y", regParam=0.0, solver="normal").fit(models._assemble(df, ["a", "b"]))
+    test = df.where("id < 'r2'")
+
+    def values(rows):
+        phi = models.sampled_shapley(model, rows, df, ["a", "b"], "id", permutations=3, output="prediction")
+        return {(r["id"], r["feature_index"]): r["phi"] for r in phi.collect()}
+
+    once, twice = values(test), values(test.unionAll(test))
+    assert once.keys() == twice.keys() and all(abs(once[k] - twice[k]) < 1e-9 for k in once)
+
+
 def test_attribution_is_right_within_its_error(spark):
     rng = np.random.default_rng(5)
     X = rng.normal(size=(200, 4))
