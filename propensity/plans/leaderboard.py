@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from propensity.operators import metrics
 from propensity.operators.ordering import buckets_for
+from propensity.operators.spreading import spread
 from propensity.sources.files import checkpointed, materialize
 from propensity.sources.submissions import BY_NAME, CHALLENGES, answer_keys, land, registered_files, roster
 from propensity.sources.tables import read_table
@@ -57,9 +58,9 @@ def load(spark: SparkSession, root: str, challenges: list[str] | None = None) ->
                        answer_keys(tables, challenges), challenges)
 
 
-def pairs_of(landed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every landed row whose id equals an answer id of its challenge exactly; repeats stay repeated."""
-    return landed.join(keys, on=["challenge", "id"], how="inner")
+def pairs_of(landed: DataFrame, keys: DataFrame, n_rows: int) -> DataFrame:
+    """Every landed row (at most ``n_rows``) whose id equals an answer id of its challenge exactly; repeats stay repeated."""
+    return spread(landed.where("id is not null"), ["challenge", "id"], n_rows).join(keys, on=["challenge", "id"], how="inner")
 
 
 def truncate(c: Column) -> Column:
@@ -92,7 +93,11 @@ def flag_pairs(pairs: DataFrame) -> DataFrame:
 def validation_messages(subs: Submissions, landed: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """Messages per visible registered file: missing columns (then nothing else), missing ids, missing predictions."""
     landed = landed if landed is not None else land(subs.rows)
-    pairs = pairs if pairs is not None else pairs_of(landed, subs.keys)
+    wanted = ["team", "challenge", "id"]
+    if pairs is None:
+        found = pairs_of(landed.select(wanted), subs.keys.select("challenge", "id"), subs.rows.count())
+    else:
+        found = spread(pairs.select(wanted), ["challenge", "id"], pairs.count())
     reg = registered_files(subs.files)
     required = None
     for c in CHALLENGES:
@@ -102,7 +107,7 @@ def validation_messages(subs: Submissions, landed: DataFrame | None = None, pair
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing_cols = F.filter(required, lambda x: ~F.array_contains(header, x))
     answers = subs.keys.groupBy("challenge").agg(F.count_distinct("id").alias("n_answers"))
-    matched = pairs.select("team", "challenge", "id").distinct().groupBy("team", "challenge").agg(
+    matched = found.select(wanted).distinct().groupBy("team", "challenge").agg(
         F.count(F.lit(1)).alias("matched"))
     nulls = landed.groupBy("team", "challenge").agg(
         F.count_if(F.col("prediction").isNull()).alias("m1"), F.count_if(F.col("flag").isNull()).alias("m2"))
@@ -164,7 +169,7 @@ def landed_pairs(subs: Submissions) -> tuple[DataFrame, DataFrame, int]:
     per-file null counts read it again.
     """
     landed = land(subs.rows, challenges=subs.challenges)
-    pairs = materialize(pairs_of(landed, subs.keys), "submission_pairs")
+    pairs = materialize(pairs_of(landed, subs.keys, subs.rows.count()), "submission_pairs")
     return landed, pairs, buckets_for(pairs.count())
 
 
