@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from propensity.functions.columns import is_missing, normalize_text, parse_iso_date
 from propensity.operators.cleaning import known_keys
+from propensity.operators.spreading import spread
 from propensity.sources.submissions import CHALLENGES, answer_keys, land, registered_files
 from propensity.sources.tables import DATE_COLUMNS, RAW_EXTRACTS, read_table
 
@@ -152,12 +153,16 @@ def duplicate_report(tables: dict[str, tuple[DataFrame, list[Column]]]) -> DataF
     """Rows, distinct keys, repeated-key rows and exact copies (null equals null, NaN equals NaN).
 
     Whole rows are grouped first (with their copy count), then grouped by key,
-    then summed: three aggregates in one chain, each with a map-side phase.
+    then summed.  Most rows and keys are distinct, so they are spread before they
+    are grouped: a task's hash table holds no more than its share of them.
     """
     parts = []
     for name, (df, key) in tables.items():
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        keyed = whole.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(key)]).agg(
+        n_rows = df.count()
+        keys = [f"_k{i}" for i in range(len(key))]
+        whole = spread(df, df.columns, n_rows).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        narrow = whole.select(*[k.alias(c) for k, c in zip(key, keys)], "_copies")
+        keyed = spread(narrow, keys, n_rows).groupBy(*keys).agg(
             F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
         parts.append(keyed.agg(
             F.lit(name).alias("table_name"), F.sum("_rows").cast("long").alias("rows"),
