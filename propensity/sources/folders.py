@@ -114,7 +114,10 @@ def read_submission_folders(spark: SparkSession, root: str) -> SubmissionFolders
     records = spark.createDataFrame([], "file_path string, place long, ingested_at timestamp, cells array<string>")
     for part in parts:
         records = records.unionByName(part)
-    headers = records.groupBy("file_path").agg(F.min_by("cells", "place").alias("header"), F.min("place").alias("place"))
+    # places alone are compared, as an aggregate that keeps cells would sort every record of its task
+    first = records.groupBy("file_path").agg(F.min("place").alias("place"))
+    headers = records.join(F.broadcast(first), ["file_path", "place"]).withColumnRenamed("cells", "header")
+    headers = headers.select("file_path", "header", "place")
     headers = materialize(headers.withColumn("header", F.array_compact("header")), "submission-headers")
     files = spark.createDataFrame(listed, LISTING).join(headers.drop("place"), "file_path", "left")
 

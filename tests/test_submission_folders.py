@@ -2,6 +2,7 @@
 
 import pytest
 
+from propensity.sources import folders
 from propensity.sources.folders import read_submission_folders
 from propensity.sources.submissions import land, registered_files, roster
 
@@ -55,3 +56,18 @@ def test_broken_files_are_listed_and_stop_no_other(found):
 
 def test_teams_without_files_are_known_and_hidden_ones_are_not(found):
     assert {r["team"] for r in roster(found.files).collect()} == {"team a+b", "team_c", "team_d", "team [e]", "team_f"}
+
+
+def test_headers_are_found_without_sorting_the_records(spark, tmp_path, monkeypatch, capsys):
+    _write(tmp_path, "team_a", "fraud_detection.csv", "transaction_id,fraud_probability\nT1,0.5\nT2,1\n")
+    plans = {}
+
+    def explained(df, name, write=folders.materialize):
+        capsys.readouterr()
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return write(df, name)
+
+    monkeypatch.setattr(folders, "materialize", explained)
+    assert read_submission_folders(spark, str(tmp_path)).rows.count() == 2
+    assert "HashAggregate" in plans["submission-headers"] and "Sort" not in plans["submission-headers"]
