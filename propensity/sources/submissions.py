@@ -54,6 +54,11 @@ CHALLENGES: tuple[Challenge, ...] = (
 BY_NAME = {c.name: c for c in CHALLENGES}
 
 
+def folder_of(path: Column | str) -> Column:
+    """The second part of a path: the team folder of a submission file."""
+    return F.substring_index(F.substring_index(path, "/", 2), "/", -1)  # far cheaper than splitting every path
+
+
 def visible(team: Column) -> Column:
     return ~team.startswith(".")
 
@@ -94,7 +99,7 @@ def land(rows: DataFrame, include_hidden: bool = False, challenges: Sequence[str
     """
     names = list(challenges) if challenges is not None else [c.name for c in CHALLENGES]
     path = F.col("file_path")
-    team = F.split_part(path, F.lit("/"), F.lit(2))  # a row belongs to the folder that holds its file
+    team = folder_of(path)  # a row belongs to the folder that holds its file
     suffix, challenge = None, None
     for n in names:
         ends = path.endswith(f"/{n}.csv")

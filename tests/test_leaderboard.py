@@ -74,3 +74,21 @@ def test_precision_recall_area_without_positives_is_null(spark):
     rows = [("a", "1", 0.5, 0), ("a", "2", 0.1, 0), ("b", "1", 0.5, 1), ("b", "2", 0.1, 0)]
     curve = score_curve(spark.createDataFrame(rows, "team string, id string, score double, label int"), ["team"])
     assert {r["team"]: r["auc_pr"] for r in auc_pr_from_curve(curve, ["team"]).collect()} == {"a": None, "b": 1.0}
+
+
+def test_folders_are_told_without_splitting_every_path(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from propensity.sources.submissions import land
+    from propensity.sources.tables import SCHEMAS
+
+    # paths made up for the test; only the first has the form submissions/<team>/<challenge>.csv
+    paths = ["submissions/a b/loan_default.csv", "submissions//loan_default.csv", "submissions/a/b/loan_default.csv",
+             "other/a/loan_default.csv", "submissions/loan_default.csv", "submissions/.a/loan_default.csv"]
+    rows = spark.createDataFrame([("t", path) for path in paths], "team string, file_path string")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS["submission_rows"].fields if f.name not in rows.columns}
+    landed = land(rows.withColumns(absent))
+    assert [tuple(r) for r in landed.select("team", "challenge").collect()] == [("a b", "loan_default")]
+    capsys.readouterr()
+    landed.explain()
+    assert "split" not in capsys.readouterr().out.lower()
