@@ -90,6 +90,30 @@ def test_attribution_is_right_within_its_error(spark):
     assert np.allclose(values, exact, rtol=0.1, atol=0.01), (values, exact)
 
 
+def test_forest_rows_have_the_same_places_in_every_run(spark):
+    n = 300_000
+    rows = spark.range(0, n, 1, 1).select(F.concat(F.lit("c"), "id").alias("customer_id"))
+
+    def places(df):
+        placed = models.forest_rows(df, n).withColumn("place", F.monotonically_increasing_id())
+        sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+        return max(sizes), placed.agg(F.sum(F.crc32(F.concat_ws(":", "customer_id", "place").cast("binary")))).first()[0]
+
+    once, again = places(rows), places(rows.repartition(7))
+    assert once == again and once[0] < 250_000
+
+
+def test_kept_nodes_leave_the_forest_as_it_is(spark):
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(400, 4))
+    df = spark.createDataFrame([(*map(float, x), float(x[0] * x[1] > 0)) for x in X], "a double, b double, c double, d double, y double")
+    data = models._assemble(df, ["a", "b", "c", "d"]).coalesce(1)
+    forest = models.forest_classifier("y", depth=4)
+    assert forest.getCacheNodeIds()
+    plain = forest.copy({forest.cacheNodeIds: False})
+    assert forest.fit(data).toDebugString == plain.fit(data).toDebugString
+
+
 def _auc(spark, scored, sf001, col):
     from propensity.operators import metrics
     answers = spark.read.parquet(f"{sf001}/adoption_answers.parquet")
