@@ -17,6 +17,7 @@ from propensity.functions.columns import nan_to_null, normalize_text
 from propensity.functions.draws import keyed_uniform
 from propensity.operators import metrics
 from propensity.operators.cleaning import dedupe_first, fill_missing
+from propensity.plans.models import KEEP_NODES
 from propensity.session import named_dir
 from propensity.sources.files import materialize, write_csv
 from propensity.sources.submissions import BY_NAME, answer_keys
@@ -81,9 +82,9 @@ class Baseline:
 
 
 LINEAR = Baseline("linear", lambda: LinearRegression(labelCol="truth", regParam=0.0, solver="normal"))
-FOREST = Baseline("forest", lambda: RandomForestRegressor(labelCol="truth", numTrees=TREES, featureSubsetStrategy="all", maxDepth=8, seed=SEED))
+FOREST = Baseline("forest", lambda: RandomForestRegressor(labelCol="truth", numTrees=TREES, featureSubsetStrategy="all", maxDepth=8, seed=SEED, **KEEP_NODES))
 LOGISTIC = Baseline("logistic", lambda: LogisticRegression(labelCol="label", regParam=0.01, maxIter=200), True)
-FOREST_CHANCE = Baseline("forest", lambda: RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=8, seed=SEED), True)
+FOREST_CHANCE = Baseline("forest", lambda: RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=8, seed=SEED, **KEEP_NODES), True)
 
 
 def held_out(data: DataFrame, baselines: Sequence[Baseline]) -> DataFrame:
