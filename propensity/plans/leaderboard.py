@@ -141,9 +141,9 @@ def scoring_failures(pairs: DataFrame, valid: DataFrame) -> DataFrame:
     ranking = [c.name for c in CHALLENGES if c.kind == "ranking"]
     amount = [c.name for c in CHALLENGES if c.kind == "amount"]
     per = valid_pairs.groupBy("team", "challenge").agg(
-        F.count_distinct("truth").alias("classes"),
+        (F.min("truth") < F.max("truth")).alias("both_classes"),
         F.count_if(~truncate(F.col("flag")).isin(0.0, 1.0)).alias("bad_flags"))
-    msg = (F.when(F.col("challenge").isin(ranking) & (F.col("classes") < 2), F.lit(ONE_CLASS_MESSAGE))
+    msg = (F.when(F.col("challenge").isin(ranking) & ~F.coalesce("both_classes", F.lit(False)), F.lit(ONE_CLASS_MESSAGE))
            .when(F.col("challenge").isin(amount) & (F.col("bad_flags") > 0), F.lit(NON_BINARY_FLAG_MESSAGE)))
     return per.select("team", "challenge", msg.alias("message")).where(F.col("message").isNotNull())
 

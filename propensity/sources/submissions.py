@@ -10,6 +10,8 @@ with the file listing.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,20 +61,27 @@ def folder_of(path: Column | str) -> Column:
     return F.substring_index(F.substring_index(path, "/", 2), "/", -1)  # far cheaper than splitting every path
 
 
+def path_of(team: Column, challenge: Column) -> Column:
+    """Where the file of a team's challenge lies: the only path whose rows count for the pair."""
+    return F.concat(F.lit("submissions/"), team, F.lit("/"), challenge, F.lit(".csv"))
+
+
 def visible(team: Column) -> Column:
     return ~team.startswith(".")
 
 
-def _by_challenge(challenge: Column, pick, names: Sequence[str] | None = None) -> Column:
-    expr = None
-    for c in CHALLENGES:
-        if names is not None and c.name not in names:
-            continue
-        value = pick(c)
-        if value is None:
-            continue
-        expr = F.when(challenge == c.name, value) if expr is None else expr.when(challenge == c.name, value)
-    return expr if expr is not None else F.lit(None)
+def _by_challenge(path: Column, pick, names: Sequence[str]) -> Column:
+    """``pick(challenge)`` for the challenge whose file ``path`` names; null for challenges without one."""
+    expr = F.lit(None)
+    for n in reversed(names):
+        value = pick(BY_NAME[n])
+        if value is not None:
+            expr = F.when(_names_file(path, n), value).otherwise(expr)
+    return expr
+
+
+def _names_file(path: Column, challenge: str) -> Column:
+    return path.endswith(f"/{challenge}.csv")
 
 
 def roster(files: DataFrame) -> DataFrame:
@@ -99,27 +108,22 @@ def land(rows: DataFrame, include_hidden: bool = False, challenges: Sequence[str
     """
     names = list(challenges) if challenges is not None else [c.name for c in CHALLENGES]
     path = F.col("file_path")
-    team = folder_of(path)  # a row belongs to the folder that holds its file
-    suffix, challenge = None, None
-    for n in names:
-        ends = path.endswith(f"/{n}.csv")
-        suffix = ends if suffix is None else suffix | ends
-        challenge = F.when(ends, F.lit(n)) if challenge is None else challenge.when(ends, F.lit(n))
+    suffix = functools.reduce(operator.or_, [_names_file(path, n) for n in names])
     # The path must be exactly submissions/<team>/<challenge>.csv for a one-level, non-empty team folder,
     # whatever team the row itself names.
     # String tests (the suffix one reaches the Parquet scan) instead of a regular expression on every row.
-    own_folder = (path == F.concat(F.lit("submissions/"), team, F.lit("/"), challenge, F.lit(".csv")))
-    cond = suffix & own_folder & (F.length(team) > 0)
+    one_level = path == F.concat(F.substring_index(path, "/", 2), F.lit("/"), F.substring_index(path, "/", -1))
+    cond = suffix & path.startswith("submissions/") & ~path.startswith("submissions//") & one_level
     if not include_hidden:
-        cond = cond & visible(F.col("team")) & visible(team)
-    tagged = rows.where(cond).withColumn("challenge", challenge)
-    ch = F.col("challenge")
-    return tagged.select(
-        team.alias("team"), "challenge", "file_path",
-        _by_challenge(ch, lambda c: F.col(c.id_col), names).cast("string").alias("id"),
-        nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[0]), names).cast("double")).alias("prediction"),
-        nan_to_null(_by_challenge(ch, lambda c: F.col(c.predictions[1]) if len(c.predictions) > 1 else None, names)
-                    .cast("double")).alias("flag"),
+        cond = cond & visible(F.col("team")) & ~path.startswith("submissions/.")
+    # Each column tests the path itself: a filter on one that tested another column would repeat that one's tests.
+    return rows.where(cond).select(
+        folder_of(path).alias("team"),  # a row belongs to the folder that holds its file
+        _by_challenge(path, lambda c: F.lit(c.name), names).alias("challenge"), "file_path",
+        _by_challenge(path, lambda c: F.col(c.id_col), names).cast("string").alias("id"),
+        _by_challenge(path, lambda c: nan_to_null(F.col(c.predictions[0]).cast("double")), names).alias("prediction"),
+        _by_challenge(path, lambda c: nan_to_null(F.col(c.predictions[1]).cast("double")) if len(c.predictions) > 1
+                      else None, names).cast("double").alias("flag"),
         "ingested_at",
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from propensity.plans import leaderboard as lb
 from propensity.sources.files import checkpointed
-from propensity.sources.submissions import CHALLENGES, land, registered_files, roster
+from propensity.sources.submissions import CHALLENGES, land, path_of, registered_files, roster
 from propensity.sources.tables import SCHEMAS
 from propensity.streaming.state import commit, committed_batches, latest_version, store_batch, stored_rows
 
@@ -30,12 +30,18 @@ def current_files(files_so_far: DataFrame) -> DataFrame:
     return files_so_far.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def paths_of(pairs: DataFrame) -> DataFrame:
+    """The ``file_path`` of every (team, challenge)."""
+    return pairs.select(path_of(F.col("team"), F.col("challenge")).alias("file_path"))
+
+
 def rescore(subs: lb.Submissions, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(metrics long, pair errors) of the changed pairs only."""
     files = subs.files.join(
         registered_files(subs.files).join(changed, PAIR, "left_semi").select("file_path"), "file_path", "left_semi")
-    rows = land(subs.rows).join(changed, PAIR, "left_semi").select("file_path").distinct()
-    part = lb.Submissions(files, subs.rows.join(rows, "file_path", "left_semi"), subs.keys)
+    # one path per changed pair tells its rows, so that the rows are neither searched for their files nor shuffled
+    rows = subs.rows.join(F.broadcast(paths_of(changed)), "file_path", "left_semi")
+    part = lb.Submissions(files, rows, subs.keys)
     s = lb.prepare(part)
     return lb.metrics_long(lb.challenge_scores(s)), s.validation.unionByName(s.failures)
 
@@ -90,10 +96,15 @@ def apply_files(spark: SparkSession, root: str, batch_id: int, files_batch: Data
         store_batch(files_batch, root, "submission_files", batch_id)
         store_batch(rows_batch, root, "submission_rows", batch_id)
         with_batch = spark.read.parquet(f"{root}/raw/submission_files").where(F.col("batch") <= batch_id)
-        latest = current_files(with_batch)
-        rows_all = spark.read.parquet(f"{root}/raw/submission_rows").where(F.col("batch") <= batch_id)
-        rows_now = rows_all.join(latest.select("file_path", "batch"), ["file_path", "batch"], "left_semi").drop("batch")
-        changed = registered_files(files_batch).select(*PAIR).distinct()
+        latest = checkpointed(current_files(with_batch))
+        changed = checkpointed(registered_files(with_batch.where(F.col("batch") == batch_id)).select(*PAIR).distinct())
+        needed = latest.select("file_path", "batch")
+        if latest_version(spark, root) is not None:
+            needed = needed.join(paths_of(changed), "file_path", "left_semi")
+        # only the batches that hold the current rows of a changed file are read
+        batches = [r["batch"] for r in needed.select("batch").distinct().collect()]
+        rows_now = (spark.read.parquet(f"{root}/raw/submission_rows").where(F.col("batch").isin(batches))
+                    .join(F.broadcast(needed), ["file_path", "batch"], "left_semi").drop("batch"))
         merge(spark, root, batch_id, latest.select(*SCHEMAS["submission_files"].names), rows_now, keys, changed)
     return spark.read.parquet(latest_version(spark, root) + "/metrics")
 
